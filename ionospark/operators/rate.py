@@ -72,7 +72,8 @@ def recording_parameters(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> Data
     narrow = norm.select("recording", "prn", "minbin", "seq", *freqs)
     per_minute = (
         narrow.repartition("recording", "prn", "minbin")
-        .groupBy("recording", "prn", "minbin", "seq").agg(*[F.first(f).alias(f) for f in freqs])
+        .groupBy("recording", "prn", "minbin", "seq").agg(
+            F.count(F.lit(1)).alias("_copies"), *[F.first(f).alias(f) for f in freqs])
         .groupBy("recording", "prn", "minbin").agg(
             F.count(F.lit(1)).alias("n"), *[F.first(f).alias(f) for f in freqs])
     )

@@ -66,11 +66,10 @@ def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
     keep = [c for c in carry if c in rows.columns]
     det = detrend_series(rows, bands, keep=keep, tec=with_tec)
     out = remove_clock(receiver_clock(det, bands), bands)
+    if with_tec and "code_tec" in out.columns:
+        out = out.withColumn("tec_rng12", F.col("code_tec") / F.lit(tecf.TECU))
     if with_tec:
-        out = out.withColumns({
-            "tec_rng12": F.col("code_tec") / F.lit(tecf.TECU),
-            "tec12": tecf.detrended_tec("detrended_cph1", "detrended_cph2", "freq_1", "freq_2"),
-        })
+        out = out.withColumn("tec12", tecf.detrended_tec("detrended_cph1", "detrended_cph2", "freq_1", "freq_2"))
     return out
 
 
