@@ -341,3 +341,116 @@ def interval_sigma(spark: SparkSession, folder: str, start=None, end=None, prn_c
         F.stddev_pop(d1).alias("sigma_phi_1"), F.stddev_pop(d2).alias("sigma_phi_2"),
         F.median("freq_1").alias("freq1"), F.median("freq_2").alias("freq2"),
         F.count(d1).alias("n"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Satellite label of a (cons, svid) row; null for unknown constellations.
+_PRN_SQL = ("CASE cons WHEN 0 THEN 'G' WHEN 1 THEN 'S' WHEN 2 THEN 'E' WHEN 3 THEN 'C' WHEN 6 THEN 'R' END"
+            " || printf('%02d', svid)")
+# Distinct records with a satellite label, GLONASS slot 255 removed.
+_LABELLED_SQL = ("SELECT DISTINCT * FROM observations WHERE cons IN (0, 1, 2, 3, 6) AND NOT (cons = 6 AND svid = 255)")
+
+DECODE_CONSTELLATION_SQL = """
+SELECT cons,
+       CASE cons WHEN 0 THEN 'GPS' WHEN 1 THEN 'SBS' WHEN 2 THEN 'GAL' WHEN 3 THEN 'BDS' WHEN 6 THEN 'GLO' END AS cons_name,
+       count(*) AS n_rows
+FROM observations GROUP BY cons
+"""
+
+PRN_LABEL_SQL = f"""
+SELECT cons, svid, {_PRN_SQL} AS prn FROM (SELECT DISTINCT cons, svid FROM observations)
+"""
+
+TIME_BINS_SQL = """
+SELECT recording, date_trunc('second', datetime) AS secbin, date_trunc('minute', datetime) AS minbin,
+       count(DISTINCT seq) AS n_records
+FROM observations GROUP BY ALL
+"""
+
+ZERO_TO_NULL_SQL = """
+SELECT recording, seq, nullif(cph1, 0) AS cph1, nullif(cph2, 0) AS cph2, nullif(cph3, 0) AS cph3,
+       nullif(snr1, 0) AS snr1, nullif(snr2, 0) AS snr2, nullif(snr3, 0) AS snr3, rng1, rng2, rng3
+FROM observations
+"""
+
+SAMPLING_RATE_SQL = f"""
+WITH c AS (SELECT recording, cons, svid, date_trunc('minute', datetime) AS m, count(*) AS k
+           FROM ({_LABELLED_SQL}) GROUP BY ALL),
+     r AS (SELECT recording, max(k) AS max_count FROM c GROUP BY recording)
+SELECT recording, max_count,
+       CASE WHEN abs(max_count - 600) < 10 THEN 10 WHEN abs(max_count - 1200) < 10 THEN 20
+            WHEN abs(max_count - 2400) < 10 THEN 40 WHEN abs(max_count - 3000) < 10 THEN 50 END AS fs
+FROM r
+"""
+
+_S4_MINUTES_SQL = f"""
+WITH i AS (SELECT recording, {_PRN_SQL} AS prn, date_trunc('minute', datetime) AS minbin,
+                  pow(10, nullif(snr1, 0) / 10.0) AS i1, pow(10, nullif(snr2, 0) / 10.0) AS i2
+           FROM ({_LABELLED_SQL})),
+     m AS (SELECT recording, prn, minbin, avg(i1) AS m1, stddev_pop(i1) AS d1, avg(i2) AS m2, stddev_pop(i2) AS d2
+           FROM i GROUP BY ALL)
+"""
+
+S4_SQL = _S4_MINUTES_SQL + """
+SELECT recording, prn, minbin, CASE WHEN m1 > 0 THEN d1 / m1 END AS s4_1, CASE WHEN m2 > 0 THEN d2 / m2 END AS s4_2
+FROM m
+"""
+
+S4_CORRECTED_SQL = _S4_MINUTES_SQL + """
+, v AS (SELECT *, CASE WHEN m1 > 0 THEN d1 / m1 END AS s1, CASE WHEN m2 > 0 THEN d2 / m2 END AS s2 FROM m)
+SELECT recording, prn, minbin,
+       CASE WHEN s1 IS NULL THEN NULL WHEN s1 * s1 - (100 / m1) * (1 + 500 / (19 * m1)) > 0
+            THEN sqrt(s1 * s1 - (100 / m1) * (1 + 500 / (19 * m1))) ELSE 0 END AS s4_corrected_1,
+       CASE WHEN s2 IS NULL THEN NULL WHEN s2 * s2 - (100 / m2) * (1 + 500 / (19 * m2)) > 0
+            THEN sqrt(s2 * s2 - (100 / m2) * (1 + 500 / (19 * m2))) ELSE 0 END AS s4_corrected_2
+FROM v
+"""
+
+# Band 1 and band 2 default frequencies (MHz) per constellation code.
+_F1_SQL = "CASE cons WHEN 0 THEN 1575.42 WHEN 2 THEN 1575.42 WHEN 3 THEN 1561.098 WHEN 6 THEN 1602.0 END"
+_F2_SQL = "CASE cons WHEN 0 THEN 1227.60 WHEN 2 THEN 1176.45 WHEN 3 THEN 1207.14 WHEN 6 THEN 1246.60 END"
+
+CODE_TEC_SQL = f"""
+WITH n AS (SELECT DISTINCT recording, seq, cons, svid, rng1, rng2 FROM observations WHERE NOT (cons = 6 AND svid = 255)),
+     f AS (SELECT recording, seq, nullif(rng1, 0) AS r1, nullif(rng2, 0) AS r2,
+                  {_F1_SQL} * 1e6 AS f1, {_F2_SQL} * 1e6 AS f2 FROM n)
+SELECT recording, seq, f1 * f1 * f2 * f2 / (40.3 * (f1 * f1 - f2 * f2)) * (r2 - r1) AS code_tec FROM f
+"""
+
+CARRIER_TEC_SQL = f"""
+WITH n AS (SELECT DISTINCT recording, seq, cons, svid, cph1, cph2 FROM observations WHERE NOT (cons = 6 AND svid = 255)),
+     f AS (SELECT recording, seq, nullif(cph1, 0) AS c1, nullif(cph2, 0) AS c2,
+                  {_F1_SQL} * 1e6 AS f1, {_F2_SQL} * 1e6 AS f2 FROM n)
+SELECT recording, seq,
+       f1 * f1 * f2 * f2 / (40.3 * (f1 * f1 - f2 * f2)) * (c1 * 299792458.0 / f1 - c2 * 299792458.0 / f2) AS carrier_tec
+FROM f
+"""
+
+SLIP_THRESHOLD_SQL = f"""
+WITH n AS (SELECT recording, {_F1_SQL} AS f1, {_F2_SQL} AS f2 FROM ({_LABELLED_SQL}))
+SELECT recording, median(f1) / 1575.42 AS threshold_1, median(f2) / 1575.42 AS threshold_2 FROM n GROUP BY recording
+"""
+
+SAMPLE_INTERVAL_SQL = f"""
+WITH n AS (SELECT recording, seq, {_PRN_SQL} AS prn, datetime FROM ({_LABELLED_SQL}))
+SELECT recording, seq, prn,
+       (epoch_us(datetime) - epoch_us(lag(datetime) OVER (PARTITION BY recording, prn ORDER BY datetime, seq))) / 1e6 AS dt
+FROM n
+"""
+
+DEDUPE_EPOCHS_SQL = f"""
+WITH n AS (SELECT recording, seq, {_PRN_SQL} AS prn, datetime FROM ({_LABELLED_SQL}))
+SELECT recording, seq, prn, datetime,
+       min(seq) OVER (PARTITION BY recording, prn, datetime) AS kept_seq,
+       seq = min(seq) OVER (PARTITION BY recording, prn, datetime) AS is_kept,
+       count(*) OVER (PARTITION BY recording, prn, datetime) AS n_same
+FROM n
+"""
+
+ORDER_SERIES_SQL = f"""
+WITH n AS (SELECT recording, seq, {_PRN_SQL} AS prn, datetime FROM ({_LABELLED_SQL})),
+     r AS (SELECT recording, CAST(row_number() OVER (PARTITION BY recording ORDER BY prn, datetime, seq) AS INTEGER) AS rank,
+                  prn, datetime, seq FROM n)
+SELECT * FROM r WHERE rank <= 100
+"""

@@ -208,3 +208,60 @@ def long_tec(spark: SparkSession, folder: str) -> DataFrame:
 
 def l1_l5_tec(spark: SparkSession, folder: str, column: str = "pr") -> DataFrame:
     return G.l1_l5_tec(G.unique_lines(measurements(spark, folder)), column)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+# Position parsed from the recording name: lon, lat scaled back from degrees × 1e4, signed by hemisphere.
+_POSITION_SQL = r"""
+WITH r AS (SELECT DISTINCT recording FROM observations),
+     p AS (SELECT recording,
+                  TRY_CAST(regexp_extract(recording, '_(\d+(?:\.\d+)?)([EW])_(\d+(?:\.\d+)?)([NS])', 1) AS DOUBLE) AS lon_raw,
+                  regexp_extract(recording, '_(\d+(?:\.\d+)?)([EW])_(\d+(?:\.\d+)?)([NS])', 2) AS ew,
+                  TRY_CAST(regexp_extract(recording, '_(\d+(?:\.\d+)?)([EW])_(\d+(?:\.\d+)?)([NS])', 3) AS DOUBLE) AS lat_raw,
+                  regexp_extract(recording, '_(\d+(?:\.\d+)?)([EW])_(\d+(?:\.\d+)?)([NS])', 4) AS ns
+           FROM r),
+     pos AS (SELECT recording,
+                    CASE WHEN lat_raw > 90 THEN lat_raw / 1e4 ELSE lat_raw END * CASE WHEN ns = 'S' THEN -1 ELSE 1 END AS lat,
+                    CASE WHEN lon_raw > 180 THEN lon_raw / 1e4 ELSE lon_raw END * CASE WHEN ew = 'W' THEN -1 ELSE 1 END AS lon
+             FROM p)
+"""
+
+FILE_POSITION_SQL = _POSITION_SQL + "SELECT recording, lat, lon FROM pos"
+
+HAVERSINE_SQL = _POSITION_SQL + """
+, a AS (SELECT pos.recording, s.ordinal,
+               pow(sin((radians(s.lat) - radians(pos.lat)) / 2), 2)
+               + cos(radians(pos.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lon) - radians(pos.lon)) / 2), 2) AS a
+        FROM pos CROSS JOIN stations s WHERE pos.lat IS NOT NULL AND pos.lon IS NOT NULL)
+SELECT recording, ordinal, 2 * 6371.0088 * atan2(sqrt(a), sqrt(1 - a)) AS km FROM a
+"""
+
+NEAREST_STATION_SQL = HAVERSINE_SQL.replace(
+    "SELECT recording, ordinal, 2 * 6371.0088 * atan2(sqrt(a), sqrt(1 - a)) AS km FROM a",
+    """, d AS (SELECT recording, ordinal, 2 * 6371.0088 * atan2(sqrt(a), sqrt(1 - a)) AS km FROM a),
+     b AS (SELECT recording, arg_min(ordinal, (km, ordinal)) AS ordinal, min(km) AS km FROM d GROUP BY recording)
+SELECT pos.recording, b.ordinal, b.km, CASE WHEN b.km <= 1 THEN s.code END AS code
+FROM pos LEFT JOIN b ON pos.recording = b.recording LEFT JOIN stations s ON s.ordinal = b.ordinal""")
+
+DIP_LATITUDE_SQL = "SELECT ordinal, code, degrees(atan(tan(radians(dip)) / 2)) AS dip_lat FROM stations"
+
+ISMR_PRN_SQL = r"""
+WITH ids AS (SELECT DISTINCT CAST(TRY_CAST(trim(split_part(line, ',', 3)) AS DOUBLE) AS INTEGER) AS svid
+             FROM ismr_lines
+             WHERE TRY_CAST(trim(split_part(line, ',', 1)) AS DOUBLE) IS NOT NULL
+               AND TRY_CAST(trim(split_part(line, ',', 2)) AS DOUBLE) IS NOT NULL
+               AND TRY_CAST(trim(split_part(line, ',', 3)) AS DOUBLE) IS NOT NULL)
+SELECT svid,
+       CASE WHEN svid BETWEEN 1 AND 37 THEN 'G' || printf('%02d', svid)
+            WHEN svid BETWEEN 38 AND 61 THEN 'R' || printf('%02d', svid - 37)
+            WHEN svid BETWEEN 63 AND 68 THEN 'R' || printf('%02d', svid - 38)
+            WHEN svid BETWEEN 71 AND 106 THEN 'E' || printf('%02d', svid - 70)
+            WHEN svid BETWEEN 120 AND 140 THEN 'S' || printf('%02d', svid - 100)
+            WHEN svid BETWEEN 141 AND 180 THEN 'C' || printf('%02d', svid - 140)
+            WHEN svid BETWEEN 181 AND 187 THEN 'J' || printf('%02d', svid - 180)
+            WHEN svid BETWEEN 198 AND 215 THEN 'J' || printf('%02d', svid - 157)
+            WHEN svid BETWEEN 223 AND 245 THEN 'J' || printf('%02d', svid - 180) END AS prn
+FROM ids
+"""
+
