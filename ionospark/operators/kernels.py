@@ -348,3 +348,53 @@ def cross_correlation(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def first_lag_below(acf_nonneg: np.ndarray, level: float) -> int:
     below = np.flatnonzero(acf_nonneg < level)
     return int(below[0]) if len(below) else len(acf_nonneg) - 1
+
+
+# ---------------------------------------------------------------- binned slip repair
+
+BIN_MICROS = 10_000_000
+
+
+def repair_slips_binned(t_us: np.ndarray, y: np.ndarray, threshold: float = 10.0):
+    """Slip repair against a trend of 10 s bin medians of the steps, linear in time.
+
+    Each bin's median step is a knot at bin start + 5 s (bins on 10 s
+    boundaries, empty bins give missing knots), plus one extrapolated knot
+    before the first and after the last. A knot counts only where a sample has
+    exactly its time stamp; the trend is linear in time between counted knots,
+    missing before the first and constant after the last. Steps farther than
+    ``threshold`` from the trend (or without a trend) are slips; they are
+    back-filled from the next good step and summed, without y[0]. A series
+    inside one bin comes back unchanged with no slips. ``t_us`` must be
+    strictly increasing.
+    """
+    t_us = np.asarray(t_us, dtype=np.int64)
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n == 0:
+        return y.copy(), np.zeros(0, dtype=bool)
+    d = np.full(n, np.nan)
+    d[1:] = np.diff(y)
+    bins = t_us // BIN_MICROS
+    b0, b1 = int(bins.min()), int(bins.max())
+    if b0 == b1:
+        return y.copy(), np.zeros(n, dtype=bool)
+    med = pd.Series(d).groupby(bins).median().reindex(np.arange(b0, b1 + 1)).to_numpy()
+    knot_t = np.arange(b0, b1 + 1, dtype=np.int64) * BIN_MICROS + BIN_MICROS // 2
+    knot_t = np.concatenate(([knot_t[0] - (knot_t[1] - knot_t[0])], knot_t, [knot_t[-1] + (knot_t[-1] - knot_t[-2])]))
+    med = np.concatenate(([med[0] - (med[1] - med[0])], med, [med[-1] + (med[-1] - med[-2])]))
+    pos = np.searchsorted(t_us, knot_t)
+    hit = (pos < n) & (t_us[np.minimum(pos, n - 1)] == knot_t) & ~np.isnan(med)
+    trend = np.full(n, np.nan)
+    if hit.any():
+        kp, kv = pos[hit], med[hit]
+        first = kp[0]
+        trend[first:] = np.interp(t_us[first:].astype(float), t_us[kp].astype(float), kv)
+    with np.errstate(invalid="ignore"):
+        good = np.abs(trend - d) <= threshold
+    dc = np.where(good, d, np.nan)
+    if n > 1:
+        dc[0] = dc[1]
+    dc = pd.Series(dc).bfill().to_numpy()
+    out = np.where(np.isnan(dc), np.nan, np.nancumsum(dc))
+    return out, ~good

@@ -42,7 +42,8 @@ def apply_series(rows: DataFrame, keys: Sequence[str], kernel: Kernel, out: Sequ
     """
     keys, keep = list(keys), list(keep)
     cols = list(dict.fromkeys(keys + keep + list(inputs) + ["seq"] + (["fs"] if "fs" in rows.columns else [])))
-    inp = rows.withColumn("_t", F.unix_micros("datetime")).select(*[c for c in cols if c != "datetime"], "_t")
+    sel = list(dict.fromkeys([c for c in cols if c not in ("datetime", "_t")] + ["_t"]))
+    inp = rows.withColumn("_t", F.unix_micros("datetime")).select(*sel)
     fields = [inp.schema[c] for c in keep if c not in keys or not explode]
     if explode:
         fields = [inp.schema[c] for c in keys] + [inp.schema[c] for c in keep if c not in keys]
