@@ -79,7 +79,13 @@ def prn_label(system: Column | str, svid: Column | str) -> Column:
     s = F.col(system) if isinstance(system, str) else system
     n = F.col(svid) if isinstance(svid, str) else svid
     prefix = F.try_element_at(_literal_map(PRN_PREFIX), s)
-    return F.concat(prefix, F.format_string("%02d", n.cast("int")))
+    return F.concat(prefix, two_digits(n))
+
+
+def two_digits(n: Column) -> Column:
+    """Decimal text of an integer, zero-padded to at least two digits (longer numbers stay whole)."""
+    text = n.cast("int").cast("string")
+    return F.when((n >= 0) & (n < 10), F.concat(F.lit("0"), text)).otherwise(text)
 
 
 def ismr_prn(svid: Column | str) -> Column:
@@ -87,7 +93,7 @@ def ismr_prn(svid: Column | str) -> Column:
     n = F.col(svid) if isinstance(svid, str) else svid
     expr = None
     for lo, hi, prefix, offset in ISMR_RANGES:
-        label = F.concat(F.lit(prefix), F.format_string("%02d", (n + F.lit(offset)).cast("int")))
+        label = F.concat(F.lit(prefix), two_digits(n + F.lit(offset)))
         cond = n.between(lo, hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.stats import array_median
 from . import kernels as K
+from .prepare import SERIES_KEYS
 from .series_kernels import apply_series, decorrelation_kernel
 
 METHODS = ("binned", "backfill")
@@ -62,8 +63,8 @@ def detrend_legacy(rows: DataFrame, method: str = "binned", threshold: float = 1
     """
     if method not in METHODS:
         raise ValueError(f"unknown repair method {method!r}; expected one of {METHODS}")
-    keep = ["recording", "seq", "prn", "datetime", "minbin", "elev", "azim", "snr1"]
-    out = apply_series(rows, ["recording", "prn"], _legacy_kernel(method, threshold, dedupe_epochs, fs),
+    keep = ["recording", "cons", "svid", "seq", "prn", "datetime", "minbin", "elev", "azim", "snr1"]
+    out = apply_series(rows, SERIES_KEYS, _legacy_kernel(method, threshold, dedupe_epochs, fs),
                        LEGACY_OUT, keep=[c for c in keep if c != "datetime"] + ["_t"],
                        inputs=["cph1", "snr1", "datetime"])
     return out.withColumn("datetime", F.timestamp_micros("_t")).drop("_t")
@@ -94,6 +95,7 @@ def minute_summary(legacy: DataFrame, reference: DataFrame | None = None) -> Dat
     """
     rows = reference_phase(legacy, reference).withColumn("_true", F.col("dphi") - F.col("ref_dphi"))
     keys = ["recording", "prn", "minbin"]
+    clustered_keys = ["recording", "cons", "svid", "prn", "minbin"]
     agg = rows.groupBy(*keys).agg(
         F.first("ref_prn", ignorenulls=True).alias("ref_prn"),
         F.stddev_samp("_true").alias("sigma"),
@@ -103,7 +105,7 @@ def minute_summary(legacy: DataFrame, reference: DataFrame | None = None) -> Dat
         F.median("elev").alias("elev"),
         F.median("azim").alias("azim"),
     )
-    tau = apply_series(legacy, keys, decorrelation_kernel,
+    tau = apply_series(legacy, clustered_keys, decorrelation_kernel,
                        [("n", T.LongType()), ("lag", T.IntegerType()), ("tau_s", T.DoubleType()),
                         ("tau_legacy", T.DoubleType())], keep=[], inputs=["snr1"], explode=True)
     span = legacy.groupBy("recording", "prn").agg(F.min("minbin").alias("_a"), F.max("minbin").alias("_b"))

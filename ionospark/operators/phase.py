@@ -15,7 +15,7 @@ is split across as many groups as there are recordings.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import kernels as K
+from .prepare import SERIES_KEYS, clustered
 from .rate import series_parameters
 
-SERIES_KEYS = ("recording", "prn")
 
 
 def _num(v):
@@ -39,24 +39,20 @@ def _num(v):
     return None if math.isnan(f) else f
 
 
-def cluster_series(norm: DataFrame) -> DataFrame:
-    """Normalized rows with a satellite label, hash-clustered by series.
+def with_series_parameters(obs: DataFrame, bands: Sequence[int] = (1, 2),
+                           prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Normalized, series-clustered rows with their recording's ``fs`` and ``threshold_<i>``.
 
-    This is the one full exchange of the detrending chain. Copies of a record
-    land in the same group and the kernel drops them, so no separate
-    deduplication pass is needed.
+    ``obs`` are level 0 rows. The big side is exchanged once by the series
+    key (see ``prepare.clustered``); ``prepare`` may add columns after
+    normalization. The parameters come from a narrow side chain and are keyed
+    by the series key, so the join keeps the clustering and only the small
+    parameter table moves.
     """
-    return norm.filter(F.col("prn").isNotNull()).repartition(*SERIES_KEYS)
-
-
-def with_series_parameters(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
-    """Clustered series rows with their recording's ``fs`` and ``threshold_<i>``.
-
-    The parameters are keyed by the series key, so the join keeps the big
-    side's clustering and only the small parameter table moves.
-    """
-    params = series_parameters(norm, bands)
-    return cluster_series(norm).join(params, list(SERIES_KEYS), "left")
+    rows = clustered(obs, bands)
+    if prepare is not None:
+        rows = prepare(rows)
+    return rows.join(series_parameters(obs, bands), list(SERIES_KEYS), "left")
 
 
 def detrend_kernel(bands: Sequence[int], tec: bool, keep: Sequence[str]):
@@ -123,7 +119,7 @@ def detrend_series(rows: DataFrame, bands: Sequence[int] = (1, 2), keep: Sequenc
     """
     extra = [c for c in (keep or []) if c not in ("datetime", "t_us")]
     keep = list(dict.fromkeys(["recording", "prn", "seq", "t_us"] + extra))
-    need = set(keep) | {"fs"} | {f"cph{b}" for b in bands} | {f"threshold_{b}" for b in bands}
+    need = set(keep) | set(SERIES_KEYS) | {"fs"} | {f"cph{b}" for b in bands} | {f"threshold_{b}" for b in bands}
     if tec:
         need.add("carrier_tec")
     inp = rows.withColumn("t_us", F.unix_micros("datetime"))
@@ -133,6 +129,6 @@ def detrend_series(rows: DataFrame, bands: Sequence[int] = (1, 2), keep: Sequenc
     return out.withColumn("datetime", F.timestamp_micros("t_us")).drop("t_us")
 
 
-def detrend_phase(norm: DataFrame, bands: Sequence[int] = (1, 2), keep: Sequence[str] = ()) -> DataFrame:
-    """Detrended phase, slip and edge flags for each band of every normalized row with a prn."""
-    return detrend_series(with_series_parameters(norm, bands), bands, keep=keep)
+def detrend_phase(obs: DataFrame, bands: Sequence[int] = (1, 2), keep: Sequence[str] = ()) -> DataFrame:
+    """Detrended phase, slip and edge flags for each band of every level 0 row with a satellite label."""
+    return detrend_series(with_series_parameters(obs, bands), bands, keep=keep)

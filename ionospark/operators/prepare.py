@@ -49,6 +49,30 @@ def drop_invalid_glonass(df: DataFrame, system: str = "cons_name") -> DataFrame:
     return df.filter(~((F.col(system) == "GLO") & (F.col("svid") == 255)).eqNullSafe(True))
 
 
+SERIES_KEYS = ("recording", "cons", "svid")
+
+
+def known_satellites(df: DataFrame) -> DataFrame:
+    """Rows whose constellation is known (so they get a satellite label), GLONASS slot 255 excluded.
+
+    Works on raw level 0 columns, so it can run before normalization.
+    """
+    name = constellation_name("cons")
+    return df.filter(name.isNotNull() & ~((name == "GLO") & (F.col("svid") == 255)))
+
+
+def clustered(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+    """Normalized rows with a satellite label, hash-clustered by satellite series.
+
+    The exchange moves raw level 0 columns keyed by ``(recording, cons, svid)``
+    (the same groups as ``(recording, prn)``: the label is a function of the
+    two) and normalization runs after it, on every task. Any later grouping,
+    window or kernel whose keys include these three needs no further exchange,
+    and record copies can be dropped locally.
+    """
+    return normalize(known_satellites(obs).repartition(*SERIES_KEYS), bands, dedupe=False)
+
+
 def normalize(df: DataFrame, bands: Sequence[int] = (1, 2), dedupe: bool = True) -> DataFrame:
     """Level 0 rows to analysis rows.
 

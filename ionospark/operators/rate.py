@@ -20,7 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.gnss import L1_MHZ
+from ..functions.gnss import L1_MHZ, constellation_name, default_signal, signal_mhz
+from ..functions.timefn import minute_bin
+from .prepare import known_satellites
 
 # Nominal rows per satellite-minute and the rate they indicate.
 NOMINAL_RATES = ((600, 10), (1200, 20), (2400, 40), (3000, 50))
@@ -60,31 +62,36 @@ def weighted_median(hist: Column) -> Column:
     return F.when(total > 0, (res["lo"] + res["hi"]) / F.lit(2.0))
 
 
-def recording_parameters(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
-    """One row per recording: ``max_count``, ``fs``, ``threshold_<i>`` and ``prns``.
+def recording_parameters(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+    """One row per recording: ``max_count``, ``fs``, ``threshold_<i>`` and ``sats``.
 
-    ``norm`` are normalized rows, copies allowed. ``max_count`` is the largest
-    number of distinct records of one satellite in one minute; ``fs`` the rate
-    it indicates; ``threshold_<i>`` the median band frequency over all records
-    divided by the L1 frequency (radians); ``prns`` the satellites present.
+    ``obs`` are level 0 (or normalized) rows, copies allowed; only
+    ``recording``, ``cons``, ``svid``, ``seq`` and ``datetime`` are read, and the
+    exchange moves just those. ``max_count`` is the largest number of distinct
+    records of one satellite in one minute; ``fs`` the rate it indicates;
+    ``threshold_<i>`` the median band frequency over all records divided by the
+    L1 frequency (radians); ``sats`` the (cons, svid) pairs present. Labels and
+    frequencies are derived after aggregation, on one row per satellite-minute.
     """
-    freqs = [f"freq_{b}" for b in bands]
-    narrow = norm.select("recording", "prn", "minbin", "seq", *freqs)
+    keys = ["recording", "cons", "svid", "minbin"]
+    narrow = known_satellites(obs).select("recording", "cons", "svid", "seq", minute_bin("datetime").alias("minbin"))
     per_minute = (
-        narrow.repartition("recording", "prn", "minbin")
-        .groupBy("recording", "prn", "minbin", "seq").agg(
-            F.count(F.lit(1)).alias("_copies"), *[F.first(f).alias(f) for f in freqs])
-        .groupBy("recording", "prn", "minbin").agg(
-            F.count(F.lit(1)).alias("n"), *[F.first(f).alias(f) for f in freqs])
+        narrow.repartition(*keys)
+        .groupBy(*keys, "seq").agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     )
+    system = constellation_name("cons")
+    freqs = [f"freq_{b}" for b in bands]
+    per_minute = per_minute.withColumns({f"freq_{b}": signal_mhz(default_signal(system, b)).cast("double")
+                                         for b in bands})
     per_freq = per_minute.groupBy("recording", *freqs).agg(
-        F.max(F.when(F.col("prn").isNotNull(), F.col("n"))).alias("mx"),
+        F.max("n").alias("mx"),
         F.sum("n").alias("cnt"),
-        F.collect_set("prn").alias("prns"),
+        F.collect_set(F.struct("cons", "svid")).alias("sats"),
     )
     per_rec = per_freq.groupBy("recording").agg(
         F.max("mx").alias("max_count"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("prns")))).alias("prns"),
+        F.array_distinct(F.flatten(F.collect_list("sats"))).alias("sats"),
         *[F.collect_list(F.struct(F.col(f).alias("v"), F.col("cnt").alias("w"))).alias(f"_h{b}")
           for f, b in zip(freqs, bands)],
     )
@@ -92,14 +99,13 @@ def recording_parameters(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> Data
         "recording", "max_count",
         rate_from_count(F.col("max_count")).alias("fs"),
         *[(weighted_median(F.col(f"_h{b}")) / F.lit(L1_MHZ)).alias(f"threshold_{b}") for b in bands],
-        "prns",
+        "sats",
     )
 
 
 def sampling_rate(norm: DataFrame) -> DataFrame:
     """(recording, max_count, fs) for every recording with labelled satellites."""
     return (recording_parameters(norm, bands=())
-            .filter(F.col("max_count").isNotNull())
             .select("recording", "max_count", "fs"))
 
 
@@ -108,8 +114,9 @@ def slip_threshold(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
     return recording_parameters(norm, bands).select("recording", *[f"threshold_{b}" for b in bands])
 
 
-def series_parameters(norm: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
-    """(recording, prn, fs, threshold_<i>): the recording's parameters for each satellite series."""
-    params = recording_parameters(norm, bands)
-    return params.select("recording", F.explode("prns").alias("prn"), "fs",
-                         *[f"threshold_{b}" for b in bands])
+def series_parameters(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+    """(recording, cons, svid, fs, threshold_<i>): the recording's parameters for each satellite series."""
+    params = recording_parameters(obs, bands)
+    return params.select("recording", F.explode("sats").alias("_s"), "fs",
+                         *[f"threshold_{b}" for b in bands]).select(
+        "recording", "_s.cons", "_s.svid", "fs", *[f"threshold_{b}" for b in bands])

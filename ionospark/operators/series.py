@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import first_non_null
 from ..functions.timefn import second_bin, seconds_between
-from .prepare import dedupe_clustered
 
-SERIES = ("recording", "prn")
+# A satellite series: the raw key (recording, cons, svid) plus its label. Rows
+# clustered by the raw key (``prepare.clustered``) satisfy every window and
+# grouping below without a further exchange.
+SERIES = ("recording", "cons", "svid", "prn")
 ORDER = ("datetime", "seq")
 
 
@@ -84,7 +86,7 @@ def sample_interval(df: DataFrame) -> DataFrame:
 
 def dedupe_epochs(df: DataFrame) -> DataFrame:
     """Per (recording, prn, datetime): ``kept_seq`` (smallest seq), ``is_kept`` and ``n_same``."""
-    w = Window.partitionBy("recording", "prn", "datetime")
+    w = Window.partitionBy(*SERIES, "datetime")
     return (df.withColumn("kept_seq", F.min("seq").over(w))
             .withColumn("n_same", F.count(F.lit(1)).over(w))
             .withColumn("is_kept", F.col("seq") == F.col("kept_seq")))
@@ -124,15 +126,15 @@ def sample_satellites(df: DataFrame, start, end, seed: int = 0, k: int = 3) -> D
     """
     rows = df.filter((F.col("datetime") >= F.lit(start).cast("timestamp"))
                      & (F.col("datetime") < F.lit(end).cast("timestamp")))
-    pairs = rows.select("recording", "prn").distinct()
+    pairs = rows.select(*SERIES).distinct()
     w = Window.partitionBy("recording").orderBy(F.xxhash64(F.lit(seed), "recording", "prn"), "prn")
     chosen = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-    return rows.join(chosen, ["recording", "prn"], "left_semi")
+    return rows.join(chosen, list(SERIES), "left_semi")
 
 
-def dedupe_minutes(df: DataFrame) -> DataFrame:
-    """Drop record copies with one exchange by satellite-minute, reused by a following minute aggregate."""
-    return dedupe_clustered(df, ["recording", "prn", "minbin"])
+def dedupe_records(df: DataFrame) -> DataFrame:
+    """Drop record copies; on series-clustered rows this needs no exchange (copies share the key)."""
+    return df.dropDuplicates(["recording", "cons", "svid", "seq"])
 
 
 def resample_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -144,7 +146,7 @@ def resample_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
 
 def resample_1s(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return resample_first(df.withColumn("secbin", second_bin("datetime")), ["recording", "prn", "secbin"], columns)
+    return resample_first(df.withColumn("secbin", second_bin("datetime")), [*SERIES, "secbin"], columns)
 
 
 AGGREGATES = {
@@ -161,13 +163,13 @@ def resample_1min(df: DataFrame, columns: Sequence[str], method="first") -> Data
     take the first non-null value. Non-``first`` methods see each record once:
     copies are dropped after clustering by minute, which the aggregate reuses.
     """
-    keys = ["recording", "prn", "minbin"]
+    keys = [*SERIES, "minbin"]
     if method == "first":
         return resample_first(df, keys, columns)
     fn = AGGREGATES[method] if isinstance(method, str) else method
     numeric = {f.name for f in df.schema.fields
                if f.dataType.typeName() in ("short", "integer", "long", "float", "double", "decimal", "byte")}
-    rows = dedupe_clustered(df, keys)
+    rows = dedupe_records(df)
     aggs: list[Column] = []
     for c in columns:
         aggs.append((fn(F.col(c)) if c in numeric else first_non_null(c, *ORDER)).alias(c))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..operators import kernels as K
 from ..operators import legacy as L
 from ..operators.phase import with_series_parameters
-from ..operators.prepare import normalize
+from ..operators.prepare import SERIES_KEYS
 from ..operators.series_kernels import apply_series
 from ..operators import stations as ST
 from ..tables import load
@@ -20,8 +20,7 @@ from .reference_jobs import ismr, positions, stations
 
 
 def _complete_with_rate(obs: DataFrame) -> DataFrame:
-    norm = normalize(obs, dedupe=False)
-    return L.complete_rows(with_series_parameters(norm))
+    return L.complete_rows(with_series_parameters(obs))
 
 
 def repair_slips_binned(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
@@ -37,7 +36,7 @@ def repair_slips_binned(spark: SparkSession, folder: str, threshold: float = 10.
                                           threshold)
         return {"repaired": rep[owner], "slip": slip[owner]}
 
-    out = apply_series(rows, ["recording", "prn"], run, [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
+    out = apply_series(rows, SERIES_KEYS, run, [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
                        inputs=["cph1"])
     return out.select("recording", "seq", "repaired", "slip")
 

@@ -18,11 +18,11 @@ from ..functions.timefn import minute_bin, second_bin
 from ..operators import series as S
 from ..operators import series_kernels as SK
 from ..operators.clock import median_clock
-from ..operators.indices import MINUTE_KEYS, index_exprs, minute_indices
+from ..operators.indices import MINUTE_KEYS, minute_indices
 from ..operators.phase import detrend_phase as detrend_op
 from ..operators.phase import with_series_parameters
-from ..operators.prepare import attach_signals, normalize as normalize_op, zero_to_null as zero_to_null_op
-from ..operators.rate import recording_parameters, sampling_rate as sampling_rate_op, series_parameters
+from ..operators.prepare import SERIES_KEYS, clustered, normalize as normalize_op, zero_to_null as zero_to_null_op
+from ..operators.rate import recording_parameters, sampling_rate as sampling_rate_op
 from ..tables import load
 from . import products as P
 from pyspark.sql import types as T
@@ -37,7 +37,13 @@ def normalized(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return normalized(spark, folder).filter(F.col("prn").isNotNull())
+    """Labelled rows, clustered by satellite series, each record once (one exchange in all)."""
+    return S.dedupe_records(clustered(observations(spark, folder)))
+
+
+def clustered_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows clustered by satellite series; record copies kept."""
+    return clustered(observations(spark, folder))
 
 
 # ---------------------------------------------------------------- preparation
@@ -120,14 +126,13 @@ def sample_satellites(spark: SparkSession, folder: str, start=dt.datetime(1980,
 
 def resample_1s(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["elev", "azim", "snr1", "snr2", "cph1", "cph2", "rng1", "rng2"]
-    rows = normalize_op(observations(spark, folder), dedupe=False).filter(F.col("prn").isNotNull())
+    rows = clustered_rows(spark, folder)
     return S.resample_1s(rows, cols).select("recording", "prn", "secbin", *cols)
 
 
 def resample_1min(spark: SparkSession, folder: str, method="mean") -> DataFrame:
     cols = ["elev", "snr1", "snr2", "cph1", "sig_1"]
-    rows = normalize_op(observations(spark, folder), dedupe=False).filter(F.col("prn").isNotNull())
-    out = S.resample_1min(rows, cols, method)
+    out = S.resample_1min(clustered_rows(spark, folder), cols, method)
     return out.select("recording", "prn", "minbin", *[F.col(c).cast("double") if c != "sig_1" else F.col(c)
                                                       for c in cols])
 
@@ -137,78 +142,77 @@ def regrid(spark: SparkSession, folder: str, step_ms: int = 50) -> DataFrame:
 
 
 def sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return sampling_rate_op(normalize_op(observations(spark, folder), dedupe=False))
+    return sampling_rate_op(observations(spark, folder))
 
 
 def slip_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    params = recording_parameters(normalize_op(observations(spark, folder), dedupe=False))
+    params = recording_parameters(observations(spark, folder))
     return params.select("recording", "threshold_1", "threshold_2")
 
 
 def edge_gap_mask(spark: SparkSession, folder: str) -> DataFrame:
-    norm = normalize_op(observations(spark, folder), dedupe=False)
-    rate = sampling_rate_op(norm).select("recording", "fs")
-    rows = labelled(spark, folder).join(rate, "recording", "left")
-    return S.edge_gap_mask(rows).select("recording", "seq", "mask_1", "mask_2")
+    rows = _series_rows(spark, folder)
+    return S.edge_gap_mask(S.dedupe_records(rows)).select("recording", "seq", "mask_1", "mask_2")
 
 
 # ---------------------------------------------------------------- kernels
 
 
 def _series_rows(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
-    norm = normalize_op(observations(spark, folder), bands, dedupe=False)
-    return with_series_parameters(norm, bands)
+    return with_series_parameters(observations(spark, folder), bands)
 
 
 def highpass(spark: SparkSession, folder: str) -> DataFrame:
     rows = _series_rows(spark, folder)
-    return SK.apply_series(rows, ["recording", "prn"], SK.highpass_kernel, [("filtered", T.DoubleType())],
+    return SK.apply_series(rows, SERIES_KEYS, SK.highpass_kernel, [("filtered", T.DoubleType())],
                            inputs=["cph1"]).select("recording", "seq", "filtered")
 
 
 def repair_slips(spark: SparkSession, folder: str) -> DataFrame:
     rows = _series_rows(spark, folder)
-    return SK.apply_series(rows, ["recording", "prn"], SK.repair_kernel,
+    return SK.apply_series(rows, SERIES_KEYS, SK.repair_kernel,
                            [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
                            inputs=["cph1", "threshold_1"]).select("recording", "seq", "repaired", "slip")
 
 
 def repair_slips_backfill(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
     rows = _series_rows(spark, folder)
-    return SK.apply_series(rows, ["recording", "prn"], SK.backfill_kernel(threshold),
+    return SK.apply_series(rows, SERIES_KEYS, SK.backfill_kernel(threshold),
                            [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
                            inputs=["cph1"]).select("recording", "seq", "repaired", "slip")
 
 
 def equalize(spark: SparkSession, folder: str) -> DataFrame:
-    rows = normalize_op(observations(spark, folder), dedupe=False).filter(F.col("prn").isNotNull())
-    return SK.apply_series(rows, ["recording", "prn"], SK.equalize_kernel, [("equalized", T.DoubleType())],
+    rows = clustered_rows(spark, folder)
+    return SK.apply_series(rows, SERIES_KEYS, SK.equalize_kernel, [("equalized", T.DoubleType())],
                            inputs=["cph1"]).select("recording", "seq", "equalized")
 
 
 def _minute_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_op(observations(spark, folder), dedupe=False).filter(F.col("prn").isNotNull())
+    return clustered_rows(spark, folder)
+
+
+# Satellite-minute key on series-clustered rows (the raw series key keeps the clustering).
+CLUSTERED_MINUTE = ("recording", "cons", "svid", "prn", "minbin")
 
 
 def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    out = SK.apply_series(_minute_rows(spark, folder), list(MINUTE_KEYS), SK.cross_correlation_kernel,
+    out = SK.apply_series(_minute_rows(spark, folder), list(CLUSTERED_MINUTE), SK.cross_correlation_kernel,
                           [("lag", T.IntegerType()), ("value", T.DoubleType())],
                           keep=[], inputs=["snr1", "snr2"], explode=True)
     return out.select(*MINUTE_KEYS, "lag", "value")
 
 
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
-    out = SK.apply_series(_minute_rows(spark, folder), list(MINUTE_KEYS), SK.autocorrelation_kernel,
+    out = SK.apply_series(_minute_rows(spark, folder), list(CLUSTERED_MINUTE), SK.autocorrelation_kernel,
                           [("lag", T.IntegerType()), ("value", T.DoubleType())],
                           keep=[], inputs=["snr1"], explode=True)
     return out.select(*MINUTE_KEYS, "lag", "value")
 
 
 def decorrelation_time(spark: SparkSession, folder: str) -> DataFrame:
-    norm = normalize_op(observations(spark, folder), dedupe=False)
-    rate = sampling_rate_op(norm).select("recording", "fs")
-    rows = norm.filter(F.col("prn").isNotNull()).join(rate, "recording", "left")
-    out = SK.apply_series(rows, list(MINUTE_KEYS), SK.decorrelation_kernel,
+    rows = _series_rows(spark, folder)
+    out = SK.apply_series(rows, list(CLUSTERED_MINUTE), SK.decorrelation_kernel,
                           [("n", T.LongType()), ("lag", T.IntegerType()), ("tau_s", T.DoubleType()),
                            ("tau_legacy", T.DoubleType())],
                           keep=[], inputs=["snr1"], explode=True)
@@ -216,8 +220,7 @@ def decorrelation_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detrend_phase(spark: SparkSession, folder: str) -> DataFrame:
-    norm = normalize_op(observations(spark, folder), dedupe=False)
-    return detrend_op(norm).select(
+    return detrend_op(observations(spark, folder)).select(
         "recording", "seq", "prn", "detrended_cph1", "detrended_cph2", "cycleslips_cph1", "cycleslips_cph2",
         "edgegap_mask_cph1", "edgegap_mask_cph2")
 
@@ -274,15 +277,18 @@ def _minute_products(spark: SparkSession, folder: str) -> DataFrame:
     return minute_indices(_phases(spark, folder), firsts=())
 
 
+def _s4_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """S4 moments per satellite-minute over each record once; no exchange after the clustering."""
+    rows = S.dedupe_records(clustered_rows(spark, folder))
+    return minute_indices(rows, phase=False, firsts=(), keys=CLUSTERED_MINUTE)
+
+
 def s4(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _minute_rows(spark, folder)
-    return minute_indices(S.dedupe_minutes(rows), phase=False, firsts=()).select(*MINUTE_KEYS, "s4_1", "s4_2")
+    return _s4_minutes(spark, folder).select(*MINUTE_KEYS, "s4_1", "s4_2")
 
 
 def s4_corrected(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _minute_rows(spark, folder)
-    return minute_indices(S.dedupe_minutes(rows), phase=False, firsts=()).select(
-        *MINUTE_KEYS, "s4_corrected_1", "s4_corrected_2")
+    return _s4_minutes(spark, folder).select(*MINUTE_KEYS, "s4_corrected_1", "s4_corrected_2")
 
 
 def sigma_phi(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,6 @@ from ..functions.timefn import second_bin
 from ..operators.clock import receiver_clock, remove_clock
 from ..operators.indices import MINUTE_KEYS, index_exprs, minute_indices
 from ..operators.phase import detrend_series, with_series_parameters
-from ..operators.prepare import normalize
 
 LEVELS = ("lvl2", "lvl3")
 
@@ -37,6 +36,9 @@ CARRIED = ("datetime", "minbin", "cons_name", "svid", "elev", "azim",
            "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3",
            "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "code_tec", "fs")
 
+# The subset the one-minute indices need: only these cross the Python boundary for level 3.
+INDEX_INPUTS = ("datetime", "minbin", "elev", "azim", "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3")
+
 
 def check_level(level: str) -> str:
     """Reject an unknown product level before any work is planned."""
@@ -45,24 +47,20 @@ def check_level(level: str) -> str:
     return level
 
 
-def prepare(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
-    """Normalized rows (copies kept; the series kernel drops them) with TEC inputs."""
-    norm = normalize(obs, bands, dedupe=False)
-    if 1 in bands and 2 in bands:
-        norm = norm.withColumns({
-            "carrier_tec": tecf.carrier_tec("cph1", "cph2", "freq_1", "freq_2"),
-            "code_tec": tecf.code_tec("rng1", "rng2", "freq_1", "freq_2"),
-        })
-    return norm
+def tec_inputs(norm: DataFrame) -> DataFrame:
+    """Carrier and code TEC (electrons/m²) of bands 1 and 2 on normalized rows."""
+    return norm.withColumns({
+        "carrier_tec": tecf.carrier_tec("cph1", "cph2", "freq_1", "freq_2"),
+        "code_tec": tecf.code_tec("rng1", "rng2", "freq_1", "freq_2"),
+    })
 
 
 def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
                    carry: Sequence[str] = CARRIED) -> DataFrame:
     """Detected rate, detrended phases, slip and edge flags, clock and clock-free phases,
     per deduplicated normalized row with a satellite label."""
-    norm = prepare(obs, bands)
-    with_tec = "carrier_tec" in norm.columns
-    rows = with_series_parameters(norm, bands)
+    with_tec = 1 in bands and 2 in bands
+    rows = with_series_parameters(obs, bands, prepare=tec_inputs if with_tec else None)
     keep = [c for c in carry if c in rows.columns]
     det = detrend_series(rows, bands, keep=keep, tec=with_tec)
     out = remove_clock(receiver_clock(det, bands), bands)
@@ -86,13 +84,14 @@ def process_phases(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
     return phase_products(obs, bands, carry=("datetime", "minbin", "elev", "freq_1", "freq_2", "fs")).select(*cols)
 
 
-def full_rate_products(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+def full_rate_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
+                       carry: Sequence[str] = CARRIED) -> DataFrame:
     """Every observation with its phase products, TEC and its satellite-minute indices.
 
     The minute indices are window aggregates over (recording, prn, minbin), so
     they are attached without a join.
     """
-    rows = phase_products(obs, bands)
+    rows = phase_products(obs, bands, carry)
     minute = Window.partitionBy(*MINUTE_KEYS)
     return rows.withColumns(index_exprs(bands, wrap=lambda agg: agg.over(minute)))
 
@@ -103,7 +102,7 @@ def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Fa
     With ``all_columns`` the first non-null value of every other full-rate
     column is carried too, as in the stored level 3 table.
     """
-    rows = phase_products(obs, bands)
+    rows = phase_products(obs, bands, carry=CARRIED if all_columns else INDEX_INPUTS)
     firsts = ["elev", "azim", "tec12"]
     if all_columns:
         skip = set(MINUTE_KEYS) | set(firsts)
@@ -111,14 +110,15 @@ def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Fa
     return minute_indices(rows, bands, phase=True, firsts=firsts)
 
 
-def level2(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = True) -> DataFrame:
     """One row per (recording, prn, secbin): first non-null full-rate values and the minute indices.
 
     Built on ``full_rate_products``: its minute window leaves the rows clustered
     by (recording, prn, minbin), which already satisfies the per-second
     grouping (minbin is part of the key), so no further exchange is needed.
     """
-    rows = full_rate_products(obs, bands).withColumn("secbin", second_bin("datetime"))
+    rows = full_rate_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS)
+    rows = rows.withColumn("secbin", second_bin("datetime"))
     keys = ["recording", "prn", "minbin", "secbin"]
     values = [c for c in rows.columns if c not in set(keys) | {"seq"}]
     return rows.groupBy(*keys).agg(*[first_non_null(c, "datetime", "seq").alias(c) for c in values])
@@ -142,7 +142,8 @@ def process(obs: DataFrame, level: str = "lvl3", output: str | None = None,
     replaced) and the stored table is returned.
     """
     check_level(level)
-    product = level3(obs, bands, all_columns=output is not None) if level == "lvl3" else level2(obs, bands)
+    full = output is not None
+    product = level3(obs, bands, all_columns=full) if level == "lvl3" else level2(obs, bands, all_columns=full)
     if output is None:
         return product
     write_level(product, output)

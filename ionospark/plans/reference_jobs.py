@@ -52,10 +52,9 @@ def station_footprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pierce_point(spark: SparkSession, folder: str, height_km: float = 350.0) -> DataFrame:
-    from ..operators.prepare import normalize
-    from ..operators.series import resample_first
-    rows = normalize(observations(spark, folder), dedupe=False).filter(F.col("prn").isNotNull())
-    minutes = resample_first(rows, ["recording", "prn", "minbin"], ["elev", "azim"])
+    from ..operators.prepare import clustered
+    from ..operators.series import SERIES, resample_first
+    minutes = resample_first(clustered(observations(spark, folder)), [*SERIES, "minbin"], ["elev", "azim"])
     pos = positions(spark, folder).filter(F.col("lat").isNotNull())
     m = minutes.filter(F.col("elev").isNotNull() & F.col("azim").isNotNull()).join(
         pos.select("recording", F.col("lat").alias("lat0"), F.col("lon").alias("lon0")), "recording")
