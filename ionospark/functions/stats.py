@@ -48,3 +48,26 @@ def first_non_null(value: Column | str, *order: Column | str) -> Column:
     v = _col(value)
     key = F.struct(*[_col(o) for o in order])
     return F.min_by(v, F.when(v.isNotNull(), key))
+
+
+# Bits left for the record position below the time offset in ``bin_order_key``.
+SEQ_BITS = 37
+
+
+def bin_order_key(ts: Column | str, bin_start: Column | str, seq: Column | str = "seq") -> Column:
+    """One long that orders rows of a time bin by (datetime, seq).
+
+    The microsecond offset from the bin start (under 2^26 for a minute) sits
+    above the record position (under 2^37), so the key fits 63 bits. A long
+    key keeps ``min_by`` in hash aggregation, where a struct key would force
+    a sort of every row.
+    """
+    offset = F.unix_micros(_col(ts)) - F.unix_micros(_col(bin_start))
+    return F.shiftleft(offset, SEQ_BITS) + _col(seq)
+
+
+def first_in_bin(value: Column | str, ts: Column | str, bin_start: Column | str,
+                 seq: Column | str = "seq") -> Column:
+    """Aggregate: first non-null value in (datetime, seq) order within a time bin."""
+    v = _col(value)
+    return F.min_by(v, F.when(v.isNotNull(), bin_order_key(ts, bin_start, seq)))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.stats import first_non_null, intensity, s4_corrected_from_moments, s4_from_moments
+from ..functions.stats import first_in_bin, intensity, s4_corrected_from_moments, s4_from_moments
 
 MINUTE_KEYS = ("recording", "prn", "minbin")
 
@@ -60,5 +60,5 @@ def minute_indices(rows: DataFrame, bands: Sequence[int] = (1, 2), phase: bool =
     aggs = [c.alias(name) for name, c in index_exprs(bands, phase).items()]
     for c in firsts:
         if c in rows.columns:
-            aggs.append(first_non_null(c, "datetime", "seq").alias(c))
+            aggs.append(first_in_bin(c, "datetime", "minbin").alias(c))
     return rows.groupBy(*keys).agg(*aggs)

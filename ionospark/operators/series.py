@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import first_non_null
+from ..functions.stats import first_in_bin
 from ..functions.timefn import second_bin, seconds_between
 
 # A satellite series: the raw key (recording, cons, svid) plus its label. Rows
@@ -140,9 +140,11 @@ def dedupe_records(df: DataFrame) -> DataFrame:
 def resample_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, each column's first non-null value in (datetime, seq) order.
 
-    Copies of a record carry the same values, so this needs no deduplication.
+    The last key is the time bin (``secbin`` or ``minbin``). Copies of a
+    record carry the same values, so this needs no deduplication.
     """
-    return df.groupBy(*keys).agg(*[first_non_null(c, *ORDER).alias(c) for c in columns])
+    bin_col = keys[-1]
+    return df.groupBy(*keys).agg(*[first_in_bin(c, "datetime", bin_col).alias(c) for c in columns])
 
 
 def resample_1s(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -172,7 +174,7 @@ def resample_1min(df: DataFrame, columns: Sequence[str], method="first") -> Data
     rows = dedupe_records(df)
     aggs: list[Column] = []
     for c in columns:
-        aggs.append((fn(F.col(c)) if c in numeric else first_non_null(c, *ORDER)).alias(c))
+        aggs.append((fn(F.col(c)) if c in numeric else first_in_bin(c, "datetime", "minbin")).alias(c))
     return rows.groupBy(*keys).agg(*aggs)
 
 

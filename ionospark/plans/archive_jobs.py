@@ -72,3 +72,24 @@ def ingest_level0(spark: SparkSession, folder: str, overwrite: bool = False,
     target = level0_path or shared_dir(spark, "level0-" + uuid.uuid4().hex)
     return I.ingest_level0(spark, listing(spark, folder), target,
                            known_level0=load(spark, folder, "observations"), overwrite=overwrite)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+FILE_CATALOG_SQL = r"""
+WITH c AS (SELECT path, length,
+                  CASE WHEN path LIKE '%.bin.zip' THEN 'binzip' WHEN path LIKE '%.bin' THEN 'bin'
+                       WHEN regexp_matches(path, '_lvl[0-3]\.pq$') THEN regexp_extract(path, '_(lvl[0-3])\.pq$', 1)
+                       WHEN path LIKE '%.pq' THEN 'pq' ELSE 'other' END AS file_type,
+                  TRY_CAST(nullif(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '.*_v(\d+)', 1), '') AS INTEGER) AS version,
+                  regexp_replace(replace(path, 'file:///archive/raw/', ''), '(\.bin\.zip|\.bin|_lvl[0-3]\.pq|\.pq)$', '') AS recording
+           FROM raw_logs)
+SELECT path, recording, file_type, version,
+       coalesce(version IN (324, 325, 326) AND file_type IN ('bin', 'binzip'), false) AS allowed, length
+FROM c
+"""
+
+PENDING_FILES_SQL = f"""
+SELECT path, recording, version FROM ({FILE_CATALOG_SQL})
+WHERE allowed AND recording NOT IN (SELECT DISTINCT recording FROM observations)
+"""

@@ -460,3 +460,73 @@ WITH n AS (SELECT recording, seq, {_PRN_SQL} AS prn, datetime FROM ({_LABELLED_S
                   prn, datetime, seq FROM n)
 SELECT * FROM r WHERE rank <= 100
 """
+
+# Normalized rows: names, labels, minute bins, default signals and frequencies, zero phase/SNR as null.
+_NORMALIZED_SQL = f"""
+SELECT DISTINCT recording, seq, datetime, date_trunc('minute', datetime) AS minbin,
+       CASE cons WHEN 0 THEN 'GPS' WHEN 1 THEN 'SBS' WHEN 2 THEN 'GAL' WHEN 3 THEN 'BDS' WHEN 6 THEN 'GLO' END AS cons_name,
+       svid, {_PRN_SQL} AS prn, elev,
+       CASE cons WHEN 0 THEN 'GPS_L1CA' WHEN 2 THEN 'GAL_L1BC' WHEN 3 THEN 'BDS_B1I' WHEN 6 THEN 'GLO_L1CA' END AS sig_1,
+       CASE cons WHEN 0 THEN 'GPS_L2C' WHEN 2 THEN 'GAL_E5a' WHEN 3 THEN 'BDS_B2I' WHEN 6 THEN 'GLO_L2C' END AS sig_2,
+       {_F1_SQL} AS freq_1, {_F2_SQL} AS freq_2,
+       nullif(snr1, 0) AS snr1, nullif(snr2, 0) AS snr2, nullif(cph1, 0) AS cph1, nullif(cph2, 0) AS cph2, rng1, rng2, azim
+FROM observations WHERE NOT (cons = 6 AND svid = 255)
+"""
+
+NORMALIZE_SQL = f"""
+SELECT recording, seq, datetime, minbin, cons_name, svid, prn, elev, sig_1, sig_2, freq_1, freq_2,
+       snr1, snr2, cph1, cph2, rng1, rng2
+FROM ({_NORMALIZED_SQL})
+"""
+
+RESAMPLE_1S_SQL = f"""
+SELECT recording, prn, date_trunc('second', datetime) AS secbin,
+       arg_min(elev, (datetime, seq)) FILTER (WHERE elev IS NOT NULL) AS elev,
+       arg_min(azim, (datetime, seq)) FILTER (WHERE azim IS NOT NULL) AS azim,
+       arg_min(snr1, (datetime, seq)) FILTER (WHERE snr1 IS NOT NULL) AS snr1,
+       arg_min(snr2, (datetime, seq)) FILTER (WHERE snr2 IS NOT NULL) AS snr2,
+       arg_min(cph1, (datetime, seq)) FILTER (WHERE cph1 IS NOT NULL) AS cph1,
+       arg_min(cph2, (datetime, seq)) FILTER (WHERE cph2 IS NOT NULL) AS cph2,
+       arg_min(rng1, (datetime, seq)) FILTER (WHERE rng1 IS NOT NULL) AS rng1,
+       arg_min(rng2, (datetime, seq)) FILTER (WHERE rng2 IS NOT NULL) AS rng2
+FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL GROUP BY ALL
+"""
+
+RESAMPLE_1MIN_SQL = f"""
+SELECT recording, prn, minbin, avg(elev) AS elev, avg(snr1) AS snr1, avg(snr2) AS snr2, avg(cph1) AS cph1,
+       arg_min(sig_1, (datetime, seq)) FILTER (WHERE sig_1 IS NOT NULL) AS sig_1
+FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL GROUP BY ALL
+"""
+
+INTERPOLATE_NULLS_SQL = f"""
+WITH n AS (SELECT recording, seq, prn, cph1, cph2,
+                  row_number() OVER (PARTITION BY recording, prn ORDER BY datetime, seq) - 1 AS p
+           FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL),
+     k AS (SELECT *,
+                  last(CASE WHEN cph1 IS NOT NULL THEN p END IGNORE NULLS) OVER w_fwd AS a1,
+                  first(CASE WHEN cph1 IS NOT NULL THEN p END IGNORE NULLS) OVER w_bwd AS b1,
+                  last(CASE WHEN cph2 IS NOT NULL THEN p END IGNORE NULLS) OVER w_fwd AS a2,
+                  first(CASE WHEN cph2 IS NOT NULL THEN p END IGNORE NULLS) OVER w_bwd AS b2
+           FROM n
+           WINDOW w_fwd AS (PARTITION BY recording, prn ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  w_bwd AS (PARTITION BY recording, prn ORDER BY p ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+     v AS (SELECT k.*, x1.cph1 AS va1, y1.cph1 AS vb1, x2.cph2 AS va2, y2.cph2 AS vb2
+           FROM k
+           LEFT JOIN n x1 ON x1.recording = k.recording AND x1.prn = k.prn AND x1.p = k.a1
+           LEFT JOIN n y1 ON y1.recording = k.recording AND y1.prn = k.prn AND y1.p = k.b1
+           LEFT JOIN n x2 ON x2.recording = k.recording AND x2.prn = k.prn AND x2.p = k.a2
+           LEFT JOIN n y2 ON y2.recording = k.recording AND y2.prn = k.prn AND y2.p = k.b2)
+SELECT recording, seq,
+       CASE WHEN cph1 IS NOT NULL THEN cph1
+            WHEN va1 IS NOT NULL AND vb1 IS NOT NULL THEN va1 + (vb1 - va1) * (p - a1) / (b1 - a1)
+            ELSE coalesce(va1, vb1) END AS cph1_filled,
+       CASE WHEN cph2 IS NOT NULL THEN cph2
+            WHEN va2 IS NOT NULL AND vb2 IS NOT NULL THEN va2 + (vb2 - va2) * (p - a2) / (b2 - a2)
+            ELSE coalesce(va2, vb2) END AS cph2_filled
+FROM v
+"""
+
+COMBINE_RECORDINGS_SQL = """
+SELECT recording, seq, datetime, cph1, cph2, cph3, CASE WHEN cph3 IS NOT NULL THEN 3 ELSE 2 END AS n_bands
+FROM observations
+"""

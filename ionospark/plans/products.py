@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import tec as tecf
-from ..functions.stats import first_non_null
+from ..functions.stats import first_in_bin
 from ..functions.timefn import second_bin
 from ..operators.clock import receiver_clock, remove_clock
 from ..operators.indices import MINUTE_KEYS, index_exprs, minute_indices
@@ -121,7 +121,7 @@ def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Tr
     rows = rows.withColumn("secbin", second_bin("datetime"))
     keys = ["recording", "prn", "minbin", "secbin"]
     values = [c for c in rows.columns if c not in set(keys) | {"seq"}]
-    return rows.groupBy(*keys).agg(*[first_non_null(c, "datetime", "seq").alias(c) for c in values])
+    return rows.groupBy(*keys).agg(*[first_in_bin(c, "datetime", "secbin").alias(c) for c in values])
 
 
 def write_level(df: DataFrame, path: str, compression: str = "zstd") -> None:

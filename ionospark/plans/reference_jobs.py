@@ -264,3 +264,60 @@ SELECT svid,
 FROM ids
 """
 
+
+# Measurement export lines as typed rows (header lines and non-numeric first fields dropped).
+_MEASUREMENTS_SQL = r"""
+WITH f AS (SELECT file, line_no, line, string_split(line, ',') AS p FROM measurement_lines WHERE line_no >= 2),
+     t AS (SELECT file, line_no, line,
+                  TRY_CAST(trim(p[1]) AS DOUBLE) AS tow, TRY_CAST(trim(p[2]) AS DOUBLE) AS wn,
+                  trim(p[3]) AS svid, trim(p[4]) AS sig,
+                  TRY_CAST(trim(p[6]) AS DOUBLE) AS pr, TRY_CAST(trim(p[7]) AS DOUBLE) AS phase,
+                  TRY_CAST(trim(p[9]) AS DOUBLE) AS snr
+           FROM f)
+SELECT file, line_no, line,
+       make_timestamp(CAST(315964800000000 + wn * 604800000000 + round(tow * 1e6) AS BIGINT)) AS datetime,
+       svid, sig, CASE WHEN NOT isnan(pr) THEN pr END AS pr, CASE WHEN NOT isnan(phase) THEN phase END AS phase,
+       CASE WHEN NOT isnan(snr) THEN snr END AS snr
+FROM t WHERE tow IS NOT NULL AND NOT isnan(tow)
+"""
+
+READ_MEASUREMENTS_SQL = f"SELECT file, line_no, datetime, svid, sig, pr, phase, snr FROM ({_MEASUREMENTS_SQL})"
+
+PIVOT_SIGNALS_SQL = f"""
+SELECT file, datetime, svid,
+       avg(phase) FILTER (WHERE sig = 'GPS_L1CA') AS GPS_L1CA, avg(phase) FILTER (WHERE sig = 'GPS_L2C') AS GPS_L2C,
+       avg(phase) FILTER (WHERE sig = 'GPS_L2PY') AS GPS_L2PY, avg(phase) FILTER (WHERE sig = 'GPS_L5') AS GPS_L5,
+       avg(phase) FILTER (WHERE sig = 'GLO_L1CA') AS GLO_L1CA, avg(phase) FILTER (WHERE sig = 'GLO_L2CA') AS GLO_L2CA,
+       avg(phase) FILTER (WHERE sig = 'GAL_L1BC') AS GAL_L1BC, avg(phase) FILTER (WHERE sig = 'GAL_E5') AS GAL_E5,
+       avg(phase) FILTER (WHERE sig = 'GAL_E5a') AS GAL_E5a, avg(phase) FILTER (WHERE sig = 'GAL_E5b') AS GAL_E5b,
+       avg(phase) FILTER (WHERE sig = 'BDS_B1I') AS BDS_B1I, avg(phase) FILTER (WHERE sig = 'BDS_B2I') AS BDS_B2I,
+       avg(phase) FILTER (WHERE sig = 'BDS_B3I') AS BDS_B3I
+FROM ({_MEASUREMENTS_SQL}) GROUP BY ALL
+"""
+
+REMOVE_STEPS_SQL = f"""
+WITH m AS (SELECT * FROM ({_MEASUREMENTS_SQL}) WHERE phase IS NOT NULL),
+     u AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY file, line ORDER BY line_no) = 1),
+     d AS (SELECT *, coalesce(phase - lag(phase) OVER w, 0) AS step FROM u
+           WINDOW w AS (PARTITION BY file, svid, sig ORDER BY datetime, line_no))
+SELECT file, line_no, svid, sig,
+       phase - sum(CASE WHEN abs(step) > 5e4 THEN step ELSE 0 END)
+               OVER (PARTITION BY file, svid, sig ORDER BY datetime, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS v_out
+FROM d
+"""
+
+# ISMR lines as split fields, kept when the first three fields are numbers.
+_ISMR_FIELDS_SQL = r"""
+WITH f AS (SELECT file, line_no, string_split(line, ',') AS p FROM ismr_lines),
+     v AS (SELECT file, line_no, list_transform(p, lambda x: CASE WHEN NOT isnan(TRY_CAST(trim(x) AS DOUBLE))
+                                                              THEN TRY_CAST(trim(x) AS DOUBLE) END) AS n FROM f)
+SELECT * FROM v WHERE n[1] IS NOT NULL AND n[2] IS NOT NULL AND n[3] IS NOT NULL
+"""
+
+ISMR_S4_SQL = f"""
+SELECT file, line_no,
+       CASE WHEN n[8] * n[8] - n[9] * n[9] < 0 THEN 0 ELSE sqrt(n[8] * n[8] - n[9] * n[9]) END AS s4l1,
+       CASE WHEN n[33] * n[33] - n[34] * n[34] < 0 THEN 0 ELSE sqrt(n[33] * n[33] - n[34] * n[34]) END AS s4l2,
+       CASE WHEN n[47] * n[47] - n[48] * n[48] < 0 THEN 0 ELSE sqrt(n[47] * n[47] - n[48] * n[48]) END AS s4l3
+FROM ({_ISMR_FIELDS_SQL})
+"""

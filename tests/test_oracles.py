@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ionospark.plans import archive_jobs as A
 from ionospark.plans import observation_jobs as O
 from ionospark.plans import reference_jobs as R
 
@@ -23,11 +24,22 @@ CASES = [
     (O.sample_interval, O.SAMPLE_INTERVAL_SQL, ["recording", "seq"]),
     (O.dedupe_epochs, O.DEDUPE_EPOCHS_SQL, ["recording", "seq"]),
     (O.order_series, O.ORDER_SERIES_SQL, ["recording", "rank"]),
+    (O.normalize, O.NORMALIZE_SQL, ["recording", "seq"]),
+    (O.resample_1s, O.RESAMPLE_1S_SQL, ["recording", "prn", "secbin"]),
+    (O.resample_1min, O.RESAMPLE_1MIN_SQL, ["recording", "prn", "minbin"]),
+    (O.interpolate_nulls, O.INTERPOLATE_NULLS_SQL, ["recording", "seq"]),
+    (O.combine_recordings, O.COMBINE_RECORDINGS_SQL, ["recording", "seq", "cph1", "cph2"]),
     (R.file_position, R.FILE_POSITION_SQL, ["recording"]),
     (R.haversine, R.HAVERSINE_SQL, ["recording", "ordinal"]),
     (R.nearest_station, R.NEAREST_STATION_SQL, ["recording"]),
     (R.dip_latitude, R.DIP_LATITUDE_SQL, ["ordinal"]),
     (R.ismr_prn, R.ISMR_PRN_SQL, ["svid"]),
+    (R.read_measurements, R.READ_MEASUREMENTS_SQL, ["file", "line_no"]),
+    (R.pivot_signals, R.PIVOT_SIGNALS_SQL, ["file", "datetime", "svid"]),
+    (R.remove_steps, R.REMOVE_STEPS_SQL, ["file", "line_no"]),
+    (R.ismr_s4, R.ISMR_S4_SQL, ["file", "line_no"]),
+    (A.file_catalog, A.FILE_CATALOG_SQL, ["path"]),
+    (A.pending_files, A.PENDING_FILES_SQL, ["path"]),
 ]
 
 
