@@ -8,6 +8,7 @@ caller decides whether to write, count or show.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from ..operators.phase import detrend_phase as detrend_op
 from ..operators.phase import with_series_parameters
 from ..operators.prepare import SERIES_KEYS, clustered, normalize as normalize_op, zero_to_null as zero_to_null_op
 from ..operators.rate import recording_parameters, sampling_rate as sampling_rate_op
+from ..session import shared_dir
 from ..tables import load
 from . import products as P
 from pyspark.sql import types as T
@@ -324,11 +326,16 @@ LEVEL2_COLUMNS = ["recording", "prn", "secbin", "minbin", "elev", "snr1", "detre
 
 
 def process_level3(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    return P.process(observations(spark, folder), "lvl3", output).select(*LEVEL3_COLUMNS)
+    """Write the one-minute product partitioned by recording (in the shared folder unless
+    ``output`` is given) and return the stored rows."""
+    target = output or shared_dir(spark, "level3-" + uuid.uuid4().hex)
+    return P.process(observations(spark, folder), "lvl3", target).select(*LEVEL3_COLUMNS)
 
 
 def process_level2(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    return P.process(observations(spark, folder), "lvl2", output).select(*LEVEL2_COLUMNS)
+    """Write the one-second product partitioned by recording and return the stored rows."""
+    target = output or shared_dir(spark, "level2-" + uuid.uuid4().hex)
+    return P.process(observations(spark, folder), "lvl2", target).select(*LEVEL2_COLUMNS)
 
 
 def level3_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import tec as tecf
+from ..functions.gnss import constellation_name, default_signal
 from ..functions.stats import first_in_bin
 from ..functions.timefn import second_bin
 from ..operators.clock import receiver_clock, remove_clock
@@ -32,7 +33,7 @@ from ..operators.phase import detrend_series, with_series_parameters
 LEVELS = ("lvl2", "lvl3")
 
 # Columns carried through the detrend kernel for the products downstream.
-CARRIED = ("datetime", "minbin", "cons_name", "svid", "elev", "azim",
+CARRIED = ("datetime", "minbin", "cons", "svid", "elev", "azim",
            "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3",
            "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "code_tec", "fs")
 
@@ -104,10 +105,22 @@ def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Fa
     """
     rows = phase_products(obs, bands, carry=CARRIED if all_columns else INDEX_INPUTS)
     firsts = ["elev", "azim", "tec12"]
-    if all_columns:
-        skip = set(MINUTE_KEYS) | set(firsts)
-        firsts += [c for c in rows.columns if c not in skip]
-    return minute_indices(rows, bands, phase=True, firsts=firsts)
+    if not all_columns:
+        return minute_indices(rows, bands, phase=True, firsts=firsts)
+    skip = set(MINUTE_KEYS) | set(firsts) | {"cons", "svid"}
+    firsts += [c for c in rows.columns if c not in skip and not c.startswith("sig_") and c != "cons_name"]
+    out = minute_indices(rows, bands, phase=True, firsts=firsts, keys=(*MINUTE_KEYS, "cons", "svid"))
+    return with_names(out, bands)
+
+
+def with_names(df: DataFrame, bands: Sequence[int]) -> DataFrame:
+    """System and signal names from the constellation code, added after aggregation.
+
+    They are constant per satellite, so deriving them from the group key keeps
+    text columns out of the aggregation (which then stays a hash aggregation).
+    """
+    named = df.withColumn("cons_name", constellation_name("cons"))
+    return named.withColumns({f"sig_{b}": default_signal("cons_name", b) for b in bands})
 
 
 def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = True) -> DataFrame:
@@ -119,9 +132,10 @@ def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Tr
     """
     rows = full_rate_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS)
     rows = rows.withColumn("secbin", second_bin("datetime"))
-    keys = ["recording", "prn", "minbin", "secbin"]
-    values = [c for c in rows.columns if c not in set(keys) | {"seq"}]
-    return rows.groupBy(*keys).agg(*[first_in_bin(c, "datetime", "secbin").alias(c) for c in values])
+    keys = ["recording", "prn", "minbin", "secbin"] + (["cons", "svid"] if all_columns else [])
+    values = [c for c in rows.columns if c not in set(keys) | {"seq"} and not c.startswith("sig_")]
+    out = rows.groupBy(*keys).agg(*[first_in_bin(c, "datetime", "secbin").alias(c) for c in values])
+    return with_names(out, bands) if all_columns else out
 
 
 def write_level(df: DataFrame, path: str, compression: str = "zstd") -> None:
