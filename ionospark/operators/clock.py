@@ -63,11 +63,14 @@ def median_clock(rows: DataFrame, exclude_sbas: bool = True, warmup_epochs: int
     out = rows.withColumn("clock1", clock)
     out = out.withColumn("corrected1", F.col("detrended_cph1") - F.col("clock1"))
     if warmup_epochs > 0:
+        # the (warmup + 1)-th distinct epoch of each recording; "rank <= k" lets Spark keep
+        # only k epochs per recording and task before the exchange
         epochs = rows.select(*EPOCH_KEYS).distinct()
         first = Window.partitionBy("recording").orderBy("datetime")
         cut = (epochs.withColumn("_rank", F.row_number().over(first))
-               .filter(F.col("_rank") == warmup_epochs + 1)
-               .select("recording", F.col("datetime").alias("_first_valid")))
+               .filter(F.col("_rank") <= warmup_epochs + 1)
+               .groupBy("recording").agg(F.max("datetime").alias("_first_valid"), F.max("_rank").alias("_n"))
+               .filter(F.col("_n") == warmup_epochs + 1).drop("_n"))
         out = out.join(cut, "recording", "left")
         valid = F.col("_first_valid").isNotNull() & (F.col("datetime") >= F.col("_first_valid"))
         out = out.withColumns({"clock1": F.when(valid, F.col("clock1")),
