@@ -39,16 +39,6 @@ def array_median(values: Column) -> Column:
             .otherwise((mid_lo + mid_hi) / F.lit(2.0)))
 
 
-def first_non_null(value: Column | str, *order: Column | str) -> Column:
-    """Aggregate: the first non-null value of a column in the given order.
-
-    ``min_by`` with a struct order key that is null where the value is null,
-    so it skips nulls column by column; it is partially aggregated map-side.
-    """
-    v = _col(value)
-    key = F.struct(*[_col(o) for o in order])
-    return F.min_by(v, F.when(v.isNotNull(), key))
-
 
 # Bits left for the record position below the time offset in ``bin_order_key``.
 SEQ_BITS = 37

@@ -7,18 +7,18 @@ generation and pushes column pruning to Parquet.
 
 Repeated log chunks produce exact copies of rows with the same
 ``(recording, seq)``. Deduplication is a shuffle, so it is done where the data
-is already clustered by a key that copies share (see ``dedupe_clustered``).
+is already clustered by a key that copies share (see ``clustered``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.gnss import constellation_name, default_signal, prn_label, signal_mhz
-from ..functions.timefn import minute_bin, second_bin
+from ..functions.timefn import minute_bin
 
 BAND_COLUMNS = ("cph", "snr")
 
@@ -92,24 +92,3 @@ def normalize(df: DataFrame, bands: Sequence[int] = (1, 2), dedupe: bool = True)
     if dedupe:
         out = out.dropDuplicates(["recording", "seq"])
     return out
-
-
-def dedupe_clustered(df: DataFrame, cluster: Sequence[str]) -> DataFrame:
-    """Remove ``(recording, seq)`` copies after clustering rows by ``cluster``.
-
-    Copies are identical, so they share any key derived from row values. Hash
-    partitioning on ``cluster`` satisfies both this deduplication and any later
-    aggregate or grouped kernel keyed by ``cluster`` (or a superset), so the
-    whole chain costs one exchange instead of two.
-    """
-    keys = list(cluster)
-    clustered = df.repartition(*keys)
-    return clustered.dropDuplicates(keys + ["seq"] if "seq" not in keys else keys)
-
-
-def with_time_bins(df: DataFrame) -> DataFrame:
-    return df.withColumns({"secbin": second_bin("datetime"), "minbin": minute_bin("datetime")})
-
-
-def first_in_order(order: Sequence[str] = ("datetime", "seq")) -> list[Column]:
-    return [F.col(c) for c in order]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..functions.timefn import gps_time as gps_time_expr
-from ..sources.rawlogs import ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, kind_of, read_raw, version_of
+from ..sources.rawlogs import ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, read_raw, version_of
 
 LEVEL0_COLUMNS = ["recording", "seq", "datetime", "leap", "cons", "svid", "elev", "azim",
                   "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "rng1", "rng2", "rng3", "lon", "lat", "hei"]
@@ -115,7 +115,3 @@ def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
     rows = decode_level0(listing.join(todo, "path", "left_semi"))
     write_level0(rows, level0_path)
     return status.select(*STATUS_COLUMNS)
-
-
-def kind_column(path: str = "path"):
-    return kind_of(F.col(path))

@@ -88,11 +88,6 @@ RECORD_SCHEMA = T.StructType(
      T.StructField("version", T.IntegerType())]
     + [T.StructField(c, _type(c)) for c in RECORD_COLUMNS])
 
-STATUS_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()), T.StructField("recording", T.StringType()),
-    T.StructField("kind", T.StringType()), T.StructField("version", T.IntegerType()),
-    T.StructField("decodable", T.BooleanType()), T.StructField("n_records", T.LongType()),
-])
 
 _VERSION = re.compile(r"_v(\d+)")
 
