@@ -19,6 +19,22 @@ from pyspark.sql import functions as F
 from ..functions.stats import array_median
 
 EPOCH_KEYS = ("recording", "datetime")
+MINUTE_CLUSTER = ("recording", "minbin")
+
+
+def epoch_keys(rows: DataFrame) -> list[str]:
+    """Window keys of an epoch. With ``minbin`` present the key is (recording, minbin,
+    datetime): the same groups, since a stamp lies in one minute, but satisfied by a
+    clustering on (recording, minbin) that the minute indices reuse."""
+    return ["recording", "minbin", "datetime"] if "minbin" in rows.columns else list(EPOCH_KEYS)
+
+
+def cluster_minutes(rows: DataFrame) -> DataFrame:
+    """One exchange by (recording, minbin): it co-locates every epoch and every
+    satellite-minute, so the clock window, the minute indices and per-second
+    products that follow need no further exchange. A group is one minute of one
+    receiver (all satellites), which is bounded."""
+    return rows.repartition(*MINUTE_CLUSTER)
 
 
 def receiver_clock(rows: DataFrame, bands: Sequence[int] = (1, 2), elev_mask: float = 0.0) -> DataFrame:
@@ -31,7 +47,7 @@ def receiver_clock(rows: DataFrame, bands: Sequence[int] = (1, 2), elev_mask: fl
     out = rows.withColumns({f"v{b}": F.try_divide(F.col(f"detrended_cph{b}"), F.col(f"freq_{b}"))
                             for b in bands})
     qualifies = (F.col("elev") > elev_mask) & (F.col("elev") < 90)
-    epoch = Window.partitionBy(*EPOCH_KEYS)
+    epoch = Window.partitionBy(*epoch_keys(rows))
     pooled = F.concat(*[F.collect_list(F.when(qualifies, F.col(f"v{b}"))).over(epoch) for b in bands])
     return out.withColumn("clock_term", array_median(pooled))
 
@@ -56,7 +72,7 @@ def median_clock(rows: DataFrame, exclude_sbas: bool = True, warmup_epochs: int
     use = F.col("detrended_cph1")
     if exclude_sbas:
         use = F.when(~F.coalesce(F.col("prn").startswith("S"), F.lit(False)), use)
-    epoch = Window.partitionBy(*EPOCH_KEYS)
+    epoch = Window.partitionBy(*epoch_keys(rows))
     clock = array_median(F.collect_list(use).over(epoch))
     if nominal_mhz:
         clock = clock / F.lit(float(nominal_mhz))

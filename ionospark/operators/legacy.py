@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.stats import array_median
 from . import kernels as K
+from .clock import cluster_minutes, epoch_keys
 from .prepare import SERIES_KEYS
 from .series_kernels import apply_series, decorrelation_kernel
 
@@ -73,12 +74,12 @@ def detrend_legacy(rows: DataFrame, method: str = "binned", threshold: float = 1
 def reference_phase(legacy: DataFrame, reference: DataFrame | None = None) -> DataFrame:
     """Add ``ref_dphi``: the reference satellite's ``dphi`` at the same epoch, or, for recordings
     without a reference satellite, the epoch median over non-SBAS satellites."""
-    rows = legacy
+    rows = cluster_minutes(legacy)
     if reference is not None:
         rows = rows.join(reference.select("recording", F.col("prn").alias("ref_prn")), "recording", "left")
     else:
         rows = rows.withColumn("ref_prn", F.lit(None).cast("string"))
-    epoch = Window.partitionBy("recording", "datetime")
+    epoch = Window.partitionBy(*epoch_keys(rows))
     from_ref = F.min_by(F.when(F.col("prn") == F.col("ref_prn"), F.col("dphi")),
                         F.when(F.col("prn") == F.col("ref_prn"), F.col("seq"))).over(epoch)
     median = array_median(F.collect_list(F.when(~F.col("prn").startswith("S"), F.col("dphi"))).over(epoch))

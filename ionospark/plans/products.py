@@ -7,10 +7,10 @@ Physical shape of the chain, whatever the number of recordings:
 2. per-recording rate and slip thresholds from a narrow side chain
    (``rate.recording_parameters``), joined back by series key;
 3. **exchange by (recording, prn)**, then the detrend kernel per series;
-4. **exchange by (recording, datetime)**, the epoch clock median as a window;
-5. level 3: partial aggregation by (recording, prn, minbin) - only one small
-   row per group and task moves. Level 2 aggregates per second the same way
-   and joins the minute indices.
+4. **exchange by (recording, minbin)**: a minute of one receiver holds every
+   epoch of that minute and every satellite-minute, so the epoch clock median
+   (a window), the minute indices (level 3, aggregated locally) and the
+   per-second products (level 2) all follow without another exchange.
 
 Recordings never mix: ``recording`` leads every key.
 """
@@ -26,7 +26,7 @@ from ..functions import tec as tecf
 from ..functions.gnss import constellation_name, default_signal
 from ..functions.stats import first_in_bin
 from ..functions.timefn import second_bin
-from ..operators.clock import receiver_clock, remove_clock
+from ..operators.clock import cluster_minutes, receiver_clock, remove_clock
 from ..operators.indices import MINUTE_KEYS, index_exprs, minute_indices
 from ..operators.phase import detrend_series, with_series_parameters
 
@@ -64,7 +64,7 @@ def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
     rows = with_series_parameters(obs, bands, prepare=tec_inputs if with_tec else None)
     keep = [c for c in carry if c in rows.columns]
     det = detrend_series(rows, bands, keep=keep, tec=with_tec)
-    out = remove_clock(receiver_clock(det, bands), bands)
+    out = remove_clock(receiver_clock(cluster_minutes(det), bands), bands)
     if with_tec and "code_tec" in out.columns:
         out = out.withColumn("tec_rng12", F.col("code_tec") / F.lit(tecf.TECU))
     if with_tec:
