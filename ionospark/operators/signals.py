@@ -47,9 +47,14 @@ SERIES = ("file", "svid", "sig")
 
 
 def unique_lines(rows: DataFrame) -> DataFrame:
-    """Drop lines whose text repeats an earlier line of the same file."""
-    w = Window.partitionBy("file", "line").orderBy("line_no")
-    return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    """Drop lines whose text repeats an earlier line of the same file.
+
+    The first occurrence of each text is found by a partially aggregated
+    ``min(line_no)``, so a text repeated millions of times is reduced map-side;
+    the semi join is on (file, line_no), which is unique.
+    """
+    first = rows.groupBy("file", "line").agg(F.min("line_no").alias("line_no")).select("file", "line_no")
+    return rows.join(first, ["file", "line_no"], "left_semi")
 
 
 def remove_steps(rows: DataFrame, value: str, out: str, keys: Sequence[str], order: Sequence[str],

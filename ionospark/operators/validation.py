@@ -62,12 +62,18 @@ def agreement(pairs: DataFrame, x: str, y: str, keys: tuple[str, ...] = ()) -> D
 def quiet_satellite(spans: DataFrame, ismr: DataFrame, min_elev: float = 30, warn_above: float = 0.08) -> DataFrame:
     """Per recording: the ISMR satellite seen at every candidate epoch with the smallest peak phi60_1.
 
-    ``spans`` are (recording, station, first, last); the range condition joins
-    on the equality ``station`` and filters the time span.
+    ``spans`` are (recording, station, first, last). The time-range condition
+    becomes an equi-join: each recording's span is expanded into its own minutes
+    (bounded by the recording's length) and joined on (station, minbin), so no
+    recording meets ISMR rows outside its span.
     """
     cand = (ismr.filter(F.col("prn").isNotNull() & (F.col("elevation") > min_elev))
             .select("station", "minbin", "prn", "phi60_1"))
-    c = spans.join(cand, "station").filter((F.col("minbin") >= F.col("first")) & (F.col("minbin") <= F.col("last")))
+    first_minute = F.date_trunc("minute", F.col("first"))
+    first_minute = F.when(first_minute < F.col("first"), first_minute + F.expr("INTERVAL 1 MINUTE")).otherwise(first_minute)
+    minutes = spans.select("recording", "station", F.explode(F.sequence(
+        first_minute, F.date_trunc("minute", F.col("last")), F.expr("INTERVAL 1 MINUTE"))).alias("minbin"))
+    c = minutes.join(cand, ["station", "minbin"])
     epochs = c.groupBy("recording").agg(F.count_distinct("minbin").alias("n_epochs"))
     per = c.groupBy("recording", "prn").agg(
         F.count_distinct(F.when(F.col("phi60_1").isNotNull(), F.col("minbin"))).alias("_seen"),
