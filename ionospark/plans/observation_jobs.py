@@ -537,3 +537,28 @@ COMBINE_RECORDINGS_SQL = """
 SELECT recording, seq, datetime, cph1, cph2, cph3, CASE WHEN cph3 IS NOT NULL THEN 3 ELSE 2 END AS n_bands
 FROM observations
 """
+
+EDGE_GAP_MASK_SQL = f"""
+WITH n AS (SELECT * FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL),
+     r AS (SELECT recording, fs FROM ({SAMPLING_RATE_SQL})),
+     p AS (SELECT n.recording, n.seq, n.prn, n.cph1, n.cph2, r.fs,
+                  row_number() OVER w - 1 AS pos,
+                  count(*) OVER (PARTITION BY n.recording, n.prn) - 1 AS last,
+                  epoch_us(n.datetime) - epoch_us(lag(n.datetime) OVER w) AS dt_us
+           FROM n LEFT JOIN r ON n.recording = r.recording
+           WINDOW w AS (PARTITION BY n.recording, n.prn ORDER BY n.datetime, n.seq)),
+     b AS (SELECT *, round(fs * 180) AS pad,
+                  (pos = 0 OR pos = last OR cph1 IS NULL OR coalesce(dt_us > 2000000, false)) AS b1,
+                  (pos = 0 OR pos = last OR cph2 IS NULL OR coalesce(dt_us > 2000000, false)) AS b2
+           FROM p),
+     m AS (SELECT *,
+                  max(CASE WHEN b1 THEN pos END) OVER wf AS p1, min(CASE WHEN b1 THEN pos END) OVER wb AS q1,
+                  max(CASE WHEN b2 THEN pos END) OVER wf AS p2, min(CASE WHEN b2 THEN pos END) OVER wb AS q2
+           FROM b
+           WINDOW wf AS (PARTITION BY recording, prn ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  wb AS (PARTITION BY recording, prn ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT recording, seq,
+       CASE WHEN fs IS NULL THEN false ELSE coalesce(pos - p1 <= pad OR q1 - pos <= pad, false) END AS mask_1,
+       CASE WHEN fs IS NULL THEN false ELSE coalesce(pos - p2 <= pad OR q2 - pos <= pad, false) END AS mask_2
+FROM m
+"""

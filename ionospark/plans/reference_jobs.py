@@ -321,3 +321,69 @@ SELECT file, line_no,
        CASE WHEN n[47] * n[47] - n[48] * n[48] < 0 THEN 0 ELSE sqrt(n[47] * n[47] - n[48] * n[48]) END AS s4l3
 FROM ({_ISMR_FIELDS_SQL})
 """
+
+READ_ISMR_SQL = f"""
+SELECT file, line_no,
+       make_timestamp(CAST(315964800000000 + n[1] * 604800000000 + round(n[2] * 1e6) - 60000000 AS BIGINT)) AS minbin,
+       CASE WHEN CAST(n[3] AS INTEGER) BETWEEN 1 AND 37 THEN 'G' || printf('%02d', CAST(n[3] AS INTEGER))
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 38 AND 61 THEN 'R' || printf('%02d', CAST(n[3] AS INTEGER) - 37)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 63 AND 68 THEN 'R' || printf('%02d', CAST(n[3] AS INTEGER) - 38)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 71 AND 106 THEN 'E' || printf('%02d', CAST(n[3] AS INTEGER) - 70)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 120 AND 140 THEN 'S' || printf('%02d', CAST(n[3] AS INTEGER) - 100)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 141 AND 180 THEN 'C' || printf('%02d', CAST(n[3] AS INTEGER) - 140)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 181 AND 187 THEN 'J' || printf('%02d', CAST(n[3] AS INTEGER) - 180)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 198 AND 215 THEN 'J' || printf('%02d', CAST(n[3] AS INTEGER) - 157)
+            WHEN CAST(n[3] AS INTEGER) BETWEEN 223 AND 245 THEN 'J' || printf('%02d', CAST(n[3] AS INTEGER) - 180) END AS prn,
+       n[6] AS elevation, n[5] AS azimuth, n[14] AS phi60_1, n[39] AS phi60_2, n[8] AS total_s4_1,
+       CASE WHEN n[8] * n[8] - n[9] * n[9] < 0 THEN 0 ELSE sqrt(n[8] * n[8] - n[9] * n[9]) END AS s4_1
+FROM ({_ISMR_FIELDS_SQL})
+"""
+
+ATTACH_STATION_SQL = NEAREST_STATION_SQL.replace(
+    "SELECT pos.recording, b.ordinal, b.km, CASE WHEN b.km <= 1 THEN s.code END AS code",
+    "SELECT pos.recording, s.code, pos.lat AS lat0, pos.lon AS lon0, s.dip AS dip0").replace(
+    "LEFT JOIN stations s ON s.ordinal = b.ordinal", "JOIN stations s ON s.ordinal = b.ordinal WHERE b.km <= 1 AND s.code IS NOT NULL")
+
+# Signal pairs in priority order: the first pair with both values present.
+_PAIRS_SQL = f"""
+WITH w AS ({PIVOT_SIGNALS_SQL})
+SELECT file, datetime, svid,
+       CASE WHEN GPS_L1CA IS NOT NULL AND GPS_L2C IS NOT NULL THEN {{'s1': 'GPS_L1CA', 's2': 'GPS_L2C', 'f1': GPS_L1CA, 'f2': GPS_L2C}}
+            WHEN GPS_L1CA IS NOT NULL AND GPS_L2PY IS NOT NULL THEN {{'s1': 'GPS_L1CA', 's2': 'GPS_L2PY', 'f1': GPS_L1CA, 'f2': GPS_L2PY}}
+            WHEN BDS_B1I IS NOT NULL AND BDS_B2I IS NOT NULL THEN {{'s1': 'BDS_B1I', 's2': 'BDS_B2I', 'f1': BDS_B1I, 'f2': BDS_B2I}}
+            WHEN BDS_B1I IS NOT NULL AND BDS_B3I IS NOT NULL THEN {{'s1': 'BDS_B1I', 's2': 'BDS_B3I', 'f1': BDS_B1I, 'f2': BDS_B3I}}
+            WHEN GLO_L1CA IS NOT NULL AND GLO_L2CA IS NOT NULL THEN {{'s1': 'GLO_L1CA', 's2': 'GLO_L2CA', 'f1': GLO_L1CA, 'f2': GLO_L2CA}}
+            WHEN GAL_L1BC IS NOT NULL AND GAL_E5 IS NOT NULL THEN {{'s1': 'GAL_L1BC', 's2': 'GAL_E5', 'f1': GAL_L1BC, 'f2': GAL_E5}}
+            WHEN GAL_L1BC IS NOT NULL AND GAL_E5a IS NOT NULL THEN {{'s1': 'GAL_L1BC', 's2': 'GAL_E5a', 'f1': GAL_L1BC, 'f2': GAL_E5a}}
+            WHEN GAL_L1BC IS NOT NULL AND GAL_E5b IS NOT NULL THEN {{'s1': 'GAL_L1BC', 's2': 'GAL_E5b', 'f1': GAL_L1BC, 'f2': GAL_E5b}}
+       END AS p
+FROM w
+"""
+
+SELECT_SIGNAL_PAIR_SQL = f"SELECT file, datetime, svid, p.s1 AS sig1, p.s2 AS sig2, p.f1 AS f1, p.f2 AS f2 FROM ({_PAIRS_SQL})"
+
+BAND_AGREEMENT_SQL = f"""
+WITH g AS (SELECT file, svid, date_trunc('minute', datetime) AS minbin, count(*) AS n,
+                  count(*) FILTER (WHERE f1 IS NULL OR f2 IS NULL) AS missing,
+                  sum((f1 - f2) * (f1 - f2)) AS sse, var_pop(f1) AS v
+           FROM ({SELECT_SIGNAL_PAIR_SQL}) GROUP BY ALL)
+SELECT file, svid, minbin, n, CASE WHEN missing = 0 AND n >= 2 AND v * n <> 0 THEN 1 - sse / (v * n) END AS r2 FROM g
+"""
+
+L1_L5_TEC_SQL = f"""
+WITH m AS (SELECT * FROM ({_MEASUREMENTS_SQL}) QUALIFY row_number() OVER (PARTITION BY file, line ORDER BY line_no) = 1),
+     j AS (SELECT a.file, a.svid, a.datetime, a.pr * 0.19029 AS a0, b.pr * 0.2548231345 AS b0
+           FROM m a JOIN m b ON a.file = b.file AND a.svid = b.svid AND a.datetime = b.datetime
+           WHERE a.sig LIKE '%L1%' AND b.sig LIKE '%L5%' AND a.pr IS NOT NULL AND b.pr IS NOT NULL),
+     s AS (SELECT *, coalesce(a0 - lag(a0) OVER w, 0) AS da, coalesce(b0 - lag(b0) OVER w, 0) AS db FROM j
+           WINDOW w AS (PARTITION BY file, svid ORDER BY datetime)),
+     c AS (SELECT file, svid, datetime,
+                  ((a0 - sum(CASE WHEN abs(da) > 5e4 THEN da ELSE 0 END) OVER r)
+                   - (b0 - sum(CASE WHEN abs(db) > 5e4 THEN db ELSE 0 END) OVER r)) * 7.7713726 AS c0
+           FROM s WINDOW r AS (PARTITION BY file, svid ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+     t AS (SELECT *, coalesce(c0 - lag(c0) OVER (PARTITION BY file, svid ORDER BY datetime), 0) AS dc FROM c)
+SELECT file, svid, datetime,
+       c0 - sum(CASE WHEN abs(dc) > 0.3 THEN dc ELSE 0 END)
+            OVER (PARTITION BY file, svid ORDER BY datetime ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS tec
+FROM t
+"""

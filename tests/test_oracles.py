@@ -29,7 +29,13 @@ CASES = [
     (O.resample_1min, O.RESAMPLE_1MIN_SQL, ["recording", "prn", "minbin"]),
     (O.interpolate_nulls, O.INTERPOLATE_NULLS_SQL, ["recording", "seq"]),
     (O.combine_recordings, O.COMBINE_RECORDINGS_SQL, ["recording", "seq", "cph1", "cph2"]),
+    (O.edge_gap_mask, O.EDGE_GAP_MASK_SQL, ["recording", "seq"]),
     (R.file_position, R.FILE_POSITION_SQL, ["recording"]),
+    (R.read_ismr, R.READ_ISMR_SQL, ["file", "line_no"]),
+    (R.attach_station, R.ATTACH_STATION_SQL, ["recording"]),
+    (R.select_signal_pair, R.SELECT_SIGNAL_PAIR_SQL, ["file", "datetime", "svid"]),
+    (R.band_agreement, R.BAND_AGREEMENT_SQL, ["file", "svid", "minbin"]),
+    (R.l1_l5_tec, R.L1_L5_TEC_SQL, ["file", "svid", "datetime", "tec"]),
     (R.haversine, R.HAVERSINE_SQL, ["recording", "ordinal"]),
     (R.nearest_station, R.NEAREST_STATION_SQL, ["recording"]),
     (R.dip_latitude, R.DIP_LATITUDE_SQL, ["ordinal"]),
