@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.stats import first_in_bin
+from ..functions.stats import bin_order_key, first_in_bin
 from ..functions.timefn import second_bin, seconds_between
 
 # A satellite series: the raw key (recording, cons, svid) plus its label. Rows
@@ -147,6 +147,13 @@ def resample_first(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return df.groupBy(*keys).agg(*[first_in_bin(c, "datetime", bin_col).alias(c) for c in columns])
 
 
+def last_in_bins(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group, each column's last non-null value in (datetime, seq) order."""
+    bin_col = keys[-1]
+    return df.groupBy(*keys).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), bin_order_key("datetime", bin_col))).alias(c) for c in columns])
+
+
 def resample_1s(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return resample_first(df.withColumn("secbin", second_bin("datetime")), [*SERIES, "secbin"], columns)
 
@@ -158,7 +165,7 @@ AGGREGATES = {
 
 
 def resample_1min(df: DataFrame, columns: Sequence[str], method="first") -> DataFrame:
-    """Per (recording, prn, minbin): ``first`` non-null values, or a numeric aggregate.
+    """Per (recording, prn, minbin): ``first`` or ``last`` non-null values, or a numeric aggregate.
 
     ``method`` is a name in ``AGGREGATES`` or any ``Column -> Column``
     aggregate (a grouped-aggregate pandas UDF included); non-numeric columns
@@ -168,6 +175,8 @@ def resample_1min(df: DataFrame, columns: Sequence[str], method="first") -> Data
     keys = [*SERIES, "minbin"]
     if method == "first":
         return resample_first(df, keys, columns)
+    if method == "last":
+        return last_in_bins(df, keys, columns)
     fn = AGGREGATES[method] if isinstance(method, str) else method
     numeric = {f.name for f in df.schema.fields
                if f.dataType.typeName() in ("short", "integer", "long", "float", "double", "decimal", "byte")}
