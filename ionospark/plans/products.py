@@ -73,7 +73,7 @@ def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
 
 
 def process_phases(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
-    """The phase chain per observation (see ``phase_products``), contract columns only."""
+    """The phase chain per observation (see ``phase_products``), the published columns only."""
     cols = ["recording", "seq", "prn", "minbin", "fs"]
     for b in bands:
         cols += [f"detrended_cph{b}"]
