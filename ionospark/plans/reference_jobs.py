@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.geo import dip_latitude as dip_latitude_expr
 from ..functions.gnss import ismr_prn as ismr_prn_expr
 from ..operators import signals as G
 from ..operators import stations as ST
@@ -63,10 +64,9 @@ def pierce_point(spark: SparkSession, folder: str, height_km: float = 350.0) ->
 
 def pierce_point_products(spark: SparkSession, folder: str) -> DataFrame:
     l3 = P.level3(observations(spark, folder))
-    st = stations(spark, folder)
-    att = ST.attach_station(positions(spark, folder), st)
-    dips = ST.dip_latitudes(st).filter(F.col("code").isNotNull()).select("code", "dip_lat")
-    rows = (l3.join(att, "recording").join(F.broadcast(dips), "code")
+    att = ST.attach_station(positions(spark, folder), stations(spark, folder))
+    att = att.withColumn("dip_lat", dip_latitude_expr("dip0"))
+    rows = (l3.join(att, "recording")
             .filter(F.col("elev").isNotNull() & F.col("azim").isNotNull() & F.col("sigma_phi_1").isNotNull()))
     rows = ST.with_pierce_point(rows)
     return rows.select("recording", "prn", "minbin", "code", "lat0", "lon0", "dip_lat", "ipp_lat", "ipp_lon",
