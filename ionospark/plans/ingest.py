@@ -58,8 +58,8 @@ def compact_level0(records: DataFrame) -> DataFrame:
     return rows.select(*LEVEL0_COLUMNS)
 
 
-def decode_level0(listing: DataFrame) -> DataFrame:
-    return compact_level0(with_gps_time(read_raw(listing)))
+def decode_level0(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
+    return compact_level0(with_gps_time(read_raw(listing, root)))
 
 
 def _existing_recordings(spark: SparkSession, level0_path: str, known: DataFrame | None) -> DataFrame:
@@ -78,9 +78,10 @@ def _existing_recordings(spark: SparkSession, level0_path: str, known: DataFrame
     return out.distinct()
 
 
-def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False) -> DataFrame:
+def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False,
+                root: str = ARCHIVE_PREFIX) -> DataFrame:
     """One status row per path: skipped_type, skipped_done, failed or written (to be written)."""
-    info = inspect_files(listing)
+    info = inspect_files(listing, root)
     flagged = info.join(done.withColumn("_done", F.lit(True)), "recording", "left")
     is_done = F.coalesce(F.col("_done"), F.lit(False)) & F.lit(not overwrite)
     status = (F.when(F.col("kind") == "other", "skipped_type")
@@ -100,7 +101,7 @@ def write_level0(rows: DataFrame, level0_path: str) -> None:
 
 def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
                   known_level0: DataFrame | None = None, overwrite: bool = False,
-                  status_path: str | None = None) -> DataFrame:
+                  status_path: str | None = None, root: str = ARCHIVE_PREFIX) -> DataFrame:
     """Decode the archive listing into the level 0 table at ``level0_path``; return status rows.
 
     ``known_level0`` names recordings already converted elsewhere (skipped
@@ -109,9 +110,9 @@ def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
     """
     done = _existing_recordings(spark, level0_path, known_level0)
     status_path = status_path or level0_path.rstrip("/") + "_status/" + uuid.uuid4().hex
-    plan_status(listing, done, overwrite).write.mode("overwrite").parquet(status_path)
+    plan_status(listing, done, overwrite, root).write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     todo = status.filter(F.col("status") == "written").select("path")
-    rows = decode_level0(listing.join(todo, "path", "left_semi"))
+    rows = decode_level0(listing.join(todo, "path", "left_semi"), root)
     write_level0(rows, level0_path)
     return status.select(*STATUS_COLUMNS)

@@ -180,7 +180,7 @@ def _decode_text(data: bytes) -> dict[str, np.ndarray]:
     return out
 
 
-def decode_file(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+def decode_file(path: str, content: bytes, root: str = ARCHIVE_PREFIX) -> Iterator[pd.DataFrame]:
     """Decoded records of one file as pandas batches (nothing for unusable files)."""
     version = _version(path)
     if not (path.endswith(".bin") or path.endswith(".bin.zip")) or version not in KNOWN_VERSIONS:
@@ -190,7 +190,7 @@ def decode_file(path: str, content: bytes) -> Iterator[pd.DataFrame]:
     if not n:
         return
     cols = _decode_text(data) if version == 324 else _decode_binary(version, data)
-    rec_name = re.sub(r"\.bin(\.zip)?$", "", path[len(ARCHIVE_PREFIX):] if path.startswith(ARCHIVE_PREFIX) else path)
+    rec_name = re.sub(r"\.bin(\.zip)?$", "", path[len(root):] if path.startswith(root) else path)
     for start in range(0, n, BATCH_ROWS):
         stop = min(n, start + BATCH_ROWS)
         frame = {"recording": np.full(stop - start, rec_name, dtype=object),
@@ -230,10 +230,12 @@ def _float_to_int(values: np.ndarray, c: str):
     return s.where(whole).astype(_pandas_dtype(c))
 
 
-def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            yield from decode_file(path, bytes(content) if content is not None else b"")
+def _decoder(root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                yield from decode_file(path, bytes(content) if content is not None else b"", root)
+    return run
 
 
 def _inspect_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -253,14 +255,17 @@ def _inspect_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 # ---------------------------------------------------------------- DataFrame API
 
 
-def read_raw(listing: DataFrame) -> DataFrame:
-    """All records of every decodable log in a binary-file listing, keyed by (recording, seq)."""
+def read_raw(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
+    """All records of every decodable log in a binary-file listing, keyed by (recording, seq).
+
+    ``recording`` is the path below ``root`` without ``.bin`` / ``.bin.zip``.
+    """
     files = listing.select("path", "content").filter(
         F.col("path").endswith(".bin") | F.col("path").endswith(".bin.zip"))
-    return files.mapInPandas(_decode_partition, RECORD_SCHEMA)
+    return files.mapInPandas(_decoder(root), RECORD_SCHEMA)
 
 
-def inspect_files(listing: DataFrame) -> DataFrame:
+def inspect_files(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
     """Per path: recording, kind, version, whether it decodes, and its record count.
 
     Unzips and measures each log without decoding its records, so it is cheap
@@ -270,7 +275,7 @@ def inspect_files(listing: DataFrame) -> DataFrame:
         _inspect_partition, "path string, decodable boolean, n_records long")
     path = F.col("path")
     return (listing.select("path").join(checked, "path", "left")
-            .select("path", recording_of(path).alias("recording"), kind_of(path).alias("kind"),
+            .select("path", recording_of(path, root).alias("recording"), kind_of(path).alias("kind"),
                     version_of(path).alias("version"),
                     F.coalesce("decodable", F.lit(False)).alias("decodable"),
                     F.coalesce("n_records", F.lit(0).cast("long")).alias("n_records")))

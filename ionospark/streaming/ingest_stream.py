@@ -21,11 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..plans import ingest as I
+from ..sources.rawlogs import ARCHIVE_PREFIX
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("modification_time", T.TimestampType()),
     T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
 ])
+# The columns the binaryFile source produces.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()), T.StructField("content", T.BinaryType()),
+])
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -36,7 +42,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, level0_path: str, status_root: str,
-                 known_level0: DataFrame | None = None) -> None:
+                 known_level0: DataFrame | None = None, root: str = ARCHIVE_PREFIX) -> None:
     """Idempotent handling of one micro-batch of listing rows."""
     mine = f"{status_root}/batch={epoch}"
     status = _read_or_none(spark, mine)
@@ -46,21 +52,31 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, level0_path:
         if earlier is not None:
             files = files.join(earlier.filter(F.col("batch") != epoch).select("path"), "path", "left_anti")
         done = I._existing_recordings(spark, level0_path, known_level0)
-        I.plan_status(files, done).write.mode("overwrite").parquet(mine)
+        I.plan_status(files, done, root=root).write.mode("overwrite").parquet(mine)
         status = spark.read.parquet(mine)
     todo = status.filter(F.col("status") == "written").select("path")
-    rows = I.decode_level0(batch.dropDuplicates(["path"]).join(todo, "path", "left_semi"))
+    rows = I.decode_level0(batch.dropDuplicates(["path"]).join(todo, "path", "left_semi"), root)
     I.write_level0(rows, level0_path)
 
 
 def start_ingest(spark: SparkSession, landing: str, level0_path: str, status_root: str, checkpoint: str,
                  known_level0: DataFrame | None = None, files_per_batch: int = 100,
-                 available_now: bool = True):
-    """Start the stream over listing files in ``landing``; returns the StreamingQuery."""
-    source = (spark.readStream.schema(LISTING_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+                 available_now: bool = True, raw_files: bool = False, root: str = ARCHIVE_PREFIX):
+    """Start the stream over ``landing``; returns the StreamingQuery.
+
+    ``landing`` holds Parquet listing rows, or, with ``raw_files``, the raw
+    logs themselves (read with the ``binaryFile`` source, recursively); then
+    ``root`` is the landing folder's URI, below which recordings are named.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if raw_files:
+        source = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
+                  .option("pathGlobFilter", "*.bin*").load(landing))
+    else:
+        source = reader.schema(LISTING_SCHEMA).parquet(landing)
     writer = (source.writeStream
-              .foreachBatch(lambda df, epoch: ingest_batch(spark, df, epoch, level0_path, status_root, known_level0))
+              .foreachBatch(lambda df, epoch: ingest_batch(spark, df, epoch, level0_path, status_root,
+                                                           known_level0, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

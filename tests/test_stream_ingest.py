@@ -57,3 +57,19 @@ def test_batch_rerun_reuses_its_stored_status(spark, tmp_path):
     status = ingest_status(spark, base + "/status").toPandas()
     assert list(status["status"]) == ["written"]
     assert spark.read.parquet(base + "/level0").count() == 12
+
+
+def test_stream_reads_raw_files_from_a_landing_folder(spark, tmp_path):
+    landing = tmp_path / "archive"
+    (landing / "2025" / "080").mkdir(parents=True)
+    (landing / "2025" / "080" / "rx1_v325.bin").write_bytes(v325(12))
+    (landing / "2025" / "080" / "rx2_v325.bin").write_bytes(v325(12)[:-5])  # made-up truncated log
+    base = str(tmp_path)
+    root = "file:" + str(landing) + "/"
+    q = start_ingest(spark, str(landing), base + "/level0", base + "/status", base + "/checkpoint",
+                     raw_files=True, root=root)
+    q.awaitTermination()
+    status = ingest_status(spark, base + "/status").toPandas().set_index("recording")
+    assert status.loc["2025/080/rx1_v325", "status"] == "written"
+    assert status.loc["2025/080/rx2_v325", "status"] == "failed"
+    assert spark.read.parquet(base + "/level0").count() == 12
