@@ -108,9 +108,16 @@ def version_of(path: Column) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+def local_form(uri: str) -> str:
+    """``file:/x``, ``file:///x`` and ``/x`` name the same local file; use ``/x``."""
+    return re.sub(r"^file:/+", "/", uri)
+
+
 def recording_of(path: Column, root: str = ARCHIVE_PREFIX) -> Column:
     """Path below the archive root without ``.bin`` / ``.bin.zip``."""
-    rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
+    base = local_form(root)
+    p = F.regexp_replace(path, r"^file:/+", "/")
+    rel = F.when(p.startswith(base), F.substring(p, len(base) + 1, 1 << 20)).otherwise(path)
     return F.regexp_replace(rel, r"\.bin(\.zip)?$", "")
 
 
@@ -190,7 +197,8 @@ def decode_file(path: str, content: bytes, root: str = ARCHIVE_PREFIX) -> Iterat
     if not n:
         return
     cols = _decode_text(data) if version == 324 else _decode_binary(version, data)
-    rec_name = re.sub(r"\.bin(\.zip)?$", "", path[len(root):] if path.startswith(root) else path)
+    base, local = local_form(root), local_form(path)
+    rec_name = re.sub(r"\.bin(\.zip)?$", "", local[len(base):] if local.startswith(base) else path)
     for start in range(0, n, BATCH_ROWS):
         stop = min(n, start + BATCH_ROWS)
         frame = {"recording": np.full(stop - start, rec_name, dtype=object),
