@@ -241,20 +241,24 @@ def code_tec(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def add_tec(spark: SparkSession, folder: str) -> DataFrame:
-    rows = P.phase_products(observations(spark, folder))
+    rows = _phases(spark, folder)
     return rows.select("recording", "seq", "tec_cph12", "tec_rng12")
 
 
 def detrended_tec(spark: SparkSession, folder: str) -> DataFrame:
-    rows = P.phase_products(observations(spark, folder))
+    rows = _phases(spark, folder)
     return rows.select("recording", "seq", "tec12")
 
 
 # ---------------------------------------------------------------- clock and indices
 
 
+# Columns the per-observation phase jobs need from the detrend kernel (the rest stay in the JVM).
+LEAN_CARRY = P.INDEX_INPUTS + ("code_tec", "fs")
+
+
 def _phases(spark: SparkSession, folder: str) -> DataFrame:
-    return P.phase_products(observations(spark, folder))
+    return P.phase_products(observations(spark, folder), carry=LEAN_CARRY)
 
 
 def receiver_clock(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,7 +314,7 @@ def quality_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_products(spark: SparkSession, folder: str) -> DataFrame:
-    rows = P.full_rate_products(observations(spark, folder))
+    rows = P.full_rate_products(observations(spark, folder), carry=LEAN_CARRY)
     return rows.select("recording", "seq", "minbin", "s4_1", "sigma_phi_1", "n_1", "n_cycleslip_1", "quality_1")
 
 
@@ -345,7 +349,7 @@ def level3_table(spark: SparkSession, folder: str) -> DataFrame:
 def interval_sigma(spark: SparkSession, folder: str, start=None, end=None, prn_contains: str = "R",
                    nominal=(1574.0, 1227.0)) -> DataFrame:
     """Per (recording, prn) over a time slice: std of phase minus the clock at a nominal frequency."""
-    rows = P.phase_products(observations(spark, folder), carry=P.CARRIED + ("cph1", "cph2"))
+    rows = P.phase_products(observations(spark, folder), carry=P.CARRIED)
     rows = S.slice_observations(rows, start, end, 0, prn_contains, complete=True)
     rows = rows.filter(F.col("cph2") != 0)
     d1 = F.col("detrended_cph1") - F.col("clock_term") * F.lit(nominal[0])

@@ -33,9 +33,9 @@ from ..operators.phase import detrend_series, with_series_parameters
 LEVELS = ("lvl2", "lvl3")
 
 # Columns carried through the detrend kernel for the products downstream.
-CARRIED = ("datetime", "minbin", "cons", "svid", "elev", "azim",
-           "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3",
-           "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "code_tec", "fs")
+CARRIED = ("datetime", "minbin", "cons", "cons_name", "svid", "leap", "elev", "azim",
+           "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "freq_1", "freq_2", "freq_3",
+           "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "lon", "lat", "hei", "code_tec", "fs")
 
 # The subset the one-minute indices need: only these cross the Python boundary for level 3.
 INDEX_INPUTS = ("datetime", "minbin", "elev", "azim", "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3")
@@ -133,7 +133,8 @@ def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Tr
     rows = full_rate_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS)
     rows = rows.withColumn("secbin", second_bin("datetime"))
     keys = ["recording", "prn", "minbin", "secbin"] + (["cons", "svid"] if all_columns else [])
-    values = [c for c in rows.columns if c not in set(keys) | {"seq"} and not c.startswith("sig_")]
+    values = [c for c in rows.columns
+              if c not in set(keys) | {"seq", "cons_name"} and not c.startswith("sig_")]
     out = rows.groupBy(*keys).agg(*[first_in_bin(c, "datetime", "secbin").alias(c) for c in values])
     return with_names(out, bands) if all_columns else out
 
