@@ -57,3 +57,32 @@ def test_receiver_clock_is_exact_pooled_median(spark):
     out = receiver_clock(df).select("seq", "clock_term").toPandas()
     # pooled values over qualifying rows: 1/1000, 4/2000, 3/1000, 2/2000 -> median of (0.001, 0.002, 0.003, 0.001)
     assert np.allclose(out["clock_term"], 0.0015)
+
+
+def test_injected_slip_is_found_and_removed(spark):
+    from ionospark.operators.phase import detrend_phase
+
+    # made-up clean 10 Hz log: two GPS satellites with a smooth Doppler ramp, three minutes long
+    t0 = pd.Timestamp("2025-03-21 13:00:00")
+    k = np.arange(1800)
+    frames = []
+    for svid, doppler in ((5, 50.0), (12, -30.0)):
+        cph1 = 1e6 + doppler * k / 10 + 0.01 * np.sin(k / 50)
+        frames.append(pd.DataFrame({
+            "recording": "made_up_v325", "seq": k * 2 + (svid == 12), "datetime": t0 + pd.to_timedelta(k * 100, unit="ms"),
+            "cons": np.int16(0), "svid": np.int16(svid), "elev": np.int16(45), "azim": 100,
+            "snr1": np.int16(45), "snr2": np.int16(42), "cph1": cph1, "cph2": 0.8 * cph1,
+            "rng1": 2.2e7, "rng2": 2.2e7 + 3}))
+    clean = pd.concat(frames, ignore_index=True)
+    jumped = clean.copy()
+    hit = (jumped["svid"] == 5) & (jumped["seq"] >= 2 * 900)
+    jumped.loc[hit, "cph1"] += 5.0
+    schema = ("recording string, seq long, datetime timestamp, cons smallint, svid smallint, elev smallint, azim int, "
+              "snr1 smallint, snr2 smallint, cph1 double, cph2 double, rng1 double, rng2 double")
+    cols = ["seq", "prn", "detrended_cph1", "cycleslips_cph1"]
+    base = detrend_phase(spark.createDataFrame(clean, schema)).select(*cols).toPandas().set_index("seq").sort_index()
+    moved = detrend_phase(spark.createDataFrame(jumped, schema)).select(*cols).toPandas().set_index("seq").sort_index()
+    g05 = moved["prn"] == "G05"
+    slips = moved[g05 & moved["cycleslips_cph1"]].index.tolist()
+    assert 1800 in slips and set(slips) <= {0, 1800}
+    assert np.allclose(moved["detrended_cph1"], base["detrended_cph1"], atol=1e-6)
