@@ -18,6 +18,7 @@ RAW_COLUMNS = ["recording", "seq", "version", "week", "towe", "leap", "cons", "s
 
 
 def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive's binary-file listing."""
     return load(spark, folder, "raw_logs")
 
 
@@ -28,10 +29,12 @@ def _version_listing(spark: SparkSession, folder: str, version: int) -> DataFram
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of every decodable log, all versions, keyed by recording and position."""
     return RL.read_raw(listing(spark, folder)).select(*RAW_COLUMNS)
 
 
 def read_v325(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of version 325 logs (three bands and receiver position)."""
     return RL.read_raw(_version_listing(spark, folder, 325)).select(
         "recording", "seq", "week", "towe", "leap", "cons", "sats", "svid", "elev", "azim",
         "snr1", "snr2", "snr3", "pst1", "pst2", "pst3", "rst1", "rst2", "rst3",
@@ -39,30 +42,36 @@ def read_v325(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_v326(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of version 326 logs (header week, two bands, lock times)."""
     return RL.read_raw(_version_listing(spark, folder, 326)).select(
         "recording", "seq", "week", "towe", "cons", "sats", "svid", "elev", "azim", "snr1", "snr2",
         "pst1", "pst2", "rst1", "rst2", "cph1", "cph2", "rng1", "rng2", "lck1", "lck2")
 
 
 def read_v324(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of version 324 text logs."""
     return RL.read_raw(_version_listing(spark, folder, 324)).select(
         "recording", "seq", "week", "towe", "cons", "svid", "elev", "azim", "snr1", "snr2",
         "cph1", "cph2", "rng1", "rng2")
 
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, version and conversion eligibility of every archive file."""
     return I.file_catalog(listing(spark, folder))
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Allowed raw logs whose recording has no level 0 rows yet."""
     return I.pending_files(listing(spark, folder), load(spark, folder, "observations"))
 
 
 def gps_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records with GPS week and seconds replaced by one timestamp."""
     return I.with_gps_time(RL.read_raw(listing(spark, folder))).select("recording", "seq", "svid", "datetime")
 
 
 def compact_level0(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records in the level 0 layout, invalid satellite 255 removed."""
     return I.decode_level0(listing(spark, folder))
 
 

@@ -43,6 +43,7 @@ def repair_slips_binned(spark: SparkSession, folder: str, threshold: float = 10.
 
 def detrend_phase_legacy(spark: SparkSession, folder: str, method: str = "binned", threshold: float = 10.0,
                          fs: float | None = None) -> DataFrame:
+    """Legacy detrended band 1 phase per complete record, with slip flag and linear SNR."""
     rows = _complete_with_rate(load(spark, folder, "observations"))
     out = L.detrend_legacy(rows, method, threshold, fs)
     return out.select("recording", "seq", "prn", "datetime", "dphi", "cycleslip", "snr_linear", "elev", "azim")
@@ -58,6 +59,7 @@ def level1(listing: DataFrame, threshold: float = 1.0, fs: float | None = None)
 
 
 def process_level1(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy full-rate product of the raw archive."""
     return level1(load(spark, folder, "raw_logs"))
 
 

@@ -31,10 +31,12 @@ from pyspark.sql import types as T
 
 
 def observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The level 0 observation table."""
     return load(spark, folder, "observations")
 
 
 def normalized(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
+    """Normalized observations, each record once."""
     return normalize_op(observations(spark, folder), bands)
 
 
@@ -52,32 +54,38 @@ def clustered_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_constellation(spark: SparkSession, folder: str) -> DataFrame:
+    """System name of every constellation code present, with its number of rows (copies included)."""
     obs = observations(spark, folder)
     return obs.groupBy("cons").agg(F.count(F.lit(1)).alias("n_rows")).select(
         "cons", constellation_name("cons").alias("cons_name"), "n_rows")
 
 
 def prn_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Satellite label of every (constellation code, satellite number) pair seen."""
     pairs = observations(spark, folder).select("cons", "svid").distinct()
     return pairs.select("cons", "svid", prn_label(constellation_name("cons"), "svid").alias("prn"))
 
 
 def time_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records per recording and second, with the second's minute."""
     obs = observations(spark, folder).withColumns({"secbin": second_bin("datetime"), "minbin": minute_bin("datetime")})
     return obs.groupBy("recording", "secbin", "minbin").agg(F.count_distinct("seq").alias("n_records"))
 
 
 def zero_to_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation row with zero phase and SNR turned into nulls (ranges unchanged)."""
     out = zero_to_null_op(observations(spark, folder))
     return out.select("recording", "seq", "cph1", "cph2", "cph3", "snr1", "snr2", "snr3", "rng1", "rng2", "rng3")
 
 
 def attach_signals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Default signal names and carrier frequencies of bands 1-3 for each record."""
     out = normalized(spark, folder, bands=(1, 2, 3))
     return out.select("recording", "seq", "sig_1", "sig_2", "sig_3", "freq_1", "freq_2", "freq_3")
 
 
 def normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations prepared for analysis: names, labels, minute bins, signals, nulls for untracked values."""
     return normalized(spark, folder).select(
         "recording", "seq", "datetime", "minbin", "cons_name", "svid", "prn", "elev", "sig_1", "sig_2",
         "freq_1", "freq_2", "snr1", "snr2", "cph1", "cph2", "rng1", "rng2")
@@ -97,42 +105,50 @@ def combine_recordings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds since the same satellite's previous sample, per record."""
     return S.sample_interval(labelled(spark, folder)).select("recording", "seq", "prn", "dt")
 
 
 def dedupe_epochs(spark: SparkSession, folder: str) -> DataFrame:
+    """For records sharing a satellite and time stamp, the kept record and the group size."""
     return S.dedupe_epochs(labelled(spark, folder)).select(
         "recording", "seq", "prn", "datetime", "kept_seq", "is_kept", "n_same")
 
 
 def interpolate_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Band 1 and 2 phase with gaps filled linearly by row position within each series."""
     out = S.interpolate_by_position(labelled(spark, folder), ["cph1", "cph2"])
     return out.select("recording", "seq", "cph1_filled", "cph2_filled")
 
 
 def order_series(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """The first ``limit`` records of each recording in series order, ranked."""
     return S.order_series(labelled(spark, folder), limit).select("recording", "rank", "prn", "datetime", "seq")
 
 
 def slice_observations(spark: SparkSession, folder: str, start=None, end=None, min_elev: float = 0,
                        prn_contains: str = "R", complete: bool = True) -> DataFrame:
+    """Records in a time range, above an elevation, of matching satellites, optionally complete."""
     out = S.slice_observations(normalized(spark, folder), start, end, min_elev, prn_contains, complete)
     return out.select("recording", "seq", "datetime", "prn", "elev", "cph1", "cph2")
 
 
 def sample_satellites(spark: SparkSession, folder: str, start=dt.datetime(1980, 1, 6),
                       end=dt.datetime(2100, 1, 1), seed: int = 7) -> DataFrame:
+    """All records in a time range of up to three seeded-random satellites per recording."""
     out = S.sample_satellites(labelled(spark, folder), start, end, seed)
     return out.select("recording", "seq", "prn", "datetime")
 
 
 def resample_1s(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per satellite and second: each column's first non-null value."""
     cols = ["elev", "azim", "snr1", "snr2", "cph1", "cph2", "rng1", "rng2"]
     rows = clustered_rows(spark, folder)
     return S.resample_1s(rows, cols).select("recording", "prn", "secbin", *cols)
 
 
 def resample_1min(spark: SparkSession, folder: str, method="mean") -> DataFrame:
+    """One row per satellite and minute with the chosen aggregate (mean by default here)."""
     cols = ["elev", "snr1", "snr2", "cph1", "sig_1"]
     out = S.resample_1min(clustered_rows(spark, folder), cols, method)
     return out.select("recording", "prn", "minbin", *[F.col(c).cast("double") if c != "sig_1" else F.col(c)
@@ -140,19 +156,23 @@ def resample_1min(spark: SparkSession, folder: str, method="mean") -> DataFrame:
 
 
 def regrid(spark: SparkSession, folder: str, step_ms: int = 50) -> DataFrame:
+    """Each series' band 1 phase on a fixed time grid, linear in time between grid samples."""
     return S.regrid(labelled(spark, folder), "cph1", step_ms)
 
 
 def sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recording's sampling rate from its fullest satellite-minute."""
     return sampling_rate_op(observations(spark, folder))
 
 
 def slip_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each recording's cycle-slip threshold per band (median frequency over L1)."""
     params = recording_parameters(observations(spark, folder))
     return params.select("recording", "threshold_1", "threshold_2")
 
 
 def edge_gap_mask(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record and band: whether it lies near a series end, a missing phase or a time gap."""
     rows = _series_rows(spark, folder)
     return S.edge_gap_mask(S.dedupe_records(rows)).select("recording", "seq", "mask_1", "mask_2")
 
@@ -165,12 +185,14 @@ def _series_rows(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
 
 
 def highpass(spark: SparkSession, folder: str) -> DataFrame:
+    """Band 1 phase (radians, gaps filled) through the sixth-order high-pass filter."""
     rows = _series_rows(spark, folder)
     return SK.apply_series(rows, SERIES_KEYS, SK.highpass_kernel, [("filtered", T.DoubleType())],
                            inputs=["cph1"]).select("recording", "seq", "filtered")
 
 
 def repair_slips(spark: SparkSession, folder: str) -> DataFrame:
+    """Band 1 phase with cycle slips detected against a rolling median step and removed."""
     rows = _series_rows(spark, folder)
     return SK.apply_series(rows, SERIES_KEYS, SK.repair_kernel,
                            [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
@@ -178,6 +200,7 @@ def repair_slips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repair_slips_backfill(spark: SparkSession, folder: str, threshold: float = 10.0) -> DataFrame:
+    """Slip repair that fills bad steps from the next good step, without fallback."""
     rows = _series_rows(spark, folder)
     return SK.apply_series(rows, SERIES_KEYS, SK.backfill_kernel(threshold),
                            [("repaired", T.DoubleType()), ("slip", T.BooleanType())],
@@ -185,6 +208,7 @@ def repair_slips_backfill(spark: SparkSession, folder: str, threshold: float = 1
 
 
 def equalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Band 1 phase with the high-frequency part of each long unbroken run boosted."""
     rows = clustered_rows(spark, folder)
     return SK.apply_series(rows, SERIES_KEYS, SK.equalize_kernel, [("equalized", T.DoubleType())],
                            inputs=["cph1"]).select("recording", "seq", "equalized")
@@ -199,6 +223,7 @@ CLUSTERED_MINUTE = ("recording", "cons", "svid", "prn", "minbin")
 
 
 def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised cross-correlation of band 1 and 2 intensity at every lag, per satellite-minute."""
     out = SK.apply_series(_minute_rows(spark, folder), list(CLUSTERED_MINUTE), SK.cross_correlation_kernel,
                           [("lag", T.IntegerType()), ("value", T.DoubleType())],
                           keep=[], inputs=["snr1", "snr2"], explode=True)
@@ -206,6 +231,7 @@ def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised autocorrelation of band 1 intensity at every lag, per satellite-minute."""
     out = SK.apply_series(_minute_rows(spark, folder), list(CLUSTERED_MINUTE), SK.autocorrelation_kernel,
                           [("lag", T.IntegerType()), ("value", T.DoubleType())],
                           keep=[], inputs=["snr1"], explode=True)
@@ -213,6 +239,7 @@ def autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decorrelation_time(spark: SparkSession, folder: str) -> DataFrame:
+    """First lag where band 1 intensity decorrelates below 1/e, per satellite-minute."""
     rows = _series_rows(spark, folder)
     out = SK.apply_series(rows, list(CLUSTERED_MINUTE), SK.decorrelation_kernel,
                           [("n", T.LongType()), ("lag", T.IntegerType()), ("tau_s", T.DoubleType()),
@@ -222,6 +249,7 @@ def decorrelation_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detrend_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Detrended phase, slip and edge flags per band for every labelled record."""
     return detrend_op(observations(spark, folder)).select(
         "recording", "seq", "prn", "detrended_cph1", "detrended_cph2", "cycleslips_cph1", "cycleslips_cph2",
         "edgegap_mask_cph1", "edgegap_mask_cph2")
@@ -231,21 +259,25 @@ def detrend_phase(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_tec(spark: SparkSession, folder: str) -> DataFrame:
+    """Slant TEC (electrons/m²) from the two carrier phases of each record."""
     n = normalized(spark, folder)
     return n.select("recording", "seq", tecf.carrier_tec("cph1", "cph2", "freq_1", "freq_2").alias("carrier_tec"))
 
 
 def code_tec(spark: SparkSession, folder: str) -> DataFrame:
+    """Slant TEC (electrons/m²) from the two pseudoranges of each record."""
     n = normalized(spark, folder)
     return n.select("recording", "seq", tecf.code_tec("rng1", "rng2", "freq_1", "freq_2").alias("code_tec"))
 
 
 def add_tec(spark: SparkSession, folder: str) -> DataFrame:
+    """Slip-repaired carrier TEC and code TEC in TEC units per record."""
     rows = _phases(spark, folder)
     return rows.select("recording", "seq", "tec_cph12", "tec_rng12")
 
 
 def detrended_tec(spark: SparkSession, folder: str) -> DataFrame:
+    """TEC fluctuation (TEC units) from the detrended phases of bands 1 and 2."""
     rows = _phases(spark, folder)
     return rows.select("recording", "seq", "tec12")
 
@@ -262,19 +294,23 @@ def _phases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def receiver_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency-scaled detrended phases and the epoch's receiver clock estimate per record."""
     return _phases(spark, folder).select("recording", "seq", "v1", "v2", "clock_term")
 
 
 def remove_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Detrended phases with the receiver clock removed, per record."""
     return _phases(spark, folder).select("recording", "seq", "detrended_noclk_cph1", "detrended_noclk_cph2")
 
 
 def process_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """The full phase chain per record: rate, detrended phases, flags, clock and clock-free phases."""
     return P.process_phases(observations(spark, folder))
 
 
 def median_clock_job(spark: SparkSession, folder: str, exclude_sbas: bool = True, warmup_epochs: int = 0,
                      nominal_mhz: float | None = None) -> DataFrame:
+    """Band 1 detrended phase minus the epoch's median over satellites (simple clock removal)."""
     det = _phases(spark, folder)
     return median_clock(det, exclude_sbas, warmup_epochs, nominal_mhz).select("recording", "seq", "clock1", "corrected1")
 
@@ -290,35 +326,43 @@ def _s4_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def s4(spark: SparkSession, folder: str) -> DataFrame:
+    """Amplitude scintillation index S4 per satellite-minute and band."""
     return _s4_minutes(spark, folder).select(*MINUTE_KEYS, "s4_1", "s4_2")
 
 
 def s4_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """S4 with the receiver noise contribution removed, per satellite-minute and band."""
     return _s4_minutes(spark, folder).select(*MINUTE_KEYS, "s4_corrected_1", "s4_corrected_2")
 
 
 def sigma_phi(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase scintillation index sigma-phi per satellite-minute and band."""
     return _minute_products(spark, folder).select(*MINUTE_KEYS, "sigma_phi_1", "sigma_phi_2")
 
 
 def sample_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Clock-free phase samples per satellite-minute and band."""
     return _minute_products(spark, folder).select(*MINUTE_KEYS, "n_1", "n_2")
 
 
 def slip_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycle slips per satellite-minute and band."""
     return _minute_products(spark, folder).select(*MINUTE_KEYS, "n_cycleslip_1", "n_cycleslip_2")
 
 
 def quality_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether any sample of the satellite-minute is edge or gap masked, per band."""
     return _minute_products(spark, folder).select(*MINUTE_KEYS, "quality_1", "quality_2")
 
 
 def attach_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record with its satellite-minute indices."""
     rows = P.full_rate_products(observations(spark, folder), carry=LEAN_CARRY)
     return rows.select("recording", "seq", "minbin", "s4_1", "sigma_phi_1", "n_1", "n_cycleslip_1", "quality_1")
 
 
 def full_rate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record with normalized fields, phase products, TEC and its minute indices."""
     return P.full_rate_products(observations(spark, folder))
 
 
@@ -343,6 +387,7 @@ def process_level2(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def level3_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The one-minute product computed without writing it."""
     return P.level3(observations(spark, folder))
 
 

@@ -21,38 +21,47 @@ from .observation_jobs import LEVEL3_COLUMNS, interval_sigma, observations
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station table."""
     return load(spark, folder, "stations")
 
 
 def positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Receiver position parsed from each recording's name."""
     return ST.file_position(observations(spark, folder))
 
 
 def file_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Receiver latitude and longitude parsed from each recording's name."""
     return positions(spark, folder)
 
 
 def haversine(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance from every recording's position to every station."""
     return ST.station_distances(positions(spark, folder), stations(spark, folder))
 
 
 def nearest_station(spark: SparkSession, folder: str, tol_km: float = 1.0) -> DataFrame:
+    """Each recording's nearest station, with its code when within the tolerance."""
     return ST.nearest_station(positions(spark, folder), stations(spark, folder), tol_km)
 
 
 def attach_station(spark: SparkSession, folder: str, tol_km: float = 1.0) -> DataFrame:
+    """Station code, receiver position and inclination of recordings at a coded station."""
     return ST.attach_station(positions(spark, folder), stations(spark, folder), tol_km)
 
 
 def dip_latitude(spark: SparkSession, folder: str) -> DataFrame:
+    """Magnetic dip latitude of each station."""
     return ST.dip_latitudes(stations(spark, folder))
 
 
 def station_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's 30-degree-elevation coverage outline on the ionospheric shell."""
     return ST.station_footprint(stations(spark, folder))
 
 
 def pierce_point(spark: SparkSession, folder: str, height_km: float = 350.0) -> DataFrame:
+    """Ionospheric pierce point of each satellite-minute's line of sight."""
     from ..operators.prepare import clustered
     from ..operators.series import SERIES, resample_first
     minutes = resample_first(clustered(observations(spark, folder)), [*SERIES, "minbin"], ["elev", "azim"])
@@ -63,6 +72,7 @@ def pierce_point(spark: SparkSession, folder: str, height_km: float = 350.0) ->
 
 
 def pierce_point_products(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute products with station, dip latitude and pierce point, for maps."""
     l3 = P.level3(observations(spark, folder))
     att = ST.attach_station(positions(spark, folder), stations(spark, folder))
     att = att.withColumn("dip_lat", dip_latitude_expr("dip0"))
@@ -77,20 +87,24 @@ def pierce_point_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ismr(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed ISMR rows with station, completeness and S4 per band."""
     return read_ismr_op(load(spark, folder, "ismr_lines"))
 
 
 def read_ismr(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed ISMR minute rows: time, satellite label, angles, phase sigmas and S4."""
     return ismr(spark, folder).select("file", "line_no", "minbin", "prn", "elevation", "azimuth",
                                       "phi60_1", "phi60_2", "total_s4_1", "s4_1")
 
 
 def ismr_prn(spark: SparkSession, folder: str) -> DataFrame:
+    """Satellite label of every ISMR satellite number seen."""
     ids = ismr(spark, folder).select("svid").distinct()
     return ids.select("svid", ismr_prn_expr("svid").alias("prn"))
 
 
 def ismr_s4(spark: SparkSession, folder: str) -> DataFrame:
+    """ISMR corrected S4 per band from total S4 and its correction."""
     return ismr(spark, folder).select("file", "line_no", F.col("s4_1").alias("s4l1"),
                                       F.col("s4_2").alias("s4l2"), F.col("s4_3").alias("s4l3"))
 
@@ -103,23 +117,27 @@ def _level3_with_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute products paired with the ISMR values of the same station, minute and satellite."""
     pairs = V.join_reference(_level3_with_station(spark, folder), ismr(spark, folder))
     return pairs.select("recording", "prn", "minbin", "station", "elev", "n_1", "quality_1", "n_cycleslip_1",
                         "sigma_phi_1", "sigma_phi_1_ismr", "s4_1", "s4_1_ismr")
 
 
 def trim_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparison pairs that are valid, high, well sampled and away from recording ends."""
     out = V.trim_comparison(join_reference(spark, folder))
     return out.select("recording", "prn", "minbin", "station", "sigma_phi_1", "sigma_phi_1_ismr")
 
 
 def reference_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of our sigma-phi with ISMR about the 1:1 line over quality-filtered pairs."""
     pairs = V.quality_filter(join_reference(spark, folder), "10hz")
     pairs = pairs.filter(F.col("sigma_phi_1").isNotNull() & F.col("sigma_phi_1_ismr").isNotNull())
     return V.agreement(pairs, "sigma_phi_1", "sigma_phi_1_ismr")
 
 
 def validate_against_ismr(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement statistics of our sigma-phi with ISMR per station."""
     l3 = P.level3(observations(spark, folder))
     near = ST.nearest_station(positions(spark, folder), stations(spark, folder), 1.0).select(
         "recording", F.col("code").alias("station"))
@@ -130,6 +148,7 @@ def validate_against_ismr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quiet_satellite(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording, the ISMR satellite seen throughout with the lowest peak phase scintillation."""
     obs = observations(spark, folder)
     spans = obs.groupBy("recording").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
     att = ST.attach_station(positions(spark, folder), stations(spark, folder)).select(
@@ -138,6 +157,7 @@ def quiet_satellite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_reference_mean(spark: SparkSession, folder: str, start=None, end=None, prn_contains: str = "") -> DataFrame:
+    """Interval sigma-phi of each satellite against the mean of its complete ISMR minutes."""
     sig = interval_sigma(spark, folder, start, end, prn_contains)
     att = ST.attach_station(positions(spark, folder), stations(spark, folder)).select(
         "recording", F.col("code").alias("station"))
@@ -148,12 +168,14 @@ def join_reference_mean(spark: SparkSession, folder: str, start=None, end=None,
 
 
 def quality_filter(spark: SparkSession, folder: str, preset: str = "10hz", prn_contains: str = "") -> DataFrame:
+    """Satellite-minutes of the one-minute product that pass a quality preset."""
     l3 = P.level3(observations(spark, folder))
     return V.quality_filter(l3, preset, prn_contains).select(
         "recording", "prn", "minbin", "elev", "n_1", "quality_1", "n_cycleslip_1", "sigma_phi_1")
 
 
 def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """A new one-minute run lined up with legacy minute products, with the difference."""
     new = P.level3(observations(spark, folder)).select(*LEVEL3_COLUMNS)
     return V.compare_runs(new, load(spark, folder, "legacy_minutes"))
 
@@ -162,10 +184,12 @@ def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed long-format measurement rows."""
     return read_measurements_op(load(spark, folder, "measurement_lines"))
 
 
 def read_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed long-format measurement rows: time, satellite, signal, range, phase, SNR."""
     return measurements(spark, folder).select("file", "line_no", "datetime", "svid", "sig", "pr", "phase", "snr")
 
 
@@ -174,38 +198,46 @@ def _step_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def remove_steps(spark: SparkSession, folder: str, threshold: float = 5e4, substitute: bool = False) -> DataFrame:
+    """Phase series with every step above the threshold cancelled."""
     rows = _step_rows(spark, folder)
     out = G.remove_steps(rows, "phase", "v_out", list(G.SERIES), ["datetime", "line_no"], threshold, substitute)
     return out.select("file", "line_no", "svid", "sig", "v_out")
 
 
 def remove_rate_jumps(spark: SparkSession, folder: str, threshold: float = 1e3, cutoff: float = 5.0) -> DataFrame:
+    """Phase series with rate jumps replaced by the previous corrected slope."""
     rows = _step_rows(spark, folder).select("file", "line_no", "svid", "sig", "datetime", "phase")
     out = G.rate_jump_series(rows, list(G.SERIES), "phase", "v_out", threshold, cutoff)
     return out.select("file", "line_no", "svid", "sig", "v_out")
 
 
 def pivot_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per epoch and satellite with one phase column per signal."""
     return G.pivot_signals(measurements(spark, folder)).select("file", "datetime", "svid", *G.PIVOT_SIGNALS)
 
 
 def select_signal_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """The first available signal pair per epoch and satellite."""
     return G.select_signal_pair(G.pivot_signals(measurements(spark, folder)))
 
 
 def band_agreement(spark: SparkSession, folder: str, min_samples: int = 2) -> DataFrame:
+    """Agreement of a satellite's two bands within each minute."""
     return G.band_agreement(select_signal_pair(spark, folder), min_samples)
 
 
 def coherent_satellite(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute, the satellite whose two bands agree best."""
     return G.coherent_satellite(band_agreement(spark, folder))
 
 
 def long_tec(spark: SparkSession, folder: str) -> DataFrame:
+    """Phase and code TEC per satellite and epoch from each system's signal pair."""
     return G.long_tec(G.unique_lines(measurements(spark, folder)))
 
 
 def l1_l5_tec(spark: SparkSession, folder: str, column: str = "pr") -> DataFrame:
+    """TEC from each satellite's L1 and L5 signals with step removal."""
     return G.l1_l5_tec(G.unique_lines(measurements(spark, folder)), column)
 
 
