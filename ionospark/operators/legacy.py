@@ -3,8 +3,8 @@
 The legacy chain differs from ``phase``: incomplete rows are dropped instead
 of filled, slips are repaired against 10 s bin medians (or by back-filling),
 records sharing a time stamp are computed once and mapped back, and the SNR is
-kept as linear intensity. It still runs as one kernel per ``(recording, prn)``
-series after a single exchange.
+kept as linear intensity. It still runs as one kernel per satellite series
+(``(recording, cons, svid)``) after a single exchange.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 A satellite series is the rows of one ``(recording, prn)`` ordered by
 ``(datetime, seq)``. Slip repair needs a rolling median and the high-pass is a
 recursive filter, neither of which has a window-function form, so the series
-are shuffled once by ``(recording, prn)`` and each group runs the NumPy kernels
+are shuffled once by the raw series key ``(recording, cons, svid)`` (the same
+groups) and each group runs the NumPy kernels
 in ``kernels`` through ``applyInPandas`` (Arrow batches, no per-row Python).
 
 One group is one satellite of one receiver log: at most a day of samples

@@ -6,7 +6,8 @@ Physical shape of the chain, whatever the number of recordings:
 1. scan with pruned columns, normalize (projection, fused into the scan);
 2. per-recording rate and slip thresholds from a narrow side chain
    (``rate.recording_parameters``), joined back by series key;
-3. **exchange by (recording, prn)**, then the detrend kernel per series;
+3. **exchange by (recording, cons, svid)** (the satellite series) of raw
+   columns, normalization after it, then the detrend kernel per series;
 4. **exchange by (recording, minbin)**: a minute of one receiver holds every
    epoch of that minute and every satellite-minute, so the epoch clock median
    (a window), the minute indices (level 3, aggregated locally) and the
