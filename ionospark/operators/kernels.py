@@ -9,7 +9,6 @@ functions take and return NumPy arrays with NaN for missing values.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -121,9 +120,21 @@ def section_coefficients(fs: float, f_cut: float = 0.1):
     return out
 
 
-@lru_cache(maxsize=64)
+_AR2_OPERATORS: dict = {}
+
+
 def _ar2_block_operators(p: float, r: float, block: int):
-    """Zero-state Toeplitz operator and homogeneous responses of y[n] = u[n] - p y[n-1] - r y[n-2]."""
+    """Zero-state Toeplitz operator and homogeneous responses of y[n] = u[n] - p y[n-1] - r y[n-2].
+
+    Cached per coefficient set (a handful per sampling rate).
+    """
+    key = (p, r, block)
+    if key not in _AR2_OPERATORS:
+        _AR2_OPERATORS[key] = _build_ar2_operators(p, r, block)
+    return _AR2_OPERATORS[key]
+
+
+def _build_ar2_operators(p: float, r: float, block: int):
     h = np.zeros(block)
     h[0] = 1.0
     if block > 1:

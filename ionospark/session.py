@@ -14,8 +14,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
+def ship_code() -> None:
+    """Serialize this package's functions by value when tasks are shipped.
+
+    The series kernels run in Python workers, which may not have the package
+    installed (a cluster without it on the executors' path, or a driver started
+    from another folder). With the package registered by value, cloudpickle
+    sends the code of the functions and modules a task uses along with it.
+    Installing the package on the executors (or ``--py-files``) works as well.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Pin the session settings the library relies on (UTC zone, AQE)."""
+    """Pin the session settings the library relies on (UTC zone, AQE) and ship the code."""
+    ship_code()
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
