@@ -18,11 +18,15 @@ def gps_time(week: Column | str, seconds: Column | str) -> Column:
     """Timestamp of a GPS week and seconds-of-week, in whole microseconds.
 
     Seconds are rounded half away from zero to the microsecond (``round`` on a
-    double rounds half up in Spark), all arithmetic in longs.
+    double rounds half up in Spark), all arithmetic in longs. Implausible weeks
+    or seconds (corrupt records) give null rather than an overflow error.
     """
-    micros = F.round(_col(seconds).cast("double") * F.lit(1e6)).cast("long")
-    total = F.lit(GPS_EPOCH_MICROS) + _col(week).cast("long") * F.lit(WEEK_MICROS) + micros
-    return F.timestamp_micros(total)
+    secs = _col(seconds).cast("double")
+    wk = _col(week).try_cast("long")
+    ok = (F.abs(wk) < 100_000) & (F.abs(secs) < 1e9)
+    micros = F.round(secs * F.lit(1e6)).try_cast("long")
+    total = F.lit(GPS_EPOCH_MICROS) + wk * F.lit(WEEK_MICROS) + micros
+    return F.timestamp_micros(F.when(ok, total))
 
 
 def minute_bin(ts: Column | str) -> Column:

@@ -30,9 +30,15 @@ def number(parts: Column, i: int) -> Column:
     return F.when(~F.isnan(v), v)
 
 
+# Plausible GPS weeks and seconds; values outside give a null time instead of an overflow.
+MAX_WEEK = 100_000
+MAX_SECONDS = 1e9
+
+
 def gps_micros(week: Column, seconds: Column) -> Column:
-    return (F.lit(GPS_EPOCH_MICROS) + week.cast("long") * F.lit(WEEK_MICROS)
-            + F.round(seconds * F.lit(1e6)).cast("long"))
+    ok = (F.abs(week) < MAX_WEEK) & (F.abs(seconds) < MAX_SECONDS)
+    return F.when(ok, F.lit(GPS_EPOCH_MICROS) + week.try_cast("long") * F.lit(WEEK_MICROS)
+                  + F.round(seconds * F.lit(1e6)).try_cast("long"))
 
 
 def s4_without_noise(total: Column, correction: Column) -> Column:
@@ -61,8 +67,8 @@ def read_ismr(lines: DataFrame) -> DataFrame:
     return parsed.filter(ok).select(
         "file", "line_no",
         F.timestamp_micros(gps_micros(number(f, 0), number(f, 1)) - F.lit(60_000_000)).alias("minbin"),
-        ismr_prn(number(f, 2).cast("int")).alias("prn"),
-        number(f, 2).cast("int").alias("svid"),
+        ismr_prn(number(f, 2).try_cast("int")).alias("prn"),
+        number(f, 2).try_cast("int").alias("svid"),
         number(f, 5).alias("elevation"),
         number(f, 4).alias("azimuth"),
         number(f, 13).alias("phi60_1"),

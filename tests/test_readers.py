@@ -101,3 +101,22 @@ def test_ingest_is_incremental(spark, tmp_path):
     assert second.loc["b/x2_v325", "status"] == "written"
     stored = spark.read.parquet(target).groupBy("recording").count().toPandas().set_index("recording")
     assert stored["count"].to_dict() == {"b/x1_v325": 9, "b/x2_v325": 9}
+
+
+def test_text_parsers_survive_corrupt_lines(spark):
+    from ionospark.sources.textlogs import read_ismr, read_measurements
+    # made-up lines: an absurd week and satellite number, a truncated line, and one normal line
+    lines = spark.createDataFrame(
+        [("ismr/ABC0_2508013.ismr", 0, "9e15,1e20,1e12,1"), ("ismr/ABC0_2508013.ismr", 1, "2358,478"),
+         ("ismr/ABC0_2508013.ismr", 2, "2358,478920,131,1,10,45,40.0,0.5,0.3")],
+        "file string, line_no int, line string")
+    rows = read_ismr(lines).orderBy("line_no").collect()
+    assert len(rows) == 2 and rows[0]["minbin"] is None and rows[0]["prn"] is None
+    assert rows[1]["prn"] == "S31" and rows[1]["station"] == "ABC" and abs(rows[1]["s4_1"] - 0.4) < 1e-12
+    meas = spark.createDataFrame(
+        [("m.csv", 0, "# header"), ("m.csv", 1, "TOW,WN"), ("m.csv", 2, "1e30,2358,G05,GPS_L1CA,Main,,,,"),
+         ("m.csv", 3, "478800.5,2358,G05,GPS_L1CA,Main,2.1e7,1.1e8,0,44")],
+        "file string, line_no int, line string")
+    got = read_measurements(meas).orderBy("line_no").collect()
+    assert len(got) == 2 and got[0]["datetime"] is None and got[0]["pr"] is None
+    assert got[1]["phase"] == 1.1e8 and got[1]["snr"] == 44.0
