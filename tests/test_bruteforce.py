@@ -145,3 +145,44 @@ def test_regrid_matches_time_interpolation(spark, sf001):
         mine = got[(got["recording"] == rec) & (got["prn"] == prn)].sort_values("datetime")["cph1"].to_numpy()
         assert len(mine) == len(expected)
         assert np.allclose(mine, expected, rtol=1e-13, atol=1e-6)
+
+
+def test_add_tec_median_clock_and_interval_sigma(spark, sf001):
+    obs = labelled(spark, sf001)
+    rates = O.sampling_rate(spark, sf001).toPandas().set_index("recording")["fs"]
+    f1 = {0: 1575.42e6, 2: 1575.42e6, 3: 1561.098e6, 6: 1602.0e6}
+    f2 = {0: 1227.60e6, 2: 1176.45e6, 3: 1207.14e6, 6: 1246.60e6}
+
+    # carrier TEC in TEC units, slip-repaired per satellite over its non-null rows
+    tec = O.add_tec(spark, sf001).toPandas().set_index(["recording", "seq"])
+    for (rec, prn), g in obs.groupby(["recording", "prn"]):
+        if g["cons"].iloc[0] not in f1 or len(g) < 50:
+            continue
+        a, b = f1[g["cons"].iloc[0]], f2[g["cons"].iloc[0]]
+        k = a * a * b * b / (40.3 * (a * a - b * b))
+        c1, c2 = g["cph1"].replace(0, np.nan), g["cph2"].replace(0, np.nan)
+        x = (k * (c1 * 299792458.0 / a - c2 * 299792458.0 / b) / 1e16).to_numpy()
+        ok = ~np.isnan(x)
+        expected = np.full(len(x), np.nan)
+        expected[ok], _ = slow_repair(x[ok], float(rates[rec]), 1.0)
+        mine = tec.loc[[(rec, s) for s in g["seq"]], "tec_cph12"].to_numpy()
+        assert np.allclose(mine, expected, rtol=1e-12, atol=1e-6, equal_nan=True), prn
+
+    # single-band median clock over non-SBAS satellites of each epoch
+    det = O.detrend_phase(spark, sf001).toPandas().merge(obs[["recording", "seq", "datetime"]], on=["recording", "seq"])
+    clock = O.median_clock_job(spark, sf001).toPandas().merge(det, on=["recording", "seq"])
+    med = det[~det["prn"].str.startswith("S")].groupby(["recording", "datetime"])["detrended_cph1"].median()
+    clock = clock.join(med.rename("expected"), on=["recording", "datetime"])
+    assert np.allclose(clock["clock1"], clock["expected"], rtol=1e-12, equal_nan=True)
+
+    # interval sigma-phi over the whole recording for every satellite
+    got = O.interval_sigma(spark, sf001, prn_contains="").toPandas().set_index(["recording", "prn"])
+    phases = O.process_phases(spark, sf001).toPandas().merge(
+        obs[["recording", "seq", "elev", "cph1", "cph2"]], on=["recording", "seq"])
+    rows = phases[(phases["elev"] > 0) & phases["cph1"].replace(0, np.nan).notna()
+                  & phases["cph2"].replace(0, np.nan).notna()]
+    d1 = rows["detrended_cph1"] - rows["clock_term"] * 1574.0
+    exp = d1.groupby([rows["recording"], rows["prn"]]).agg(lambda s: s.dropna().std(ddof=0))
+    joined = got.join(exp.rename("expected"), how="inner")
+    assert len(joined) == len(got) > 0
+    assert np.allclose(joined["sigma_phi_1"], joined["expected"], rtol=1e-9, equal_nan=True)
