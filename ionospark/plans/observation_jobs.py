@@ -157,7 +157,7 @@ def resample_1min(spark: SparkSession, folder: str, method="mean") -> DataFrame:
 
 def regrid(spark: SparkSession, folder: str, step_ms: int = 50) -> DataFrame:
     """Each series' band 1 phase on a fixed time grid, linear in time between grid samples."""
-    return S.regrid(labelled(spark, folder), "cph1", step_ms)
+    return S.regrid(labelled(spark, folder), "cph1", step_ms).select("recording", "prn", "datetime", "cph1")
 
 
 def sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,3 +611,24 @@ SELECT recording, seq,
        CASE WHEN fs IS NULL THEN false ELSE coalesce(pos - p2 <= pad OR q2 - pos <= pad, false) END AS mask_2
 FROM m
 """
+
+REGRID_SQL = f"""
+WITH n AS (SELECT * FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL AND cph1 IS NOT NULL),
+     s AS (SELECT recording, prn, min(epoch_us(datetime)) AS t0, max(epoch_us(datetime)) AS t1 FROM n GROUP BY ALL),
+     g AS (SELECT recording, prn, t0, unnest(generate_series(0, (t1 - t0) // 50000)) AS k FROM s),
+     o AS (SELECT n.recording, n.prn, (epoch_us(n.datetime) - s.t0) // 50000 AS k, arg_min(n.cph1, n.seq) AS v
+           FROM n JOIN s ON n.recording = s.recording AND n.prn = s.prn
+           WHERE (epoch_us(n.datetime) - s.t0) % 50000 = 0 GROUP BY ALL),
+     j AS (SELECT g.recording, g.prn, g.t0, g.k, o.v FROM g LEFT JOIN o ON g.recording = o.recording AND g.prn = o.prn AND g.k = o.k),
+     f AS (SELECT *,
+                  last(CASE WHEN v IS NOT NULL THEN {{'k': k, 'v': v}} END IGNORE NULLS) OVER (
+                      PARTITION BY recording, prn ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a,
+                  first(CASE WHEN v IS NOT NULL THEN {{'k': k, 'v': v}} END IGNORE NULLS) OVER (
+                      PARTITION BY recording, prn ORDER BY k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
+           FROM j)
+SELECT recording, prn, make_timestamp(t0 + k * 50000) AS datetime,
+       CASE WHEN v IS NOT NULL THEN v
+            WHEN b IS NOT NULL THEN a.v + (b.v - a.v) * (k - a.k) / (b.k - a.k)
+            ELSE a.v END AS cph1
+FROM f
+"""

@@ -30,6 +30,7 @@ CASES = [
     (O.interpolate_nulls, O.INTERPOLATE_NULLS_SQL, ["recording", "seq"]),
     (O.combine_recordings, O.COMBINE_RECORDINGS_SQL, ["recording", "seq", "cph1", "cph2"]),
     (O.edge_gap_mask, O.EDGE_GAP_MASK_SQL, ["recording", "seq"]),
+    (O.regrid, O.REGRID_SQL, ["recording", "prn", "datetime"]),
     (R.file_position, R.FILE_POSITION_SQL, ["recording"]),
     (R.read_ismr, R.READ_ISMR_SQL, ["file", "line_no"]),
     (R.attach_station, R.ATTACH_STATION_SQL, ["recording"]),
