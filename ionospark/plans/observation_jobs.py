@@ -626,7 +626,7 @@ WITH n AS (SELECT * FROM ({_NORMALIZED_SQL}) WHERE prn IS NOT NULL AND cph1 IS N
                   first(CASE WHEN v IS NOT NULL THEN {{'k': k, 'v': v}} END IGNORE NULLS) OVER (
                       PARTITION BY recording, prn ORDER BY k ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS b
            FROM j)
-SELECT recording, prn, make_timestamp(t0 + k * 50000) AS datetime,
+SELECT recording, prn, timezone('UTC', make_timestamp(t0 + k * 50000)) AS datetime,
        CASE WHEN v IS NOT NULL THEN v
             WHEN b IS NOT NULL THEN a.v + (b.v - a.v) * (k - a.k) / (b.k - a.k)
             ELSE a.v END AS cph1

@@ -307,7 +307,7 @@ WITH f AS (SELECT file, line_no, line, string_split(line, ',') AS p FROM measure
                   TRY_CAST(trim(p[9]) AS DOUBLE) AS snr
            FROM f)
 SELECT file, line_no, line,
-       make_timestamp(CAST(315964800000000 + wn * 604800000000 + round(tow * 1e6) AS BIGINT)) AS datetime,
+       timezone('UTC', make_timestamp(CAST(315964800000000 + wn * 604800000000 + round(tow * 1e6) AS BIGINT))) AS datetime,
        svid, sig, CASE WHEN NOT isnan(pr) THEN pr END AS pr, CASE WHEN NOT isnan(phase) THEN phase END AS phase,
        CASE WHEN NOT isnan(snr) THEN snr END AS snr
 FROM t WHERE tow IS NOT NULL AND NOT isnan(tow)
@@ -356,7 +356,7 @@ FROM ({_ISMR_FIELDS_SQL})
 
 READ_ISMR_SQL = f"""
 SELECT file, line_no,
-       make_timestamp(CAST(315964800000000 + n[1] * 604800000000 + round(n[2] * 1e6) - 60000000 AS BIGINT)) AS minbin,
+       timezone('UTC', make_timestamp(CAST(315964800000000 + n[1] * 604800000000 + round(n[2] * 1e6) - 60000000 AS BIGINT))) AS minbin,
        CASE WHEN CAST(n[3] AS INTEGER) BETWEEN 1 AND 37 THEN 'G' || printf('%02d', CAST(n[3] AS INTEGER))
             WHEN CAST(n[3] AS INTEGER) BETWEEN 38 AND 61 THEN 'R' || printf('%02d', CAST(n[3] AS INTEGER) - 37)
             WHEN CAST(n[3] AS INTEGER) BETWEEN 63 AND 68 THEN 'R' || printf('%02d', CAST(n[3] AS INTEGER) - 38)
