@@ -86,3 +86,17 @@ def test_injected_slip_is_found_and_removed(spark):
     slips = moved[g05 & moved["cycleslips_cph1"]].index.tolist()
     assert 1800 in slips and set(slips) <= {0, 1800}
     assert np.allclose(moved["detrended_cph1"], base["detrended_cph1"], atol=1e-6)
+
+
+def test_station_guard_stops_a_growing_station_table(spark, sf001, monkeypatch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from ionospark.operators import stations as ST
+
+    positions = ST.file_position(load(spark, sf001, "observations"))
+    stations = load(spark, sf001, "stations")
+    assert ST.nearest_station(positions, stations).count() == 1
+    monkeypatch.setattr(ST, "MAX_STATIONS", 3)
+    with pytest.raises(PySparkException):
+        ST.nearest_station(positions, stations).collect()
