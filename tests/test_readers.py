@@ -120,3 +120,13 @@ def test_text_parsers_survive_corrupt_lines(spark):
     got = read_measurements(meas).orderBy("line_no").collect()
     assert len(got) == 2 and got[0]["datetime"] is None and got[0]["pr"] is None
     assert got[1]["phase"] == 1.1e8 and got[1]["snr"] == 44.0
+
+
+def test_ingest_overwrite_replaces_without_duplicates(spark, tmp_path):
+    good, _ = v325_bytes(10)
+    raw = listing(spark, {"o/y1_v325.bin": good})
+    target = str(tmp_path / "level0")
+    I.ingest_level0(spark, raw, target)
+    again = I.ingest_level0(spark, raw, target, overwrite=True).toPandas()
+    assert list(again["status"]) == ["written"]
+    assert spark.read.parquet(target).count() == 9  # ten records, one of them satellite 255
