@@ -90,7 +90,6 @@ def test_injected_slip_is_found_and_removed(spark):
 
 def test_station_guard_stops_a_growing_station_table(spark, sf001, monkeypatch):
     import pytest
-    from pyspark.errors import PySparkException
 
     from ionospark.operators import stations as ST
 
@@ -98,5 +97,6 @@ def test_station_guard_stops_a_growing_station_table(spark, sf001, monkeypatch):
     stations = load(spark, sf001, "stations")
     assert ST.nearest_station(positions, stations).count() == 1
     monkeypatch.setattr(ST, "MAX_STATIONS", 3)
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception) as err:
         ST.nearest_station(positions, stations).collect()
+    assert "station table exceeds 3 rows" in str(err.value)
