@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, token_counts
-from .tables import read_table
+from . import bpe, decontaminate, language_id, line_dedup, token_counts, warc
+from .tables import read_table, shared_path
 from .words import read_spec
 
 CONTEXT_TOKENS = 2048
@@ -38,3 +38,44 @@ def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out(share: int, spark_id: str = "doc_id") -> Column:
+    """Whether a document is kept from training: its id's CRC-32 leaves 2 when divided by ``share``."""
+    return F.crc32(F.coalesce(F.col(spark_id).cast("string"), F.lit("")).cast("binary")) % share == 2
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(4))
+    model = language_id.fit(docs.where(~F.col("held_out")))
+    return (docs.select("doc_id", "held_out", language_id.predict("text", model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records that reading them back gives."""
+    path = shared_path(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
+    return warc.read_archives(spark, path, with_data=False).where("last").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "intact")
+
+
+def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document repeat an earlier run, and the digest of the text without them."""
+    docs = read_table(spark, folder, "documents")
+    kept = line_dedup.remove_repeated_lines(docs, drop_emptied=False)
+    lines = lambda col: F.when(F.length(col) == 0, 0).otherwise(F.size(F.split(col, "\n", -1)))
+    return kept.select("doc_id", F.coalesce(lines("text"), F.lit(0)).cast("long").alias("n_lines_kept"),
+                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document inside 13-word windows of benchmark items, and the items concerned."""
+    found = decontaminate.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
