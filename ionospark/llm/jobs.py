@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, language_id, line_dedup, token_counts, warc
+from . import bpe, decontaminate, jaccard, language_id, line_dedup, neighbours, token_counts, warc
 from .tables import read_table, shared_path
 from .words import read_spec
 
@@ -79,3 +79,14 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         decontaminate.is_contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by shared five-word shingles."""
+    return jaccard.similar_groups(read_table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
