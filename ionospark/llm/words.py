@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 CHUNK_BYTES = 2_000_000
@@ -22,7 +23,7 @@ CHUNK_BYTES = 2_000_000
 def text_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Cut a column of texts into slices of about ``max_bytes``; a longer text is a slice of its own."""
     start = size = 0
-    for i, n in enumerate(pa.compute.binary_length(texts).fill_null(0).to_pylist()):
+    for i, n in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
         if size and size + n > max_bytes:
             yield texts.slice(start, i - start)
             start, size = i, 0
