@@ -45,9 +45,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and how many words each text has."""
+    return word_features(texts)[:2]
+
+
+def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words in order, how many words each text has, and the last two bytes of each word."""
     body, offsets = text_bytes(texts)
     if not len(body):
-        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(texts), np.int64), np.empty(0, np.uint16)
     inside = ~_SPACE[body]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -68,4 +73,6 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hashes[first:last] = mix((sums[to] - sums[at]) * down[at])
         first = last
     counts = np.diff(np.searchsorted(starts, offsets))
-    return hashes, counts
+    endings = _LOWER[body[stops - 1]].astype(np.uint16)
+    endings += np.where(stops - starts > 1, _LOWER[body[stops - 2]], 0).astype(np.uint16) << np.uint16(8)
+    return hashes, counts, endings

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, jaccard, language_id, line_dedup, neighbours, token_counts, warc
+from . import bpe, decontaminate, jaccard, language_id, line_dedup, maxent, neighbours, token_counts, warc
 from .tables import read_table, shared_path
 from .words import read_spec
 
@@ -90,3 +90,11 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding, searched among all."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents").withColumn("learn", ~held_out(7))
+    scores = maxent.score_texts(docs, "learn")
+    return scores.withColumn("held_out", held_out(7)).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
