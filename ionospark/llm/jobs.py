@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, jaccard, language_id, line_dedup, maxent, neighbours, token_counts, warc
+from . import bpe, decontaminate, jaccard, language_id, line_dedup, maxent, neighbours, suffix_dedup, token_counts, warc
 from .tables import read_table, shared_path
 from .words import read_spec
 
@@ -98,3 +98,9 @@ def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     scores = maxent.score_texts(docs, "learn")
     return scores.withColumn("held_out", held_out(7)).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document lie in 50-byte strings of earlier ones, and the digest of the rest."""
+    kept = suffix_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
