@@ -7,8 +7,9 @@ An exact set similarity join at Jaccard similarity 0.75 that skips by set relati
   set at all bounds its overlap with any partner, so most sets never need an
   index entry, and list entries whose size rules a pair out are skipped.
 * In an index list, the set with the fewest shingles of its own is compared
-  with the others first. What links to it is one group, and takes over the
-  group's answers; only entries of different groups are compared pair by pair.
+  with the others first. What links to it is one group. Answers of the others
+  derive from theirs: two sets share at most what both share with the leading
+  set, and what either has outside it, which rules most pairs out unread.
 """
 
 from __future__ import annotations
@@ -174,35 +175,49 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = keep(possible.join(found, "key"), "sets")
 
     # what a partner's size may be at most: the overlap is at most n_shared, and at least 3/7 of both sizes
-    entries = nodes.select(F.explode(F.slice("shingles", 1, INDEXED)).alias("shingle"), "key", "n", "n_shared",
+    indexed = F.slice("shingles", 1, INDEXED)
+    entries = nodes.select(F.explode(indexed).alias("shingle"), "key", "n", "n_shared", indexed.alias("indexed"),
                            F.expr("7 * n_shared div 3 - n").alias("largest"))
-    lists = entries.groupBy("shingle").agg(
-        F.min(F.struct(F.expr("(n - n_shared) / n"), "key", "n", "largest")).alias("lead"), F.count("*").alias("length"))
     fits = "{a}.n <= {b}.largest AND {b}.n <= {a}.largest AND 4 * {a}.n >= 3 * {b}.n AND 4 * {b}.n >= 3 * {a}.n"
-    stars = (entries.alias("x").join(lists.where("length > 1"), "shingle")
-             .where("x.key != lead.key AND " + fits.format(a="x", b="lead"))
-             .select(F.col("lead.key").alias("a"), F.col("x.key").alias("b")).distinct())
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def measured(pairs: DataFrame) -> DataFrame:
+        """The pairs with the number of shingles they share, and whether that links them."""
         own = nodes.select("key", "n", "shingles")
         left, right = (own.select(*(F.col(c).alias(f"{c}_{side}") for c in own.columns)) for side in "ab")
-        common = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return (pairs.join(right, pairs["b"] == right["key_b"]).join(left, pairs["a"] == left["key_a"])
-                .where(100 * common >= 75 * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
+                .withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+                .select("a", "b", "common", F.expr("100 * common >= 75 * (n_a + n_b - common)").alias("linked")))
+
+    lead = keep(entries.groupBy("shingle").agg(
+        F.min(F.struct(F.expr("(n - n_shared) / n"), "key", "n", "largest")).alias("lead"), F.count("*").alias("length"))
+        .where("length > 1"), "leads")
+    stars = keep(measured(
+        entries.alias("x").join(lead, "shingle").where("x.key != lead.key AND " + fits.format(a="x", b="lead"))
+        .select(F.col("lead.key").alias("a"), F.col("x.key").alias("b")).distinct()), "star-pairs")
+    links = stars.where("linked").select("a", "b")
+    groups = components(links)
 
-    first = keep(linked(stars), "star-links")
-    groups = components(first)
-    grouped = (entries.join(groups, entries["key"] == groups["node"], "left")
-               .select("shingle", "key", "n", "largest", F.coalesce("label", "key").alias("label")))
     # lists that still hold several groups, without the entries that are too long for all others
+    grouped = (entries.join(groups, entries["key"] == groups["node"], "left")
+               .select(*entries.columns, F.coalesce("label", "key").alias("label")))
     mixed = grouped.groupBy("shingle").agg(F.min("n").alias("shortest"), F.min("label").alias("low"),
                                            F.max("label").alias("high")).where("low != high")
+    known = stars.select(F.col("a").alias("lead_key"), F.col("b").alias("key"), "common")
     left_over = keep(grouped.join(mixed, "shingle").where("largest >= shortest")
-                     .select("shingle", "key", "n", "largest", "label"), "left-over")
+                     .join(lead.select("shingle", F.col("lead.key").alias("lead_key")), "shingle")
+                     .join(known, ["lead_key", "key"], "left")
+                     .withColumn("inside", F.when(F.col("key") == F.col("lead_key"), F.col("n")).otherwise(F.col("common")))
+                     .withColumn("outside", F.greatest(F.lit(0), F.col("n_shared") - F.col("inside")))
+                     .select("shingle", "key", "n", "largest", "label", "indexed", "inside", "outside"), "left-over")
+    # what two sets share lies inside the leading set, where each one's overlap is known, or outside it
+    enough = """coalesce(7 * (least(x.inside, y.inside) + least(x.outside, y.outside)) >= 3 * (x.n + y.n)
+        OR x.inside IS NULL OR y.inside IS NULL, true)"""
     pairs = (left_over.alias("x").join(left_over.alias("y"), "shingle")
-             .where("x.key < y.key AND x.label != y.label AND " + fits.format(a="x", b="y"))
+             .where(f"x.key < y.key AND x.label != y.label AND {fits.format(a='x', b='y')} AND {enough} "
+                    "AND element_at(array_intersect(x.indexed, y.indexed), 1) = shingle")  # only in their first list
              .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
-    groups = components(first.union(keep(linked(pairs), "pair-links")))
+    more = keep(measured(pairs), "pairs").where("linked").select("a", "b")
+    groups = components(links.union(more))
 
     named = sets.join(groups, sets["key"] == groups["node"], "left").select(
         "key", "id", F.coalesce("label", "key").alias("label"))
