@@ -20,42 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .packing import by_value, squeeze, squeeze_ints, take_runs, unsqueeze, unsqueeze_ints
 from .tables import keep, partitions
 from .words import splitter, text_chunks
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 20_000_000
+#: Words joined back to their ids at a time.
+JOINED_WORDS = 100_000
 #: Word lists per shuffle partition, so that partitions come out even.
 PARTS_PER_PARTITION = 8
 DOCS = -1  # the part number of a block's documents
 
 
-def pack(table: pa.Table) -> bytes:
-    """A table as compressed Arrow stream bytes."""
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as w:
-        w.write_table(table)
-    return out.getvalue().to_pybytes()
-
-
-def unpack(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
-
-
-def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate ``values[s : s + n]`` for each start and length."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
-
-
 def word_blocks(docs: DataFrame, id_col: str, text_col: str, spec: str, n_parts: int) -> DataFrame:
-    """Blocks of documents: a row with the documents as word positions, and rows with the words by part."""
+    """Blocks of documents: a row with the documents as word positions, and rows with the words by part.
 
+    A block numbers its words from the most frequent on, and ``parts`` holds the part of each.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = splitter(spec)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, at = batch.column(0), 0
+            at = 0
             for texts in text_chunks(batch.column(1), BLOCK_BYTES):
                 lengths, pieces = [], []
                 for text in texts:
@@ -63,27 +49,26 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, spec: str, n_parts:
                     lengths.append(len(own))
                     pieces.append(pa.array(own, pa.string()))
                 coded = pa.concat_arrays(pieces).dictionary_encode()
-                part = np.array([zlib.crc32(w.encode()) % n_parts for w in coded.dictionary.to_pylist()], np.int32)
-                order = pc.sort_indices(pa.table({"part": part, "word": coded.dictionary}),
-                                        sort_keys=[("part", "ascending"), ("word", "ascending")]).to_numpy()
-                place = np.empty(len(order), np.int32)
-                place[order] = np.arange(len(order), dtype=np.int32)
-                positions = place[coded.indices.to_numpy()] if len(order) else place
-                listed = pa.ListArray.from_arrays(np.r_[0, np.cumsum(lengths)].astype(np.int32), positions)
-                part = part[order]
-                cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]]) if len(part) else np.empty(0, int)
-                by_part = pa.ListArray.from_arrays(np.r_[cuts, len(part)].astype(np.int32),
-                                                   coded.dictionary.take(pa.array(order)))
-                doc = pack(pa.table({"id": ids.slice(at, len(texts)), "positions": listed}))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block] * (len(cuts) + 1), pa.int64()),
-                    pa.array([DOCS, *part[cuts].tolist()], pa.int32()),
-                    pa.array([doc] + [None] * len(cuts), pa.binary()),
-                    pa.concat_arrays([pa.nulls(1, by_part.type), by_part]),
-                ], ["block", "part", "docs", "words"])
+                found, indices = coded.dictionary, coded.indices.to_numpy()
+                order = np.argsort(-np.bincount(indices, minlength=len(found)), kind="stable")
+                rank = np.empty(len(order), np.int32)
+                rank[order] = np.arange(len(order), dtype=np.int32)
+                listed = np.array(found.take(pa.array(order)).to_pylist(), object)
+                part = np.array([zlib.crc32(w.encode()) % n_parts for w in listed], np.int32)
+                rows = [(DOCS, batch.column(0).slice(at, len(texts)), np.array(lengths, np.int32).tobytes(),
+                         squeeze_ints(rank[indices]), squeeze_ints(part), None)]
+                rows += [(p, None, None, None, None, squeeze("\n".join(listed[own]).encode()))
+                         for p, own in by_value(part)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block] * len(rows), pa.int64())]
+                    + [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
                 block, at = block + 1, at + len(texts)
 
-    return docs.select(id_col, text_col).mapInArrow(split, "block long, part int, docs binary, words array<string>")
+    id_type = docs.schema[id_col].dataType.simpleString()
+    types = [pa.int32(), pa.list_(docs.select(id_col).limit(0).toArrow().schema[0].type), *[pa.binary()] * 4]
+    names = ["block", "part", "ids", "lengths", "positions", "parts", "words"]
+    return docs.select(id_col, text_col).mapInArrow(
+        split, f"block long, part int, ids array<{id_type}>, lengths binary, positions binary, parts binary, words binary")
 
 
 def encode_words(blocks: DataFrame, spec: str, n_partitions: int) -> DataFrame:
@@ -93,18 +78,20 @@ def encode_words(blocks: DataFrame, spec: str, n_partitions: int) -> DataFrame:
         words = splitter(spec)
         known: dict[str, list[int]] = {}  # a word is in one partition only, so it is encoded once
         for batch in batches:
-            for block, part, listed in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+            out = {"block": [], "part": [], "word_ids": [], "counts": []}
+            for block, part, data in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+                listed = unsqueeze(data).decode().split("\n")
                 new = [w for w in listed if w not in known]
                 known.update(zip(new, words.encode(new), strict=True))
                 ids = [known[w] for w in listed]
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block], pa.int64()), "part": pa.array([part], pa.int32()),
-                    "ids": pa.array([[i for own in ids for i in own]], pa.list_(pa.int32())),
-                    "counts": pa.array([list(map(len, ids))], pa.list_(pa.int32())),
-                })
+                for name, value in zip(out, (block, part, squeeze_ints(np.fromiter((i for own in ids for i in own), int)),
+                                             squeeze_ints(np.fromiter(map(len, ids), int))), strict=True):
+                    out[name].append(value)
+            yield pa.RecordBatch.from_pydict(out, pa.schema([("block", pa.int64()), ("part", pa.int32()),
+                                                             ("word_ids", pa.binary()), ("counts", pa.binary())]))
 
     return (blocks.where(F.col("part") != DOCS).select("block", "part", "words").repartition(n_partitions, "part")
-            .mapInArrow(encode, "block long, part int, ids array<int>, counts array<int>"))
+            .mapInArrow(encode, "block long, part int, word_ids binary, counts binary"))
 
 
 def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,20 +113,28 @@ def encode_documents(docs: DataFrame, spec: str, id_col: str = "doc_id", text_co
 
     def join_back(docs_side: pa.Table, words_side: pa.Table) -> pa.Table:
         pieces = pa.array(splitter(spec).pieces_by_id())
-        side = words_side.sort_by("part")
-        flat = lambda name: (pa.concat_arrays([c.flatten() for c in side[name].chunks]).to_numpy()
-                             if len(side) else np.empty(0, np.int32))
-        ids, counts = flat("ids"), flat("counts").astype(np.int64)
-        starts = np.cumsum(counts) - counts
-        rows = unpack(docs_side["docs"][0].as_py())
-        listed = rows["positions"].combine_chunks()
-        positions = listed.flatten().to_numpy()
-        tokens = take_runs(ids, starts[positions], counts[positions])
-        before = np.r_[0, np.cumsum(counts[positions])]
-        offsets = before[listed.offsets.to_numpy()].astype(np.int32)
-        decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(pa.array(tokens))), " ")
-        return pa.Table.from_arrays([rows["id"], pa.ListArray.from_arrays(offsets, pa.array(tokens, pa.int32())),
-                                     decoded], [id_col, "ids", "decoded"])
-
-    return (blocks.where(F.col("part") == DOCS).select("block", "docs").groupBy("block")
+        row, side = docs_side.to_pylist()[0], words_side.sort_by("part")
+        flat = lambda name: np.concatenate([np.empty(0, np.int32), *map(unsqueeze_ints, side[name].to_pylist())])
+        word_ids, by_part = flat("word_ids"), flat("counts").astype(np.int64)
+        order = np.argsort(unsqueeze_ints(row["parts"]), kind="stable")  # from the order by part to the block's own
+        starts, counts = np.empty((2, len(order)), np.int64)
+        starts[order], counts[order] = np.cumsum(by_part) - by_part, by_part
+        positions = unsqueeze_ints(row["positions"])
+        ends = np.cumsum(np.r_[0, np.frombuffer(row["lengths"], np.int32)])
+        ids = docs_side["ids"].combine_chunks().flatten()
+        out, first = [], 0
+        while first < len(ids):  # some documents at a time, which keeps the arrays in the processor's cache
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + JOINED_WORDS, "right")) - 1)
+            own = positions[ends[first]:ends[last]]
+            tokens = take_runs(word_ids, starts[own], counts[own])
+            before = np.cumsum(np.r_[0, counts[own]])
+            offsets = before[ends[first:last + 1] - ends[first]].astype(np.int32)
+            decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(pa.array(tokens))), " ")
+            out.append(pa.Table.from_arrays(
+                [ids.slice(first, last - first), pa.ListArray.from_arrays(offsets, pa.array(tokens, pa.int32())), decoded],
+                [id_col, "ids", "decoded"]))
+            first = last
+        return pa.concat_tables(out)
+
+    return (blocks.where(F.col("part") == DOCS).drop("part", "words").groupBy("block")
             .cogroup(encode_words(blocks, spec, n).groupBy("block")).applyInArrow(join_back, schema))
