@@ -54,10 +54,7 @@ def anchors(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(body) < LENGTH:
         return none, none.astype(np.uint64), none, none, none
     size = len(body) - ANCHOR + 1
-    eight = np.zeros(len(body) - 7, np.uint64)
-    for i in range(8):
-        eight |= body[i:i + len(eight)].astype(np.uint64) << np.uint64(8 * i)
-    eight = mix(eight)
+    eight = mix(np.ndarray(len(body) - 7, "<u8", np.ascontiguousarray(body), strides=(1,)).copy())
     hashes = eight[:size] + eight[8:8 + size] * np.uint64(BASE) + eight[16:16 + size] * np.uint64(BASE * BASE % (1 << 64))
     hashes = mix(hashes)
     least = _sliding(hashes, OFFSETS, np.minimum)
@@ -196,8 +193,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 place, marks = unsqueeze_ints(places_), unsqueeze_ints(found)
                 for offset in range(OFFSETS):
                     start = place[(marks >> offset) & 1 == 1] - (OFFSETS - 1) + offset
-                    np.add.at(change, start, 1)
-                    np.add.at(change, start + LENGTH, -1)
+                    change[start] += 1  # a place is in one shard once, so no start repeats here
+                    change[start + LENGTH] -= 1
             gone = np.cumsum(change[:-1]) > 0
             for i, start, end in zip(row["ids"], offsets[:-1], offsets[1:], strict=True):
                 own = gone[start:end]
