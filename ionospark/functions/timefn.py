@@ -14,19 +14,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def week_micros(week: Column, micros: Column) -> Column:
+    """Microseconds since 1970 of a GPS week and microseconds in it; null where a long can't hold them."""
+    return F.try_add(F.try_add(F.try_multiply(week, F.lit(WEEK_MICROS)), micros), F.lit(GPS_EPOCH_MICROS))
+
+
 def gps_time(week: Column | str, seconds: Column | str) -> Column:
     """Timestamp of a GPS week and seconds-of-week, in whole microseconds.
 
     Seconds are rounded half away from zero to the microsecond (``round`` on a
-    double rounds half up in Spark), all arithmetic in longs. Implausible weeks
-    or seconds (corrupt records) give null rather than an overflow error.
+    double rounds half up in Spark), all arithmetic in longs. A time beyond the
+    range of a timestamp gives null rather than an overflow error.
     """
     secs = _col(seconds).cast("double")
     wk = _col(week).try_cast("long")
-    ok = (F.abs(wk) < 100_000) & (F.abs(secs) < 1e9)
     micros = F.round(secs * F.lit(1e6)).try_cast("long")
-    total = F.lit(GPS_EPOCH_MICROS) + wk * F.lit(WEEK_MICROS) + micros
-    return F.timestamp_micros(F.when(ok, total))
+    return F.timestamp_micros(week_micros(wk, micros))
 
 
 def minute_bin(ts: Column | str) -> Column:

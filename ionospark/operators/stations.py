@@ -7,15 +7,11 @@ grows (recordings, minutes) stays distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import dip_latitude, haversine_km, name_position, pierce_point
 
-# Upper bound on the station table that is broadcast to every task.
-MAX_STATIONS = 10_000
-
-
 def file_position(obs: DataFrame) -> DataFrame:
     """(recording, lat, lon) parsed from each distinct recording name."""
     recs = obs.select("recording").distinct()
@@ -23,18 +19,8 @@ def file_position(obs: DataFrame) -> DataFrame:
 
 
 def _stations(stations: DataFrame) -> DataFrame:
-    """The station dimension, capped at ``MAX_STATIONS`` rows before broadcasting.
-
-    The cap is a guard on a table that is fixed by design: exceeding it raises
-    at run time instead of silently broadcasting a growing table.
-    """
-    guarded = stations.withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy()))
-    checked = guarded.withColumn(
-        "_ok", F.when(F.col("_n") <= MAX_STATIONS, F.lit(True))
-        .otherwise(F.raise_error(F.lit(f"station table exceeds {MAX_STATIONS} rows"))))
-    return F.broadcast(checked.filter(F.col("_ok")).drop("_n", "_ok").select(
-        "ordinal", "code", "lat", "lon", "dip", *([c for c in ["region"] if c in stations.columns])))
+    """The columns of the station table that the joins use."""
+    return stations.select("ordinal", "code", "lat", "lon", "dip", *(c for c in ["region"] if c in stations.columns))
 
 
 def station_distances(positions: DataFrame, stations: DataFrame) -> DataFrame:

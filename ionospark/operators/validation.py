@@ -63,17 +63,16 @@ def quiet_satellite(spans: DataFrame, ismr: DataFrame, min_elev: float = 30, war
     """Per recording: the ISMR satellite seen at every candidate epoch with the smallest peak phi60_1.
 
     ``spans`` are (recording, station, first, last). The time-range condition
-    becomes an equi-join: each recording's span is expanded into its own minutes
-    (bounded by the recording's length) and joined on (station, minbin), so no
-    recording meets ISMR rows outside its span.
+    becomes an equi-join: each recording's span is expanded into the minutes it
+    touches (bounded by the recording's length), joined on station and minute,
+    and the exact span is applied to the few rows at its ends.
     """
     cand = (ismr.filter(F.col("prn").isNotNull() & (F.col("elevation") > min_elev))
-            .select("station", "minbin", "prn", "phi60_1"))
-    first_minute = F.date_trunc("minute", F.col("first"))
-    first_minute = F.when(first_minute < F.col("first"), first_minute + F.expr("INTERVAL 1 MINUTE")).otherwise(first_minute)
-    minutes = spans.select("recording", "station", F.explode(F.sequence(
-        first_minute, F.date_trunc("minute", F.col("last")), F.expr("INTERVAL 1 MINUTE"))).alias("minbin"))
-    c = minutes.join(cand, ["station", "minbin"])
+            .select("station", "minbin", F.date_trunc("minute", "minbin").alias("_minute"), "prn", "phi60_1"))
+    minutes = spans.select("recording", "station", "first", "last", F.explode(F.sequence(
+        F.date_trunc("minute", F.col("first")), F.date_trunc("minute", F.col("last")),
+        F.expr("INTERVAL 1 MINUTE"))).alias("_minute"))
+    c = minutes.join(cand, ["station", "_minute"]).where(F.col("minbin").between(F.col("first"), F.col("last")))
     epochs = c.groupBy("recording").agg(F.count_distinct("minbin").alias("n_epochs"))
     per = c.groupBy("recording", "prn").agg(
         F.count_distinct(F.when(F.col("phi60_1").isNotNull(), F.col("minbin"))).alias("_seen"),

@@ -64,11 +64,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder below the cluster's shared checkpoint folder.
 
     The cluster names the shared folder in ``spark.checkpoint.dir``. Only when
-    that setting is absent (local runs and tests) a fresh local folder is
-    created and recorded in the session so later calls agree.
+    that setting is absent and the session is local, a fresh local folder is
+    created and recorded in the session so later calls agree. On a cluster each
+    machine would see its own files there, so a missing setting is an error.
     """
     base = spark.conf.get(CHECKPOINT_KEY, None)
     if not base:
+        if spark.conf.get("spark.master", "local").split("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="ionospark-")
         spark.conf.set(CHECKPOINT_KEY, base)
         spark.sparkContext.setCheckpointDir(os.path.join(base, "rdd"))

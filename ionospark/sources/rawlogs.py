@@ -19,6 +19,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,7 +138,8 @@ def file_bytes(path: str, content: bytes) -> bytes | None:
         try:
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 return zf.read(member)
-        except (zipfile.BadZipFile, KeyError, OSError, EOFError, zipfile.LargeZipFile, ValueError):
+        except (zipfile.BadZipFile, KeyError, OSError, EOFError, zipfile.LargeZipFile, ValueError, zlib.error,
+                RuntimeError, NotImplementedError):  # the last two: encrypted, or an unknown compression
             return None
     return content
 

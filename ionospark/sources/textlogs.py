@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.gnss import ismr_prn
-from ..functions.timefn import GPS_EPOCH_MICROS, WEEK_MICROS
+from ..functions.timefn import week_micros
 
 
 def field(parts: Column, i: int) -> Column:
@@ -30,15 +30,8 @@ def number(parts: Column, i: int) -> Column:
     return F.when(~F.isnan(v), v)
 
 
-# Plausible GPS weeks and seconds; values outside give a null time instead of an overflow.
-MAX_WEEK = 100_000
-MAX_SECONDS = 1e9
-
-
 def gps_micros(week: Column, seconds: Column) -> Column:
-    ok = (F.abs(week) < MAX_WEEK) & (F.abs(seconds) < MAX_SECONDS)
-    return F.when(ok, F.lit(GPS_EPOCH_MICROS) + week.try_cast("long") * F.lit(WEEK_MICROS)
-                  + F.round(seconds * F.lit(1e6)).try_cast("long"))
+    return week_micros(week.try_cast("long"), F.round(seconds * F.lit(1e6)).try_cast("long"))
 
 
 def s4_without_noise(total: Column, correction: Column) -> Column:

@@ -88,15 +88,38 @@ def test_injected_slip_is_found_and_removed(spark):
     assert np.allclose(moved["detrended_cph1"], base["detrended_cph1"], atol=1e-6)
 
 
-def test_station_guard_stops_a_growing_station_table(spark, sf001, monkeypatch):
-    import pytest
-
-    from ionospark.operators import stations as ST
-
-    positions = ST.file_position(load(spark, sf001, "observations"))
-    stations = load(spark, sf001, "stations")
-    assert ST.nearest_station(positions, stations).count() == 1
-    monkeypatch.setattr(ST, "MAX_STATIONS", 3)
-    with pytest.raises(Exception) as err:
-        ST.nearest_station(positions, stations).collect()
-    assert "station table exceeds 3 rows" in str(err.value)
+def test_far_weeks_have_a_time_and_overflow_has_none(spark):
+    from ionospark.functions.timefn import gps_time
+
+    # made up for the test: a week far ahead, and numbers that no timestamp can hold
+    rows = spark.createDataFrame([(200_000, 1.0), (2**62, 1.0), (1, 1e300), (None, 1.0)], "w long, s double")
+    micros = [r[0] for r in rows.select(F.unix_micros(gps_time("w", "s"))).collect()]
+    assert micros == [315_964_800_000_000 + 200_000 * 604_800_000_000 + 1_000_000, None, None, None]
+
+
+def test_damaged_zip_is_unreadable():
+    import io
+    import zipfile
+
+    from ionospark.sources.rawlogs import file_bytes
+
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("a_v325.bin", bytes(range(256)) * 40)
+    whole = out.getvalue()
+    assert file_bytes("x/a_v325.bin.zip", whole) == bytes(range(256)) * 40
+    at = whole.index(b"a_v325.bin") + 10  # deliberately corrupted for the test: the first compressed bytes
+    assert file_bytes("x/a_v325.bin.zip", whole[:at] + b"\xff" * 30 + whole[at + 30:]) is None
+
+
+def test_quiet_satellite_beside_a_recording_shorter_than_a_minute(spark):
+    from ionospark.operators.validation import quiet_satellite
+
+    # made up for the test: a log of ten minutes and one of forty seconds
+    spans = spark.sql("""SELECT * FROM VALUES ('long', 'S', timestamp'2025-01-01 13:00:00', timestamp'2025-01-01 13:09:50'),
+        ('short', 'S', timestamp'2025-01-01 13:00:10', timestamp'2025-01-01 13:00:50') AS t(recording, station, first, last)""")
+    ismr = spark.sql("""SELECT 'S' AS station, timestamp'2025-01-01 13:00:00' + make_dt_interval(0, 0, m) AS minbin,
+        45 AS elevation, prn, CASE prn WHEN 'G01' THEN 0.05 ELSE 0.02 + m / 100 END AS phi60_1
+        FROM range(12) AS r(m) CROSS JOIN (VALUES ('G01'), ('G02')) AS p(prn)""".replace("0, 0, m", "0, 0, cast(m AS int)"))
+    got = [tuple(r)[:2] + (r.n_epochs,) for r in quiet_satellite(spans, ismr).collect()]
+    assert got == [("long", "G01", 10)]
