@@ -12,6 +12,10 @@ and the common-prefix lengths of neighbours are carried along. Neighbours that
 share 50 bytes form a class, whose smallest document keeps the string. Shards
 that wait their turn lie in Spark's shuffle files, so the corpus may be far
 larger than memory while a task holds one shard.
+
+Where documents of one block have equal surroundings, only the smallest of them
+enters the shard; the others repeat it whatever the rest of the corpus holds. A
+passage that very many documents share so costs its shard a row per block.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +40,7 @@ OFFSETS = LENGTH - ANCHOR + 1  # places of an anchor in a string
 WIDTH = 2 * LENGTH - ANCHOR  # bytes around an anchor that a string with it can cover
 BLOCK_BYTES = 4_000_000
 SHARDS_PER_PARTITION = 8
+SLICE_ANCHORS = 400_000  # anchors whose surroundings are held at a time
 
 
 def _sliding(values: np.ndarray, n: int, best: np.ufunc) -> np.ndarray:
@@ -68,6 +74,31 @@ def anchors(body: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(x[use] for x in (place, hashes[place], text, first, last))
 
 
+def surroundings_of(body: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The bytes around each anchor, a row each, with zeros for what no string of its text covers."""
+    padded = np.r_[np.zeros(OFFSETS, np.uint8), body, np.zeros(WIDTH, np.uint8)]
+    context = padded[place[:, None] + 1 + np.arange(WIDTH)]
+    cut = np.flatnonzero((first > 0) | (last < OFFSETS - 1))
+    column = np.arange(WIDTH)
+    context[cut] *= (column >= first[cut, None]) & (column < last[cut, None] + LENGTH)
+    return context
+
+
+def later_copies(context: np.ndarray, first: np.ndarray, last: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether a smaller document here has the same surroundings and the same strings in them."""
+    whole = np.zeros((len(context), -(-(WIDTH + 2) // 8) * 8), np.uint8)
+    whole[:, :WIDTH], whole[:, WIDTH], whole[:, WIDTH + 1] = context, first, last
+    words = whole.view(np.uint64)
+    factors = np.cumprod(np.full(words.shape[1], BASE, np.uint64))
+    order = np.argsort((words * factors).sum(axis=1, dtype=np.uint64), kind="stable")
+    words = words[order]
+    starts = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]).any(axis=1)])
+    lowest = np.repeat(np.minimum.reduceat(docs[order], starts), np.diff(np.r_[starts, len(docs)]))
+    later = np.empty(len(docs), bool)
+    later[order] = docs[order] > lowest
+    return later
+
+
 def earlier_strings(context: np.ndarray, docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """For each row of bytes, a bit for each offset whose 50 bytes a row of a smaller document has there too."""
     n = len(context)
@@ -158,23 +189,37 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def surroundings(text_side: pa.Table, marks_side: pa.Table) -> pa.Table:
         rows = []
+        marks = dict(zip(marks_side["shard"].to_pylist(), marks_side["marks"].to_pylist(), strict=True))
         for row in text_side.to_pylist():
             body, ids, own, shard = places(row)
-            marks = dict(zip(marks_side["shard"].to_pylist(), marks_side["marks"].to_pylist(), strict=True))
-            padded = np.r_[np.zeros(OFFSETS, np.uint8), body, np.zeros(WIDTH, np.uint8)]
-            for s, at in by_value(shard):
-                at = at[np.unpackbits(np.frombuffer(marks[s], np.uint8), count=len(at)).astype(bool)]
-                if len(at):
-                    place, _, text, first, last = (x[at] for x in own)
-                    context = padded[place[:, None] + 1 + np.arange(WIDTH)]
-                    rows.append((row["block"], s, squeeze_ints(place), squeeze(ids[text].tobytes()),
-                                 np.stack([first, last]).astype(np.uint8).tobytes(), squeeze(context.tobytes())))
-        columns = list(zip(*rows, strict=True)) or [[]] * 6
-        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            repeated = [at[np.unpackbits(np.frombuffer(marks[s], np.uint8), count=len(at)).astype(bool)]
+                        for s, at in by_value(shard)]
+            repeated = np.concatenate([np.empty(0, np.int64), *repeated])
+            for start in range(0, len(repeated), SLICE_ANCHORS):
+                at = repeated[start:start + SLICE_ANCHORS]
+                place, _, text, first, last = (x[at] for x in own)
+                context, docs_of = surroundings_of(body, place, first, last), ids[text]
+                later = later_copies(context, first, last, docs_of)
+                if later.any():  # all their strings are repeated: settled here, and dealt to any shard to pass through
+                    every = (2 << last[later]) - (1 << first[later])
+                    rows.append((row["block"], row["block"] % n_shards, squeeze_ints(place[later]), None, None, None,
+                                 squeeze_ints(every)))
+                left = np.flatnonzero(~later)
+                for s, among in by_value(shard[at[left]]):
+                    use = left[among]
+                    rows.append((row["block"], s, squeeze_ints(place[use]), squeeze(docs_of[use].tobytes()),
+                                 np.stack([first[use], last[use]]).astype(np.uint8).tobytes(),
+                                 squeeze(context[use].tobytes()), None))
+        columns = list(zip(*rows, strict=True)) or [[]] * 7
+        kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 5]
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                    ["block", "shard", "places", "docs", "ends", "context"])
+                                    ["block", "shard", "places", "docs", "ends", "context", "found"])
 
     def sort_shard(table: pa.Table) -> pa.Table:
+        settled = table.filter(pc.is_valid(table["found"])).select(["block", "places", "found"])
+        table = table.filter(pc.is_null(table["found"]))
+        if not len(table):
+            return settled
         joined = lambda name, kind: np.frombuffer(b"".join(map(unsqueeze, table[name].to_pylist())), kind)
         docs_of = joined("docs", np.int64)
         ends = np.concatenate([np.frombuffer(e, np.uint8).reshape(2, -1) for e in table["ends"].to_pylist()], axis=1)
@@ -182,7 +227,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         sizes = [len(e) // 2 for e in table["ends"].to_pylist()]
         cuts = np.cumsum(sizes)
         marks = [squeeze_ints(found[e - n:e].view(np.int32)) for n, e in zip(sizes, cuts, strict=True)]
-        return pa.table({"block": table["block"], "places": table["places"], "found": pa.array(marks, pa.binary())})
+        sorted_ = pa.table({"block": table["block"], "places": table["places"], "found": pa.array(marks, pa.binary())})
+        return pa.concat_tables([settled, sorted_])
 
     def remove(text_side: pa.Table, found_side: pa.Table) -> pa.Table:
         out = {"id": [], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -209,7 +255,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marks = (blocks.mapInArrow(list_anchors, "block long, shard long, hashes binary").groupBy("shard")
              .applyInArrow(find_repeated, "block long, shard long, marks binary"))
     found = (blocks.groupBy("block").cogroup(marks.groupBy("block"))
-             .applyInArrow(surroundings, "block long, shard long, places binary, docs binary, ends binary, context binary")
+             .applyInArrow(surroundings, "block long, shard long, places binary, docs binary, ends binary, context binary, "
+                              "found binary")
              .groupBy("shard").applyInArrow(sort_shard, "block long, places binary, found binary"))
     return (blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
         remove, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from ionospark.llm import suffix_dedup
 
 
@@ -45,3 +47,11 @@ def test_removal_equals_a_dictionary_of_strings(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_dedup.remove_repeated_bytes(df).count() == 0
+
+
+def test_only_the_smallest_copy_of_equal_surroundings_is_compared_further():
+    body = np.frombuffer(b"q" * 80 + b"z" * 5 + b"q" * 80, np.uint8)
+    place, first, last = np.array([30, 115, 31, 115]), np.array([0, 0, 0, 3]), np.array([26, 26, 26, 26])
+    context = suffix_dedup.surroundings_of(body, place, first, last)
+    later = suffix_dedup.later_copies(context, first, last, np.array([4, 9, 4, 9]))
+    assert later.tolist() == [False, True, False, False]
