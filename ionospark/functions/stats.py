@@ -29,7 +29,7 @@ def s4_corrected_from_moments(std_pop: Column, mean: Column) -> Column:
 
 def array_median(values: Column) -> Column:
     """Exact median of the non-null doubles of an array; even counts average the middle pair."""
-    arr = F.array_sort(F.filter(values, lambda x: x.isNotNull()))
+    arr = F.sort_array(F.filter(values, lambda x: x.isNotNull()))
     n = F.size(arr)
     mid_hi = F.element_at(arr, (n / 2 + 1).cast("int"))
     mid_lo = F.element_at(arr, (n / 2).cast("int"))

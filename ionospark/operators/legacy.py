@@ -34,11 +34,18 @@ def complete_rows(norm: DataFrame) -> DataFrame:
                        & F.col("elev").isNotNull() & F.col("azim").isNotNull())
 
 
+def stamp_rate(t: np.ndarray) -> float | None:
+    """Samples per second from the median step between distinct ascending stamps (microseconds)."""
+    steps = np.diff(t)
+    steps = steps[steps > 0]
+    return 1e6 / float(np.median(steps)) if len(steps) else None
+
+
 def _legacy_kernel(method: str, threshold: float, dedupe_epochs: bool, fixed_fs: float | None):
     def run(pdf: pd.DataFrame, fs):
-        rate = fixed_fs if fixed_fs else fs
         n = len(pdf)
         t = pdf["_t"].to_numpy(dtype=np.int64)
+        rate = fixed_fs or fs or stamp_rate(t)
         keep = np.ones(n, dtype=bool)
         if dedupe_epochs and n:
             keep[1:] = t[1:] != t[:-1]
@@ -59,7 +66,8 @@ def detrend_legacy(rows: DataFrame, method: str = "binned", threshold: float = 1
     """Legacy detrended phase per complete row: ``dphi``, ``cycleslip`` (0/1), ``snr_linear``.
 
     ``rows`` are complete labelled rows with ``fs`` (the detected rate, used
-    unless ``fs`` is given). With ``dedupe_epochs`` records that share a stamp
+    unless ``fs`` is given). Recordings without a full minute have no detected
+    rate; their series take it from the spacing of their stamps. With ``dedupe_epochs`` records that share a stamp
     are computed once (smallest seq) and every duplicate gets that result.
     """
     if method not in METHODS:

@@ -166,9 +166,13 @@ def sampling_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slip_threshold(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recording's cycle-slip threshold per band (median frequency over L1)."""
-    params = recording_parameters(observations(spark, folder))
-    return params.select("recording", "threshold_1", "threshold_2")
+    """Each recording's cycle-slip threshold per band (median frequency over L1).
+
+    Null for a recording without a satellite of known frequency.
+    """
+    obs = observations(spark, folder)
+    params = recording_parameters(obs).select("recording", "threshold_1", "threshold_2")
+    return obs.select("recording").distinct().join(params, "recording", "left")
 
 
 def edge_gap_mask(spark: SparkSession, folder: str) -> DataFrame:

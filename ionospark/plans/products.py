@@ -141,8 +141,11 @@ def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = Tr
 
 
 def write_level(df: DataFrame, path: str, compression: str = "zstd") -> None:
-    """Write a product table partitioned by recording, replacing only the recordings in ``df``."""
-    (df.write.mode("overwrite")
+    """Write a product table partitioned by recording, replacing only the recordings in ``df``.
+
+    Rows are gathered by recording first, so a recording has few files; Spark splits the large ones.
+    """
+    (df.hint("rebalance", "recording").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", compression)
      .partitionBy("recording")

@@ -13,6 +13,7 @@ from ..operators import stations as ST
 from ..operators import validation as V
 from ..sources.textlogs import read_ismr as read_ismr_op
 from ..sources.textlogs import read_measurements as read_measurements_op
+from ..sources.textlogs import satellite_numbers
 from ..tables import load
 from . import products as P
 from .observation_jobs import LEVEL3_COLUMNS, interval_sigma, observations
@@ -99,7 +100,7 @@ def read_ismr(spark: SparkSession, folder: str) -> DataFrame:
 
 def ismr_prn(spark: SparkSession, folder: str) -> DataFrame:
     """Satellite label of every ISMR satellite number seen."""
-    ids = ismr(spark, folder).select("svid").distinct()
+    ids = satellite_numbers(load(spark, folder, "ismr_lines"))
     return ids.select("svid", ismr_prn_expr("svid").alias("prn"))
 
 
@@ -280,9 +281,7 @@ DIP_LATITUDE_SQL = "SELECT ordinal, code, degrees(atan(tan(radians(dip)) / 2)) A
 ISMR_PRN_SQL = r"""
 WITH ids AS (SELECT DISTINCT CAST(TRY_CAST(trim(split_part(line, ',', 3)) AS DOUBLE) AS INTEGER) AS svid
              FROM ismr_lines
-             WHERE TRY_CAST(trim(split_part(line, ',', 1)) AS DOUBLE) IS NOT NULL
-               AND TRY_CAST(trim(split_part(line, ',', 2)) AS DOUBLE) IS NOT NULL
-               AND TRY_CAST(trim(split_part(line, ',', 3)) AS DOUBLE) IS NOT NULL)
+             WHERE TRY_CAST(trim(split_part(line, ',', 3)) AS DOUBLE) IS NOT NULL)
 SELECT svid,
        CASE WHEN svid BETWEEN 1 AND 37 THEN 'G' || printf('%02d', svid)
             WHEN svid BETWEEN 38 AND 61 THEN 'R' || printf('%02d', svid - 37)

@@ -236,7 +236,8 @@ def _as_column(c: str, values: np.ndarray):
 
 def _float_to_int(values: np.ndarray, c: str):
     s = pd.Series(values, dtype="Float64")
-    whole = s.notna() & (s == s.round())
+    limits = np.iinfo(np.int16 if c in SHORT else np.int32)
+    whole = s.notna() & (s == s.round()) & s.between(limits.min, limits.max)  # a value that doesn't fit is null
     return s.where(whole).astype(_pandas_dtype(c))
 
 

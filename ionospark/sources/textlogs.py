@@ -77,6 +77,12 @@ def read_ismr(lines: DataFrame) -> DataFrame:
     )
 
 
+def satellite_numbers(lines: DataFrame) -> DataFrame:
+    """The distinct satellite numbers (``svid``) of all ISMR lines that have one, complete or not."""
+    svid = number(F.split(F.col("line"), ","), 2).try_cast("int")
+    return lines.select(svid.alias("svid")).filter(F.col("svid").isNotNull()).distinct()
+
+
 def read_measurements(lines: DataFrame) -> DataFrame:
     """Typed measurement rows: time, satellite, signal, range, phase and SNR.
 
@@ -89,8 +95,8 @@ def read_measurements(lines: DataFrame) -> DataFrame:
     return parsed.filter(number(f, 0).isNotNull()).select(
         "file", "line_no", "line",
         F.timestamp_micros(gps_micros(number(f, 1), number(f, 0))).alias("datetime"),
-        field(f, 2).alias("svid"),
-        field(f, 3).alias("sig"),
+        F.try_element_at(f, F.lit(3)).alias("svid"),
+        F.try_element_at(f, F.lit(4)).alias("sig"),
         number(f, 5).alias("pr"),
         number(f, 6).alias("phase"),
         number(f, 8).alias("snr"),
