@@ -19,7 +19,6 @@ from .operators import validation as V
 from .plans import ingest as I
 from .plans import products as P
 from .session import build_session, prepare_session
-from .sources.rawlogs import scan_archive
 from .sources.textlogs import read_ismr, read_lines
 
 
@@ -47,9 +46,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = _session()
     if args.command == "ingest":
-        root = args.archive.rstrip("/") + "/"
-        status = I.ingest_level0(spark, scan_archive(spark, args.archive), args.level0,
-                                 overwrite=args.overwrite, root=root)
+        status = I.ingest_archive(spark, args.archive, args.level0, overwrite=args.overwrite)
         status.groupBy("status").count().show()
     elif args.command == "product":
         P.process(spark.read.parquet(args.level0), args.level, args.output)

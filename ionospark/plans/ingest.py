@@ -7,23 +7,33 @@
 * level 0 is written partitioned by recording with dynamic partition
   overwrite, which publishes whole recordings at job commit - a stopped run
   leaves no partial recording, and a rerun skips recordings already present;
-* a bad file becomes a ``failed`` status row, never an exception.
+* a bad file becomes a ``failed`` status row, never an exception;
+* names decide first: a file is opened only if its recording is still missing,
+  and the contents of a file stay in the task that reads them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..functions.timefn import gps_time as gps_time_expr
-from ..sources.rawlogs import ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, read_raw, version_of
+from ..sources.rawlogs import (ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, kind_of, read_files, read_raw,
+                               recording_of, scan_archive, version_of)
 
 LEVEL0_COLUMNS = ["recording", "seq", "datetime", "leap", "cons", "svid", "elev", "azim",
                   "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "rng1", "rng2", "rng3", "lon", "lat", "hei"]
 STATUS_COLUMNS = ["path", "recording", "kind", "version", "status", "n_records"]
+#: Files opened in one pass. Their paths are sent to every task, or listed again on the driver.
+FILES_PER_PASS = 200_000
+
+#: Yields the wanted files of a listing with their contents: (listing, wanted, root) -> passes.
+Opener = Callable[[DataFrame, DataFrame, str], Iterator[DataFrame]]
 
 
 def file_catalog(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
@@ -78,20 +88,56 @@ def _existing_recordings(spark: SparkSession, level0_path: str, known: DataFrame
     return out.distinct()
 
 
-def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False,
-                root: str = ARCHIVE_PREFIX) -> DataFrame:
-    """One status row per path: skipped_type, skipped_done, failed or written (to be written)."""
-    info = inspect_files(listing, root)
-    flagged = info.join(done.withColumn("_done", F.lit(True)), "recording", "left")
+def _passes(wanted: DataFrame, n_files: int, root: str) -> Iterator[DataFrame]:
+    """Split wanted paths into passes of about ``FILES_PER_PASS``; the files of a recording share one."""
+    n = max(1, -(-n_files // FILES_PER_PASS))
+    number = F.pmod(F.xxhash64(recording_of(F.col("path"), root)), F.lit(n))
+    return (wanted.where(number == i) for i in range(n))
+
+
+def open_listed(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFIX) -> Iterator[DataFrame]:
+    """Wanted files of a listing that holds the contents itself; each path once.
+
+    The paths go to the tasks, so contents are not exchanged unless the listing
+    names a file twice.
+    """
+    wanted = wanted.select("path").distinct()
+    listed = listing.select("path").join(wanted, "path", "left_semi").groupBy("path").count()
+    n_files, copies = listed.agg(F.count(F.lit(1)), F.coalesce(F.max("count"), F.lit(0))).first()
+    for paths in _passes(wanted, n_files, root):
+        files = listing.select("path", "content").join(F.broadcast(paths), "path", "left_semi")
+        yield files.dropDuplicates(["path"]) if copies > 1 else files
+
+
+def open_archived(listing: DataFrame, wanted: DataFrame, root: str) -> Iterator[DataFrame]:
+    """Wanted files of an archive folder; no other file is opened."""
+    wanted = wanted.select("path").distinct()
+    for paths in _passes(wanted, wanted.count(), root):
+        yield read_files(listing.sparkSession, [row.path for row in paths.collect()])
+
+
+def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False, root: str = ARCHIVE_PREFIX,
+                opener: Opener = open_listed, seen: DataFrame | None = None) -> DataFrame:
+    """One status row per path: skipped_type, skipped_done, failed or written (to be written).
+
+    Paths in ``seen`` get no row. Only files that their names do not settle are opened.
+    """
+    path = F.col("path")
+    names = listing.select("path").distinct()
+    if seen is not None:
+        names = names.join(seen.select("path"), "path", "left_anti")
+    names = names.select("path", recording_of(path, root).alias("recording"), kind_of(path).alias("kind"),
+                         version_of(path).alias("version"))
     is_done = F.coalesce(F.col("_done"), F.lit(False)) & F.lit(not overwrite)
-    status = (F.when(F.col("kind") == "other", "skipped_type")
-              .when(is_done, "skipped_done")
-              .when(~F.col("decodable") | ~F.coalesce(F.col("version").isin(*KNOWN_VERSIONS), F.lit(False)), "failed")
-              .otherwise("written"))
-    out = flagged.withColumn("status", status)
-    return out.select("path", "recording", "kind", "version", "status",
-                      F.when(F.col("status") == "written", F.col("n_records")).otherwise(F.lit(0)).cast("long")
-                      .alias("n_records"))
+    named = names.join(done.withColumn("_done", F.lit(True)), "recording", "left").withColumn(
+        "status", F.when(F.col("kind") == "other", "skipped_type").when(is_done, "skipped_done")
+        .when(~F.coalesce(F.col("version").isin(*KNOWN_VERSIONS), F.lit(False)), "failed"))
+    opened = opener(listing, named.where(F.col("status").isNull()), root)
+    checked = reduce(DataFrame.unionByName, map(inspect_files, opened))
+    status = F.coalesce("status", F.when(F.col("decodable"), "written").otherwise("failed"))
+    return named.join(checked, "path", "left").withColumn("status", status).select(
+        "path", "recording", "kind", "version", "status",
+        F.when(F.col("status") == "written", F.col("n_records")).otherwise(0).cast("long").alias("n_records"))
 
 
 def write_level0(rows: DataFrame, level0_path: str) -> None:
@@ -101,7 +147,8 @@ def write_level0(rows: DataFrame, level0_path: str) -> None:
 
 def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
                   known_level0: DataFrame | None = None, overwrite: bool = False,
-                  status_path: str | None = None, root: str = ARCHIVE_PREFIX) -> DataFrame:
+                  status_path: str | None = None, root: str = ARCHIVE_PREFIX,
+                  opener: Opener = open_listed) -> DataFrame:
     """Decode the archive listing into the level 0 table at ``level0_path``; return status rows.
 
     ``known_level0`` names recordings already converted elsewhere (skipped
@@ -110,9 +157,20 @@ def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
     """
     done = _existing_recordings(spark, level0_path, known_level0)
     status_path = status_path or level0_path.rstrip("/") + "_status/" + uuid.uuid4().hex
-    plan_status(listing, done, overwrite, root).write.mode("overwrite").parquet(status_path)
+    plan_status(listing, done, overwrite, root, opener).write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
-    todo = status.filter(F.col("status") == "written").select("path")
-    rows = decode_level0(listing.join(todo, "path", "left_semi"), root)
-    write_level0(rows, level0_path)
+    write_files(opener(listing, status.filter(F.col("status") == "written"), root), level0_path, root)
     return status.select(*STATUS_COLUMNS)
+
+
+def write_files(opened: Iterator[DataFrame], level0_path: str, root: str = ARCHIVE_PREFIX) -> None:
+    """Decode opened files into the level 0 table, pass by pass."""
+    for files in opened:
+        write_level0(decode_level0(files, root), level0_path)
+
+
+def ingest_archive(spark: SparkSession, archive: str, level0_path: str, overwrite: bool = False,
+                   status_path: str | None = None) -> DataFrame:
+    """Convert the raw logs below a folder; a rerun opens only files whose recording is missing."""
+    return ingest_level0(spark, scan_archive(spark, archive), level0_path, overwrite=overwrite,
+                         status_path=status_path, root=archive.rstrip("/") + "/", opener=open_archived)

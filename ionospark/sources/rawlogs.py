@@ -276,23 +276,25 @@ def read_raw(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
     return files.mapInPandas(_decoder(root), RECORD_SCHEMA)
 
 
-def inspect_files(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
-    """Per path: recording, kind, version, whether it decodes, and its record count.
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Per path: whether the log decodes, and its record count.
 
     Unzips and measures each log without decoding its records, so it is cheap
     next to the decode itself.
     """
-    checked = listing.select("path", "content").mapInPandas(
+    return files.select("path", "content").mapInPandas(
         _inspect_partition, "path string, decodable boolean, n_records long")
-    path = F.col("path")
-    return (listing.select("path").join(checked, "path", "left")
-            .select("path", recording_of(path, root).alias("recording"), kind_of(path).alias("kind"),
-                    version_of(path).alias("version"),
-                    F.coalesce("decodable", F.lit(False)).alias("decodable"),
-                    F.coalesce("n_records", F.lit(0).cast("long")).alias("n_records")))
 
 
 def scan_archive(spark, root: str, glob: str = "*.bin*") -> DataFrame:
     """Binary-file listing of an archive folder (recursive), as ``read_raw`` expects."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", glob).load(root))
+
+
+def read_files(spark, paths: list[str]) -> DataFrame:
+    """Binary-file listing of the named files only, with their contents."""
+    if not paths:
+        return spark.createDataFrame([], "path string, content binary")
+    literal = [re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in paths]  # Spark takes paths for patterns
+    return spark.read.format("binaryFile").load(literal).select("path", "content")

@@ -47,16 +47,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, level0_path:
     mine = f"{status_root}/batch={epoch}"
     status = _read_or_none(spark, mine)
     if status is None:
-        files = batch.dropDuplicates(["path"])
         earlier = _read_or_none(spark, status_root)
-        if earlier is not None:
-            files = files.join(earlier.filter(F.col("batch") != epoch).select("path"), "path", "left_anti")
+        seen = None if earlier is None else earlier.filter(F.col("batch") != epoch)
         done = I._existing_recordings(spark, level0_path, known_level0)
-        I.plan_status(files, done, root=root).write.mode("overwrite").parquet(mine)
+        I.plan_status(batch, done, root=root, seen=seen).write.mode("overwrite").parquet(mine)
         status = spark.read.parquet(mine)
-    todo = status.filter(F.col("status") == "written").select("path")
-    rows = I.decode_level0(batch.dropDuplicates(["path"]).join(todo, "path", "left_semi"), root)
-    I.write_level0(rows, level0_path)
+    todo = status.filter(F.col("status") == "written")
+    I.write_files(I.open_listed(batch, todo, root), level0_path, root)
 
 
 def start_ingest(spark: SparkSession, landing: str, level0_path: str, status_root: str, checkpoint: str,
