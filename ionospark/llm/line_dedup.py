@@ -1,10 +1,10 @@
 """Removing runs of lines that an earlier document already has.
 
-Every line is hashed. Each window of lines with at least ``min_words`` words
-selects its smallest line hash as a fingerprint, so two places that share a run
-of so many words also share a fingerprint. Fingerprints are joined to the first
-place that has them, each match is extended line by line both ways, and runs of
-at least ``min_words`` words are deleted from the later place.
+Every line is hashed. The shortest runs of lines with at least ``min_words``
+words, from each line on and up to each line, are a document's windows. Every
+longer run is covered by windows inside it, so the lines to delete are those of
+all windows whose lines stand at an earlier place too. A window is found by the
+hash of all its lines: a common short line in it leads to no other place.
 """
 
 from __future__ import annotations
@@ -17,47 +17,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .hashing import BASE, mix
 from .tables import keep
 
 MIN_WORDS = 25
 
 
-def line_hashes(text: str) -> tuple[list[int], list[int]]:
+def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash and the number of words of every line."""
     lines = text.split("\n")
-    hashes = [int.from_bytes(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(),
-                             "little", signed=True) for line in lines]
-    return hashes, [len(line.split()) for line in lines]
-
-
-def winnow(hashes: list[int], words: list[int], min_words: int) -> list[int]:
-    """Positions of each window's smallest hash; a window is the shortest run from a line with min_words words."""
-    chosen, end, held = set(), 0, 0
-    minima: list[int] = []  # positions in the window whose hashes ascend
-    for start in range(len(hashes)):
-        while held < min_words and end < len(hashes):
-            held += words[end]
-            while minima and hashes[minima[-1]] > hashes[end]:
-                minima.pop()
-            minima.append(end)
-            end += 1
-        if held < min_words:
-            break
-        chosen.add(minima[0])
-        held -= words[start]
-        if minima[0] == start:
-            minima.pop(0)
-    return sorted(chosen)
-
-
-def extend(a: np.ndarray, b: np.ndarray, at: int, src: int) -> tuple[int, int]:
-    """The run [start, end) of a that equals b around a[at] == b[src]."""
-    n = min(at, src)
-    back = a[at - n:at][::-1] != b[src - n:src][::-1]
-    n_back = int(back.argmax()) if back.any() else n
-    n = min(len(a) - at, len(b) - src)
-    ahead = a[at:at + n] != b[src:src + n]
-    return at - n_back, at + (int(ahead.argmax()) if ahead.any() else n)
+    hashes = b"".join(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest() for line in lines)
+    return np.frombuffer(hashes, "<u8"), np.array([len(line.split()) for line in lines], np.int64)
+
+
+def windows(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the shortest runs with min_words words that begin or end at each line."""
+    before = np.r_[0, np.cumsum(words)]
+    n = len(words)
+    ends = np.searchsorted(before, before[:-1] + min_words)
+    starts = np.searchsorted(before, before[1:] - min_words, "right") - 1
+    ahead, back = np.flatnonzero(ends <= n), np.flatnonzero(starts >= 0)
+    both = np.unique(np.r_[ahead * (n + 1) + ends[ahead], starts[back] * (n + 1) + back + 1])
+    return both // (n + 1), both % (n + 1)
+
+
+def window_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the lines of each window, in their order."""
+    up, down = (np.cumprod(np.r_[np.uint64(1), np.full(len(hashes), base, np.uint64)])
+                for base in (BASE, pow(BASE, -1, 1 << 64)))
+    sums = np.r_[np.uint64(0), np.cumsum(hashes * up[:-1])]
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def merge(runs: list[dict]) -> list[dict]:
+    """The same lines as few runs in ascending order."""
+    out: list[dict] = []
+    for run in sorted(runs, key=lambda r: r["start"]):
+        if out and run["start"] <= out[-1]["end"]:
+            out[-1]["end"] = max(out[-1]["end"], run["end"])
+        else:
+            out.append(dict(run))
+    return out
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text"
@@ -69,41 +69,36 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "do
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {"id": [], "hashes": [], "words": [], "marks": []}
-            for i, text in zip(batch.column(0), batch.column(1), strict=True):
-                hashes, words = line_hashes(text.as_py())
-                for name, value in zip(rows, (i.as_py(), hashes, words, winnow(hashes, words, min_words)), strict=True):
-                    rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, schema)
+            for ids, texts in zip(*(_slices(batch.column(i)) for i in range(2)), strict=True):
+                hashes, words = zip(*(line_hashes(t.as_py()) for t in texts), strict=True)
+                found = [windows(w, min_words) for w in words]
+                starts, ends = (np.concatenate(c) for c in zip(*found, strict=True))
+                rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                begin = np.cumsum([0, *map(len, words)])[rows]  # where each window's document begins among all lines
+                keys = window_hashes(np.concatenate(hashes), begin + starts, begin + ends)
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(rows)), pa.array(keys.view(np.int64)), pa.array(starts.astype(np.int32)),
+                     pa.array(ends.astype(np.int32))], ["id", "hash", "start", "end"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = pa.schema([("id", docs.select(id_col).limit(0).toArrow().schema[0].type), ("hashes", pa.list_(pa.int64())),
-                        ("words", pa.list_(pa.int32())), ("marks", pa.list_(pa.int32()))])
-    lines = keep(docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col)
-                 .mapInArrow(split, f"id {id_type}, hashes array<long>, words array<int>, marks array<int>")
-                 .where(F.size("marks") > 0), "lines")
-    marks = lines.select("id", F.explode("marks").alias("at"), "hashes").select(
-        "id", "at", F.expr("hashes[at]").alias("hash"))
-    first = (marks.groupBy("hash").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("hash", F.col("first.id").alias("src"), F.col("first.at").alias("src_at")))
-    matches = (marks.join(first, "hash").where("id != src OR at != src_at")
-               .groupBy("id", "src").agg(F.collect_set(F.struct("at", "src_at")).alias("pairs")))
-    pairs = (matches.join(lines.select("id", "hashes", "words"), "id")
-             .join(lines.select(F.col("id").alias("src"), F.col("hashes").alias("src_hashes")), "src"))
+    places = keep(docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col)
+                  .mapInArrow(split, f"id {id_type}, hash long, start int, end int"), "line-windows")
+    first = keep(places.groupBy("hash").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+                 .where("n > 1").select("hash", F.col("first.id").alias("src"), F.col("first.start").alias("src_start")),
+                 "repeated-windows")
 
     @F.arrow_udf("array<struct<start: int, end: int>>")
-    def runs_of(hashes: pa.Array, words: pa.Array, src_hashes: pa.Array, pairs: pa.Array) -> pa.Array:
-        out = []
-        for own, n_words, theirs, places in zip(hashes, words, src_hashes, pairs, strict=True):
-            a, b = (x.values.to_numpy() for x in (own, theirs))
-            before = np.r_[0, np.cumsum(n_words.values.to_numpy())]
-            runs = {extend(a, b, p["at"], p["src_at"]) for p in places.as_py()}
-            out.append([{"start": s, "end": e} for s, e in sorted(runs) if before[e] - before[s] >= min_words])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-
-    return (pairs.select("id", runs_of("hashes", "words", "src_hashes", "pairs").alias("runs")).where(F.size("runs") > 0)
-            .groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
-            .withColumnRenamed("id", id_col))
+    def merged(runs: pa.Array) -> pa.Array:
+        return pa.array([merge(r) for r in runs.to_pylist()], pa.list_(pa.struct([("start", pa.int32()),
+                                                                                  ("end", pa.int32())])))
+
+    return (places.join(first, "hash").where("id != src OR start != src_start")
+            .groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+            .select(F.col("id").alias(id_col), merged("runs").alias("runs")))
+
+
+def _slices(column: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    return (column.slice(i, rows) for i in range(0, len(column), rows))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text",

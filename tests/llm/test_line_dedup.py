@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from ionospark.llm import line_dedup
 
 
@@ -40,6 +42,36 @@ def test_a_passage_stays_in_its_first_document_only(spark):
     assert line_dedup.remove_repeated_lines(df.limit(0)).count() == 0
 
 
+def test_frequent_lines_inside_a_repeated_passage(spark):
+    # made up for the tests: every line of the passage also stands in eight unrelated earlier documents
+    passage = [f"w{i} " * 6 + "end" for i in range(5)]
+    docs = [(i, passage[i % 5] + f"\nother {i}" * 12) for i in range(40)]
+    docs += [(50, "\n".join([*passage[:4], "x"])), (51, "\n".join(["y", *passage])), (52, "\n".join(["z", *passage]))]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(df).collect()}
+    # the first document with the first four lines lacks the fifth, which the second one has
+    assert kept == dict(docs[:41]) | {51: "y\n" + passage[4], 52: "z"}
+
+
+def test_all_lines_of_repeated_runs_go(spark):
+    rng = random.Random(3)
+    docs = [[rng.choice(["", "a", "b c", "d e f", "g h i j k"]) for _ in range(rng.randint(1, 12))] for _ in range(150)]
+    want, seen = {}, set()
+    for i, lines in enumerate(docs):
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                run = tuple(lines[start:end])
+                if sum(len(line.split()) for line in run) >= 8:
+                    if run in seen:
+                        gone.update(range(start, end))
+                    seen.add(run)
+        want[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    df = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in enumerate(docs)], "doc_id long, text string")
+    got = line_dedup.remove_repeated_lines(df, min_words=8, drop_emptied=False)
+    assert {r.doc_id: r.text for r in got.collect()} == want
+
+
 def test_windows_guarantee_a_common_fingerprint():
     rng = random.Random(2)
     for _ in range(200):
@@ -50,6 +82,6 @@ def test_windows_guarantee_a_common_fingerprint():
         for _ in range(2):
             around = [[(rng.randrange(50, 99), rng.randint(0, 9)) for _ in range(rng.randint(0, 6))] for _ in range(2)]
             lines = around[0] + run + around[1]
-            found = line_dedup.winnow([h for h, _ in lines], [w for _, w in lines], 20)
-            marks.append({lines[i][0] for i in found})
+            found = line_dedup.windows(np.array([w for _, w in lines]), 20)
+            marks.append({*line_dedup.window_hashes(np.array([h for h, _ in lines], np.uint64), *found).tolist()})
         assert marks[0] & marks[1]
