@@ -1,19 +1,21 @@
-"""Scoring texts with a hashed maximum-entropy language model.
+"""Scoring texts with a maximum-entropy language model.
 
 The probability of a word is that of its class given the words before it, times
 that of the word within its class. Words are classed by their ending. The class
-is predicted by a softmax over weights of hashed features: the previous word,
-the word before it (a skip) and both their endings together. Tasks take
-gradient steps on their own documents from common weights, and the mean of
-their updates gives the next common weights. The words within a class follow
-their counts over all training documents, which are joined to each block of
-documents by word.
+is predicted by a softmax over weights of features: the previous word, the word
+before it (a skip) and both their endings together. Every feature has weights
+of its own, in a table that is dealt out by feature and grows with the corpus.
+
+A block of documents takes gradient steps from the common weights of its own
+features, and the mean change over the blocks that saw a feature gives its next
+common weights. The words within a class follow their counts over all training
+documents. Counts and weights are joined to each block by word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,36 +24,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import mix, word_features
-from .packing import by_value, squeeze_ints, unsqueeze_ints
+from .packing import by_value, squeeze, squeeze_ints, unsqueeze, unsqueeze_ints
 from .tables import keep, partitions
 from .words import text_chunks
 
 CLASSES = 32
-FEATURE_BITS = 14
-ROUNDS = 2
-#: Texts are trained on and scored in batches of about so many bytes.
-BATCH_BYTES = 60_000
+#: Blocks take turns: those of a later turn start from what the earlier ones learned.
+TURNS = 2
+#: A gradient step covers so many tokens.
+BATCH_TOKENS = 10_000
 BLOCK_BYTES = 8_000_000
 #: A feature's step counts as if it had been seen so many times more, without an error.
 CAUTION = 20
-SLICES = 32
+#: Weights travel as multiples of 1 / STEPS.
+STEPS = 64
 DOCS = -1
-END = np.uint64(0x5EED0FE17D)
+END, START, BIAS = np.uint64(0x5EED0FE17D), np.uint64(0), np.uint64(0xB1A5)
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and classes of all tokens, their features, and how many each text has; every text ends with a token."""
+def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and endings of all tokens, and how many each text has; every text ends with a token."""
     words, counts, endings = word_features(texts)
     ends = np.cumsum(counts)
-    hashes, endings = np.insert(words, ends, END), np.insert(endings, ends, 0)
-    counts = counts + 1
-    classes = (1 + (mix(endings.astype(np.uint64)) % np.uint64(CLASSES - 1))).astype(np.int64)
-    classes[np.cumsum(counts) - 1] = 0
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts)
-    before = lambda values, n: np.where(place >= n, np.r_[np.zeros(n, values.dtype), values[:-n]][:len(values)], 0)
-    pair = (before(endings, 1).astype(np.uint64) << np.uint64(16)) | before(endings, 2)
-    features = np.stack([before(hashes, 1), before(hashes, 2) + np.uint64(1), pair + np.uint64(1 << 40)])
-    return hashes, classes, (mix(features) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32), counts
+    return np.insert(words, ends, END), np.insert(endings, ends, 0), counts + 1
+
+
+def classes_of(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    """The classes of words; the end of a text has class 0 to itself."""
+    return np.where(hashes == END, 0, 1 + (mix(endings.astype(np.uint64)) % np.uint64(CLASSES - 1)).astype(np.int64))
+
+
+def context(positions: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the ending pairs of a block, and the weight rows of each token's features.
+
+    ``positions`` are the tokens' places among the block's distinct words, whose
+    endings are given. A block's keys are its words, its pairs, the start of a
+    text and the bias. Each has two rows of weights: a word one as previous and
+    one as skipped word. The last row is the bias.
+    """
+    place = np.arange(len(positions)) - np.repeat(np.cumsum(counts) - counts, counts)
+    before = lambda values, n, start: np.where(
+        place >= n, np.r_[np.full(n, start, values.dtype), values[:-n]][:len(values)], start)
+    own = endings[positions].astype(np.uint32)
+    pairs, pair = np.unique((before(own, 1, 0) << np.uint32(16)) | before(own, 2, 0), return_inverse=True)
+    start = len(endings) + len(pairs)
+    rows = np.stack([2 * before(positions, 1, start), 2 * before(positions, 2, start) + 1, 2 * (len(endings) + pair)])
+    return mix(pairs.astype(np.uint64) + np.uint64(1 << 40)), rows
+
+
+def pack(rows: np.ndarray, seed: int | None = None) -> bytes:
+    """Rows of weights as compressed bytes; with a seed, rounded up or down at random, so that sums keep their mean."""
+    shift = np.float32(0.5) if seed is None else np.random.default_rng(seed).random(rows.shape, np.float32)
+    whole = np.clip(np.floor(rows * np.float32(STEPS) + shift), -16_000, 16_000).astype("<i2")
+    return squeeze(np.ascontiguousarray(((whole << 1) ^ (whole >> 15)).view(np.uint8).reshape(-1, 2).T).tobytes())
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    whole = np.ascontiguousarray(np.frombuffer(unsqueeze(data), np.uint8).reshape(2, -1).T).view("<u2").ravel()
+    return (((whole >> 1).astype("<i2") ^ -(whole & 1).astype("<i2")) / np.float32(STEPS)).reshape(-1, width)
 
 
 def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -78,38 +108,32 @@ def step(weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> None
         weights[own[order[cuts]]] += np.add.reduceat(error[order], cuts, axis=0) / (n[:, None] + CAUTION)
 
 
-def train(docs: DataFrame, id_col: str, text_col: str) -> np.ndarray:
-    """Class weights learned from all texts, each used in one round."""
-    weights = np.zeros(((1 << FEATURE_BITS) + 1, CLASSES), np.float32)
+def learn(weights: np.ndarray, classes: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Change the weights by steps over all tokens; returns each row's change, and 1 for the rows that were seen."""
+    own = weights.copy()
+    if len(classes) and not own[-1].any():  # start from the classes' own frequencies
+        own[-1] = np.log((np.bincount(classes, minlength=CLASSES) + 0.5) / len(classes))
+    for start in range(0, len(classes), BATCH_TOKENS):
+        step(own, classes[start:start + BATCH_TOKENS], features[:, start:start + BATCH_TOKENS])
+    seen = np.zeros((len(own), 1), np.float32)
+    seen[features.ravel()] = 1
+    seen[-1] = len(classes) > 0
+    return np.hstack([own - weights, seen])
 
-    def updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = weights.copy()
-        for batch in batches:
-            for texts in text_chunks(batch.column(0), BATCH_BYTES):
-                _, classes, features, _ = tokens(texts)
-                if not own[-1].any():  # start from the classes' own frequencies
-                    own[-1] = np.log((np.bincount(classes, minlength=CLASSES) + 0.5) / len(classes))
-                step(own, classes, features)
-        parts = np.array_split(own - weights, SLICES)
-        yield pa.table({"slice": pa.array(range(SLICES), pa.int32()), "n": pa.array([1] * SLICES, pa.int64()),
-                        "lane": pa.array([TaskContext.get().partitionId()] * SLICES, pa.int32()),
-                        "change": pa.array([p.tobytes() for p in parts], pa.binary())}).to_batches()[0]
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.float32) for c in table["change"])
-        return table.slice(0, 1).select(["slice"]).append_column("n", pa.array([sum(table["n"].to_pylist())], pa.int64())
-                                                                 ).append_column("change", pa.array([total.tobytes()]))
-
-    for r in range(ROUNDS):
-        own = docs.where(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == r).select(text_col)
-        changes = own.mapInArrow(updates, "slice int, n long, lane int, change binary")
-        lanes = math.isqrt(partitions(docs.sparkSession)) + 1  # sums in two steps, so that no task gets all updates
-        some = changes.withColumn("lane", F.pmod("lane", F.lit(lanes))).groupBy("slice", "lane").applyInArrow(
-            add, "slice int, n long, change binary")
-        rows = some.groupBy("slice").applyInArrow(add, "slice int, n long, change binary").orderBy("slice").collect()
-        if rows:
-            change = np.concatenate([np.frombuffer(row.change, np.float32) for row in rows])
-            weights = weights + change.reshape(weights.shape) / rows[0].n
+
+def common_weights(places: list[np.ndarray], changes: list[tuple[int, int, bytes]], n: int) -> np.ndarray:
+    """Weights of n keys: the mean change of each turn over the blocks that saw the row.
+
+    ``places`` are the keys of each block, and ``changes`` the turn, the block's
+    number in ``places`` and the packed changes.
+    """
+    weights = np.zeros((n, 2, CLASSES), np.float32)
+    for turn in range(TURNS):
+        total = np.zeros((n, 2, CLASSES + 1), np.float32)
+        for of, i, change in changes:
+            if of == turn:
+                total[places[i]] += unpack(change, CLASSES + 1).reshape(-1, 2, CLASSES + 1)
+        weights += total[..., :-1] / np.maximum(total[..., -1:], 1)
     return weights
 
 
@@ -124,63 +148,114 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     each time; null ids are allowed, and other columns are ignored.
     """
     n_parts = partitions(docs.sparkSession) * 4
-    weights = train(docs.where(F.col(training)), id_col, text_col)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
+        n = 0
         for batch in batches:
             at = 0
             for texts in text_chunks(batch.column(1), BLOCK_BYTES):
-                scored = [score_classes(part) for part in text_chunks(texts, BATCH_BYTES)]
-                hashes, classes, lengths, by_class = (np.concatenate(c) for c in zip(*scored, strict=True))
-                learned = np.repeat(batch.column(2).slice(at, len(texts)).fill_null(False).to_numpy(zero_copy_only=False),
-                                    lengths)
+                hashes, endings, lengths = tokens(texts)
+                learned = batch.column(2).slice(at, len(texts)).fill_null(False).to_numpy(zero_copy_only=False)
                 distinct, first, positions = np.unique(hashes, return_index=True, return_inverse=True)
-                counts = np.bincount(positions, learned, len(distinct)).astype(np.int64)
-                part = (distinct % np.uint64(n_parts)).astype(np.int32)
-                rows = [(DOCS, batch.column(0).slice(at, len(texts)), lengths.astype(np.int32).tobytes(),
-                         by_class.tobytes(), squeeze_ints(positions), squeeze_ints(part), None)]
-                rows += [(p, None, None, distinct[own].tobytes(), squeeze_ints(counts[own]), None,
-                          classes[first[own]].astype(np.uint8).tobytes()) for p, own in by_value(part)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(rows), pa.int64())]
-                    + [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
-                block, at = block + 1, at + len(texts)
-
-    def score_classes(texts: pa.Array) -> tuple[np.ndarray, ...]:
-        hashes, classes, features, lengths = tokens(texts)
-        logs = np.empty(len(hashes))
-        for start in range(0, len(hashes), 1 << 17):  # a very long text is scored piece by piece
-            own = slice(start, start + (1 << 17))
-            p = class_probabilities(weights, features[:, own])
-            logs[own] = np.log10(np.maximum(p[np.arange(len(p)), classes[own]], 1e-30))
-        return hashes, classes, lengths, np.add.reduceat(logs, np.cumsum(lengths) - lengths)
+                endings = endings[first]
+                pairs, features = context(positions, endings, lengths)
+                keys = np.r_[distinct, pairs, START, BIAS]
+                classes = np.zeros(len(keys), np.uint8)
+                classes[:len(distinct)] = classes_of(distinct, endings)
+                counts = np.bincount(positions, np.repeat(learned, lengths), len(keys)).astype(np.int64)
+                part = (keys % np.uint64(n_parts)).astype(np.int32)
+                block, turn = (task << 32) + n, (task + n) % TURNS
+                yield pa.RecordBatch.from_pylist([{
+                    "block": block, "turn": turn, "part": DOCS, "ids": batch.column(0).slice(at, len(texts)).to_pylist(),
+                    "lengths": lengths.astype(np.int32).tobytes(), "positions": squeeze_ints(positions),
+                    "parts": squeeze_ints(part), "endings": squeeze(endings.astype("<u2").tobytes()),
+                    "learned": learned.tobytes()}], schema)
+                change = None
+                if turn == 0:
+                    change = change_of(np.zeros((2 * len(keys), CLASSES), np.float32), classes[positions], features,
+                                       np.repeat(learned, lengths))
+                for p, own in by_value(part):
+                    yield pa.RecordBatch.from_pylist([{
+                        "block": block, "turn": turn, "part": p, "hashes": keys[own].tobytes(),
+                        "counts": squeeze_ints(counts[own]), "classes": classes[own].tobytes(),
+                        "change": None if change is None else pack(change[own], block + p)}], schema)
+                n, at = n + 1, at + len(texts)
 
-    types = [pa.int32(), pa.list_(docs.select(id_col).limit(0).toArrow().schema[0].type), *[pa.binary()] * 5]
-    # of words: "scores" holds their hashes, "positions" their counts in this block, "classes" their classes
-    names = ["block", "part", "ids", "lengths", "scores", "positions", "parts", "classes"]
+    def change_of(weights: np.ndarray, classes: np.ndarray, features: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """What a block's training tokens change, by key."""
+        return learn(weights, classes[learned].astype(np.int64), features[:, learned]).reshape(-1, 2, CLASSES + 1)
+
+    schema = pa.schema([("block", pa.int64()), ("turn", pa.int32()), ("part", pa.int32()),
+                        ("ids", pa.list_(docs.select(id_col).limit(0).toArrow().schema[0].type)),
+                        *((name, pa.binary()) for name in ("lengths", "positions", "parts", "endings", "learned",
+                                                           "hashes", "counts", "classes", "change"))])
     blocks = keep(docs.select(id_col, text_col, training).mapInArrow(
-        split, f"block long, part int, ids array<{id_type}>, lengths binary, scores binary, positions binary, "
-               "parts binary, classes binary"), "scored-blocks")
-
-    def total(table: pa.Table) -> pa.Table:
-        """Counts over all blocks for each block's words, and the part's totals by class."""
-        hashes = [np.frombuffer(h, np.uint64) for h in table["scores"].to_pylist()]
-        own = [unsqueeze_ints(c) for c in table["positions"].to_pylist()]
-        distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        counts = np.bincount(place, np.concatenate(own), len(distinct)).astype(np.int64)
-        classes = np.frombuffer(b"".join(table["classes"].to_pylist()), np.uint8)[first]
-        sums = np.stack([np.bincount(classes, counts, CLASSES), np.bincount(classes, counts > 0, CLASSES)])
-        ends = np.cumsum([len(h) for h in hashes])
-        back = [squeeze_ints(counts[place[e - len(h):e]]) for h, e in zip(hashes, ends, strict=True)]
-        listed = [sums.astype(np.int64).ravel().tolist()] + [None] * (len(back) - 1)
-        return pa.table({"block": table["block"], "part": table["part"], "classes": table["classes"],
-                         "counts": pa.array(back, pa.binary()), "sums": pa.array(listed, pa.list_(pa.int64()))})
-
-    words = keep(blocks.where(F.col("part") != DOCS).select("block", "part", "scores", "positions", "classes")
-                 .groupBy("part").applyInArrow(
-                     total, "block long, part int, classes binary, counts binary, sums array<long>"), "word-counts")
+        split, f"block long, turn int, part int, ids array<{id_type}>, lengths binary, positions binary, parts binary, "
+               "endings binary, learned binary, hashes binary, counts binary, classes binary, change binary"),
+        "scored-blocks")
+    texts, keyed = blocks.where(F.col("part") == DOCS), blocks.where(F.col("part") != DOCS).select(
+        "block", "turn", "part", "hashes", "counts", "classes", "change")
+
+    def total(turn: int | None) -> Callable[[pa.Table], pa.Table]:
+        """Counts and weights over all blocks for the keys of each block, or of one turn's, and totals by class."""
+        def of_part(table: pa.Table) -> pa.Table:
+            rows = table.to_pylist()
+            own = [r for r in rows if r["hashes"] is not None]
+            hashes = [np.frombuffer(r["hashes"], np.uint64) for r in own]
+            distinct, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            counts = np.bincount(place, np.concatenate([unsqueeze_ints(r["counts"]) for r in own]),
+                                 len(distinct)).astype(np.int64)
+            classes = np.frombuffer(b"".join(r["classes"] for r in own), np.uint8)[first]
+            sums = np.stack([np.bincount(classes, counts, CLASSES), np.bincount(classes, counts > 0, CLASSES)])
+            places = np.split(place, np.cumsum([len(h) for h in hashes])[:-1])
+            number = {r["block"]: i for i, r in enumerate(own)}
+            weights = common_weights(places, [(r["turn"], number[r["block"]], r["change"]) for r in rows
+                                              if r["change"] is not None], len(distinct))
+            out = [{"block": r["block"], "part": r["part"], "classes": r["classes"],
+                    "counts": squeeze_ints(counts[at]), "weights": pack(weights[at]), "sums": None}
+                   for r, at in zip(own, places, strict=True) if turn is None or r["turn"] == turn]
+            if out:
+                out[0]["sums"] = sums.astype(np.int64).ravel().tolist()
+            return pa.Table.from_pylist(out, pa.schema([
+                ("block", pa.int64()), ("part", pa.int32()), ("classes", pa.binary()), ("counts", pa.binary()),
+                ("weights", pa.binary()), ("sums", pa.list_(pa.int64()))]))
+        return of_part
+
+    def joined(row: dict, side: pa.Table) -> tuple[np.ndarray, ...]:
+        """A block's counts, classes and weights by key, and its tokens' lengths, positions and features."""
+        side = side.sort_by("part")
+        order = np.argsort(unsqueeze_ints(row["parts"]), kind="stable")
+        counts, classes = np.empty((2, len(order)), np.int64)
+        counts[order] = np.concatenate([unsqueeze_ints(c) for c in side["counts"].to_pylist()])
+        classes[order] = np.frombuffer(b"".join(side["classes"].to_pylist()), np.uint8)
+        weights, at = np.empty((len(order), 2 * CLASSES), np.float32), 0
+        for packed in side["weights"]:
+            own = unpack(packed.as_py(), 2 * CLASSES)
+            weights[order[at:at + len(own)]] = own
+            at += len(own)
+        positions, lengths = unsqueeze_ints(row["positions"]), np.frombuffer(row["lengths"], np.int32).astype(np.int64)
+        features = context(positions, np.frombuffer(unsqueeze(row["endings"]), "<u2"), lengths)[1]
+        return counts, classes, weights.reshape(-1, CLASSES), lengths, positions, features
+
+    def train(docs_side: pa.Table, words_side: pa.Table) -> pa.Table:
+        row = docs_side.to_pylist()[0]
+        _, classes, weights, lengths, positions, features = joined(row, words_side)
+        change = change_of(weights, classes[positions], features,
+                           np.repeat(np.frombuffer(row["learned"], bool), lengths))
+        return pa.Table.from_pylist([
+            {"block": row["block"], "turn": row["turn"], "part": p, "change": pack(change[own], row["block"] + p)}
+            for p, own in by_value(unsqueeze_ints(row["parts"]))],
+            pa.schema([schema.field(c) for c in ("block", "turn", "part", "change")]))
+
+    dealt = "block long, part int, classes binary, counts binary, weights binary, sums array<long>"
+    for turn in range(1, TURNS):
+        start = keyed.groupBy("part").applyInArrow(total(turn), dealt).drop("sums")
+        changes = keep(texts.where(F.col("turn") == turn).groupBy("block").cogroup(start.groupBy("block")).applyInArrow(
+            train, "block long, turn int, part int, change binary"), "weight-changes")
+        keyed = keyed.unionByName(changes, allowMissingColumns=True)
+    words = keep(keyed.groupBy("part").applyInArrow(total(None), dealt), "word-counts")
     sums = words.where(F.col("sums").isNotNull()).select(F.posexplode("sums").alias("i", "n")).groupBy("i").agg(
         F.sum("n")).collect()
     n_class, v_class = np.zeros(2 * CLASSES, np.int64).reshape(2, -1)
@@ -189,12 +264,12 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     n_all, v_all = int(n_class.sum()), int(v_class.sum())
 
     def finish(docs_side: pa.Table, words_side: pa.Table) -> pa.Table:
-        row, side = docs_side.to_pylist()[0], words_side.sort_by("part")
-        order = np.argsort(unsqueeze_ints(row["parts"]), kind="stable")
-        counts, classes = np.empty((2, len(order)), np.int64)
-        counts[order] = np.concatenate([unsqueeze_ints(c) for c in side["counts"].to_pylist()])
-        classes[order] = np.frombuffer(b"".join(side["classes"].to_pylist()), np.uint8)
-        positions, lengths = unsqueeze_ints(row["positions"]), np.frombuffer(row["lengths"], np.int32).astype(np.int64)
+        counts, classes, weights, lengths, positions, features = joined(docs_side.to_pylist()[0], words_side)
+        by_class = np.empty(len(positions))
+        for start in range(0, len(positions), BATCH_TOKENS):
+            own = slice(start, start + BATCH_TOKENS)
+            p = class_probabilities(weights, features[:, own])
+            by_class[own] = np.log10(np.maximum(p[np.arange(len(p)), classes[positions[own]]], 1e-30))
         starts = np.cumsum(lengths) - lengths
         of_text = lambda values: np.add.reduceat(values[positions], starts)
         log_count = np.log10(counts + 1)
@@ -202,10 +277,10 @@ def score_texts(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
         return pa.Table.from_arrays([
             docs_side["ids"].combine_chunks().flatten(), pa.array(lengths), pa.array(of_text((counts > 0).astype(np.int64))),
             pa.array([n_all] * len(lengths), pa.int64()), pa.array(of_text(log_count - math.log10(n_all + v_all + 1))),
-            pa.array(np.frombuffer(row["scores"]) + of_text(within))],
+            pa.array(np.add.reduceat(by_class, starts) + of_text(within))],
             [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (blocks.where(F.col("part") == DOCS).drop("part", "classes").groupBy("block")
+    return (texts.select("block", "ids", "lengths", "positions", "parts", "endings").groupBy("block")
             .cogroup(words.drop("sums").groupBy("block")).applyInArrow(
                 finish, f"`{id_col}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, "
                         "score double"))

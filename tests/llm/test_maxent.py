@@ -43,12 +43,37 @@ def test_scores(spark):
 
 
 def test_class_probabilities_sum_to_one():
-    weights = np.random.default_rng(0).normal(size=((1 << maxent.FEATURE_BITS) + 1, maxent.CLASSES)).astype(np.float32)
-    _, classes, features, counts = maxent.tokens(pa.array(["a b c", None, "d"]))
+    hashes, endings, counts = maxent.tokens(pa.array(["a b c", None, "d"]))
+    classes = maxent.classes_of(hashes, endings)
     assert counts.tolist() == [4, 1, 2] and (classes[[3, 4, 6]] == 0).all() and (classes[[0, 1, 2, 5]] > 0).all()
+    distinct, first, positions = np.unique(hashes, return_index=True, return_inverse=True)
+    pairs, features = maxent.context(positions, endings[first], counts)
+    weights = np.random.default_rng(0).normal(size=(2 * (len(distinct) + len(pairs) + 2), maxent.CLASSES)).astype(np.float32)
     assert np.allclose(maxent.class_probabilities(weights, features).sum(axis=1), 1, atol=1e-5)
 
 
+def test_every_word_has_weights_of_its_own():
+    words = [f"w{i}" for i in range(40_000)]
+    hashes, endings, counts = maxent.tokens(pa.array([" ".join(words)]))
+    distinct, first, positions = np.unique(hashes, return_index=True, return_inverse=True)
+    _, (previous, skipped, pair) = maxent.context(positions, endings[first], counts)
+    assert len(np.unique(previous)) == len(words) + 1 and len(np.unique(skipped)) == len(words)
+    assert not {*previous} & {*skipped} and not {*pair} & {*previous, *skipped}
+
+
+def test_a_change_is_the_mean_over_the_blocks_that_saw_the_feature():
+    change = np.zeros((3, 2, maxent.CLASSES + 1), np.float32)
+    change[0, 0, [5, -1]] = 0.5, 1
+    change[1, 1, [7, -1]] = -2, 1
+    packed = maxent.pack(change, 1)
+    assert (maxent.unpack(packed, maxent.CLASSES + 1).reshape(change.shape) == change).all()
+    none = maxent.pack(np.zeros_like(change))
+    weights = maxent.common_weights([np.array([0, 1, 2]), np.array([1, 3, 4])], [(0, 0, packed), (0, 1, none), (1, 1, packed)], 5)
+    want = np.zeros_like(weights)
+    want[0, 0, 5], want[1, 1, 7], want[1, 0, 5], want[3, 1, 7] = 0.5, -2, 0.5, -2
+    assert (weights == want).all()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, learn boolean")
     assert maxent.score_texts(df, "learn").count() == 0
