@@ -161,7 +161,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes = keep(set_sizes(docs, id_col, text_col), "set-sizes")
     sets = sizes.where("n > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("n").alias("n"))
     possible = keep(sets.join(shared_shingles(docs, id_col, text_col), "key")
-                    .where("id IS NOT NULL AND 4 * n_shared >= 3 * n"), "possible-sets")
+                    .where("4 * n_shared >= 3 * n"), "possible-sets")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _by_chunk(batches):
@@ -170,7 +170,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [pa.array(keys), pa.ListArray.from_arrays(np.r_[0, np.cumsum(n)].astype(np.int32),
                                                           hashes.view(np.int64))], ["key", "shingles"])
 
-    texts = docs.select(id_col, text_col).join(possible.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
+    ids = possible.select(F.col("id").alias("_id")).distinct()  # null stands for all rows without an id
+    texts = docs.select(id_col, text_col).join(ids, F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
     found = texts.mapInArrow(shingles, "key long, shingles array<long>").dropDuplicates(["key"])
     nodes = keep(possible.join(found, "key"), "sets")
 

@@ -57,6 +57,14 @@ def test_groups_equal_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, _, c in got} | {None}
 
 
+def test_a_text_without_an_id_links_its_neighbours(spark):
+    # made up for the tests: the first and last text share too little, but each enough with the one between them
+    part = lambda start: " ".join(f"w{i}" for i in range(start, start + 104))
+    docs = [(1, part(0)), (None, part(10)), (2, part(20)), (3, "something else entirely in this text")]
+    got = jaccard.similar_groups(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(((r.doc_id, r.component_id) for r in got.collect()), key=str) == [(1, 1), (2, 1), (3, 3), (None, 1)]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.similar_groups(df).count() == 0
