@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, jaccard, language_id, line_dedup, maxent, neighbours, suffix_dedup, token_counts, warc
+from . import (bpe, decontaminate, jaccard, language_id, lattice_dedup, line_dedup, maxent, neighbours, suffix_dedup,
+               token_counts, warc)
 from .tables import read_table, shared_path
 from .words import read_spec
 
@@ -92,6 +93,11 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
 
 
+def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every embedding, by cosine, and how many others it links to."""
+    return lattice_dedup.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents").withColumn("learn", ~held_out(7))
