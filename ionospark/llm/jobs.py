@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, decontaminate, jaccard, language_id, lattice_dedup, line_dedup, maxent, neighbours, suffix_dedup,
-               token_counts, warc)
+from . import (alignment, bpe, decontaminate, jaccard, language_id, lattice_dedup, line_dedup, maxent, neighbours,
+               suffix_dedup, token_counts, warc)
 from .tables import read_table, shared_path
 from .words import read_spec
 
@@ -98,6 +98,14 @@ def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return lattice_dedup.similar_vectors(read_table(spark, folder, "embeddings"))
 
 
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    spec = read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return alignment.align_documents(read_table(spark, folder, "documents"), spec, model, with_groups=False)
+
+
 def score_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of every document, learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents").withColumn("learn", ~held_out(7))
