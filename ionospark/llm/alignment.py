@@ -31,9 +31,9 @@ from .words import text_chunks
 
 #: Texts aligned at a time, and texts whose pairs of ids are listed together.
 CHUNK_BYTES = 1_000_000
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 #: Windows remembered by a task before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -95,7 +95,7 @@ class Aligner:
         self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
         self.groups: list[str] = []
         self.n_groups: list[int] = []
-        self.links: list[list[int]] = []
+        self.links: list[tuple[int, ...]] = []
 
     def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> int:
         """The number under which the alignment of two id tuples is remembered."""
@@ -120,7 +120,7 @@ class Aligner:
         found = self.known[a, b] = len(self.groups)
         self.groups.append(";".join(names))
         self.n_groups.append(len(names))
-        self.links.append(links)
+        self.links.append(tuple(links))
         return found
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
@@ -185,7 +185,8 @@ class Aligner:
         for i in range(n_texts):
             low, high = ends[i], ends[i + 1]
             yield (int(sizes[0][i]), int(sizes[1][i]), int(groups[low:high].sum()),
-                   ";".join(map(names.__getitem__, number[low:high])), pairs[cuts[i]:cuts[i + 1]], times[cuts[i]:cuts[i + 1]])
+                   ";".join(map(names.__getitem__, number[low:high])), pairs[cuts[i]:cuts[i + 1]].copy(),
+                   times[cuts[i]:cuts[i + 1]].astype(np.int32))
 
 
 def align_documents(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc_id", text_col: str = "text",
