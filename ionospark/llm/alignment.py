@@ -91,6 +91,8 @@ class Aligner:
     def __init__(self, spec: str, model: bytes):
         self.tokenizers = ByteTokenizer(spec), PieceTokenizer(model)
         self.lengths = [np.array([len(p) for p in t.pieces], np.int64) for t in self.tokenizers]
+        self.sizes = [n.tolist() for n in self.lengths]
+        self.digits = list(map(str, range(max(map(len, self.sizes)))))
         self.spaced = [np.array([p.startswith(b" ") for p in t.pieces]) for t in self.tokenizers]
         self.known: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
         self.groups: list[str] = []
@@ -102,26 +104,36 @@ class Aligner:
         found = self.known.get((a, b))
         if found is not None:
             return found
-        pieces_a, pieces_b = (t.pieces for t in self.tokenizers)
+        digits = self.digits
+        if len(a) == 1 or len(b) == 1:  # no end to share within
+            names = [f"{','.join([digits[x] for x in a])}|{','.join([digits[y] for y in b])}"]
+            links = [(x << 32) + y for x in a for y in b]
+        else:
+            names, links = self._groups(a, b)
+        found = self.known[a, b] = len(self.groups)
+        self.groups.append(";".join(names))
+        self.n_groups.append(len(names))
+        self.links.append(tuple(links))
+        return found
+
+    def _groups(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[list[str], list[int]]:
+        """The groups of a window as text, and its linked pairs of ids."""
+        digits, (size_a, size_b) = self.digits, self.sizes
         names, links = [], []
         i = j = first_a = first_b = end_a = end_b = 0
         while i < len(a) or j < len(b):
             if end_a <= end_b:
-                end_a += len(pieces_a[a[i]])
+                end_a += size_a[a[i]]
                 i += 1
             else:
-                end_b += len(pieces_b[b[j]])
+                end_b += size_b[b[j]]
                 j += 1
             if end_a == end_b:
                 own, other = a[first_a:i], b[first_b:j]
-                names.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
+                names.append(f"{','.join([digits[x] for x in own])}|{','.join([digits[y] for y in other])}")
                 links += [(x << 32) + y for x in own for y in other]
                 first_a, first_b = i, j
-        found = self.known[a, b] = len(self.groups)
-        self.groups.append(";".join(names))
-        self.n_groups.append(len(names))
-        self.links.append(tuple(links))
-        return found
+        return names, links
 
     def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
         """Per text: tokens of both, groups, their text, and the distinct pairs of ids with their numbers of links."""
