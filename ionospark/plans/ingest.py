@@ -23,16 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ..functions.timefn import gps_time as gps_time_expr
-from ..sources.rawlogs import (ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, kind_of, read_files, read_raw,
-                               recording_of, scan_archive, version_of)
+from ..sources.rawlogs import (ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, kind_of, read_raw, recording_of,
+                               scan_archive, version_of)
 
 LEVEL0_COLUMNS = ["recording", "seq", "datetime", "leap", "cons", "svid", "elev", "azim",
                   "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "rng1", "rng2", "rng3", "lon", "lat", "hei"]
 STATUS_COLUMNS = ["path", "recording", "kind", "version", "status", "n_records"]
-#: Files opened in one pass. Their paths are sent to every task, or listed again on the driver.
+#: Files opened in one pass, where the listing holds their contents. Their paths are sent to every task.
 FILES_PER_PASS = 200_000
 
-#: Yields the wanted files of a listing with their contents: (listing, wanted, root) -> passes.
+#: Yields the wanted files of a listing, ready to be read: (listing, wanted, root) -> passes.
 Opener = Callable[[DataFrame, DataFrame, str], Iterator[DataFrame]]
 
 
@@ -68,8 +68,8 @@ def compact_level0(records: DataFrame) -> DataFrame:
     return rows.select(*LEVEL0_COLUMNS)
 
 
-def decode_level0(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
-    return compact_level0(with_gps_time(read_raw(listing, root)))
+def decode_level0(listing: DataFrame, root: str = ARCHIVE_PREFIX, checked: bool = False) -> DataFrame:
+    return compact_level0(with_gps_time(read_raw(listing, root, checked)))
 
 
 def _existing_recordings(spark: SparkSession, level0_path: str, known: DataFrame | None) -> DataFrame:
@@ -109,15 +109,18 @@ def open_listed(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFI
         yield files.dropDuplicates(["path"]) if copies > 1 else files
 
 
-def open_archived(listing: DataFrame, wanted: DataFrame, root: str) -> Iterator[DataFrame]:
-    """Wanted files of an archive folder; no other file is opened."""
-    wanted = wanted.select("path").distinct()
-    for paths in _passes(wanted, wanted.count(), root):
-        yield read_files(listing.sparkSession, [row.path for row in paths.collect()])
+def open_archived(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFIX) -> Iterator[DataFrame]:
+    """Wanted files of a listing without contents; each path once. The tasks that read them open them."""
+    yield listing.select("path", "length").join(wanted.select("path").distinct(), "path", "left_semi").distinct()
+
+
+def open_files(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFIX) -> Iterator[DataFrame]:
+    """Wanted files, from the listing where it holds their contents."""
+    return (open_listed if "content" in listing.columns else open_archived)(listing, wanted, root)
 
 
 def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False, root: str = ARCHIVE_PREFIX,
-                opener: Opener = open_listed, seen: DataFrame | None = None) -> DataFrame:
+                opener: Opener = open_files, seen: DataFrame | None = None) -> DataFrame:
     """One status row per path: skipped_type, skipped_done, failed or written (to be written).
 
     Paths in ``seen`` get no row. Only files that their names do not settle are opened.
@@ -148,7 +151,7 @@ def write_level0(rows: DataFrame, level0_path: str) -> None:
 def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
                   known_level0: DataFrame | None = None, overwrite: bool = False,
                   status_path: str | None = None, root: str = ARCHIVE_PREFIX,
-                  opener: Opener = open_listed) -> DataFrame:
+                  opener: Opener = open_files) -> DataFrame:
     """Decode the archive listing into the level 0 table at ``level0_path``; return status rows.
 
     ``known_level0`` names recordings already converted elsewhere (skipped
@@ -166,11 +169,11 @@ def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
 def write_files(opened: Iterator[DataFrame], level0_path: str, root: str = ARCHIVE_PREFIX) -> None:
     """Decode opened files into the level 0 table, pass by pass."""
     for files in opened:
-        write_level0(decode_level0(files, root), level0_path)
+        write_level0(decode_level0(files, root, checked=True), level0_path)
 
 
 def ingest_archive(spark: SparkSession, archive: str, level0_path: str, overwrite: bool = False,
                    status_path: str | None = None) -> DataFrame:
     """Convert the raw logs below a folder; a rerun opens only files whose recording is missing."""
     return ingest_level0(spark, scan_archive(spark, archive), level0_path, overwrite=overwrite,
-                         status_path=status_path, root=archive.rstrip("/") + "/", opener=open_archived)
+                         status_path=status_path, root=archive.rstrip("/") + "/")

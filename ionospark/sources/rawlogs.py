@@ -1,10 +1,11 @@
 """Raw receiver log decoding as a distributed scan.
 
-Input is a binary-file listing (``path``, ``modification_time``, ``length``,
-``content``), as ``spark.read.format("binaryFile")`` returns it for an
-archive. Each task decodes the files of its partition with NumPy record
-layouts (no per-record Python) and yields Arrow batches of bounded size, so a
-large log never becomes one huge batch.
+Input is a listing of files: ``path`` and ``length``, and ``content`` where the
+listing holds the files themselves. A log may have any size, as no task holds
+one whole. It is cut into parts between records: an unzipped log on disk into
+byte ranges, which the tasks open on their own, any other log while it streams
+through one task. The parts are dealt over all tasks and decoded with NumPy
+record layouts (no per-record Python).
 
 Formats:
 
@@ -21,16 +22,20 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ARCHIVE_PREFIX = "file:///archive/raw/"
 KNOWN_VERSIONS = (324, 325, 326)
-BATCH_ROWS = 200_000
+#: About so many bytes of a log are read, sent and decoded at a time.
+PART_BYTES = 8 << 20
 
 # 96-byte v325 record: field, little-endian type, byte offset.
 V325_LAYOUT = [
@@ -131,17 +136,36 @@ def _version(path: str) -> int | None:
     return int(found[-1]) if found else None
 
 
-def file_bytes(path: str, content: bytes) -> bytes | None:
-    """The log bytes of a file: the content, or the zip member named as the archive."""
-    if path.endswith(".bin.zip"):
-        member = path.rsplit("/", 1)[-1][: -len(".zip")]
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                return zf.read(member)
-        except (zipfile.BadZipFile, KeyError, OSError, EOFError, zipfile.LargeZipFile, ValueError, zlib.error,
-                RuntimeError, NotImplementedError):  # the last two: encrypted, or an unknown compression
-            return None
-    return content
+#: What a damaged, encrypted or unknown archive raises when it is read.
+BROKEN_ZIP = (zipfile.BadZipFile, KeyError, OSError, EOFError, zipfile.LargeZipFile, ValueError, zlib.error,
+              RuntimeError, NotImplementedError)
+
+
+def open_file(path: str, content: bytes | None = None) -> BinaryIO:
+    """The file's bytes as a stream that can jump, from its content or from where it lies."""
+    if content is not None:
+        return io.BytesIO(content)
+    from pyarrow import fs
+
+    if ":" not in path.split("/", 1)[0] or path.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file(local_form(path))
+    store, place = fs.FileSystem.from_uri(path)
+    return store.open_input_file(place)
+
+
+@contextmanager
+def open_log(path: str, content: bytes | None = None) -> Iterator[tuple[BinaryIO, int]]:
+    """The log in a file, unzipped while it is read, and its length in bytes."""
+    with open_file(path, content) as file:
+        if not path.endswith(".bin.zip"):
+            size = file.seek(0, io.SEEK_END)
+            file.seek(0)
+            yield file, size
+            return
+        with zipfile.ZipFile(file) as archive:
+            member = archive.getinfo(path.rsplit("/", 1)[-1][: -len(".zip")])  # named as the archive
+            with archive.open(member) as log:
+                yield log, member.file_size
 
 
 def _structured(layout, size):
@@ -153,65 +177,102 @@ V325_DTYPE = _structured(V325_LAYOUT, V325_SIZE)
 V326_DTYPE = _structured(V326_LAYOUT, V326_SIZE)
 
 
-def record_count(version: int | None, data: bytes | None) -> int | None:
-    """Number of records, or None when the bytes are not a whole number of records."""
-    if data is None or version not in KNOWN_VERSIONS:
+#: Header length and record length of the binary formats.
+LAYOUT_SIZES = {325: (0, V325_SIZE), 326: (V326_HEADER, V326_SIZE)}
+
+
+def whole_records(version: int, size: int) -> int | None:
+    """Number of records in a binary log of ``size`` bytes, or None if the last one is cut off."""
+    header, record = LAYOUT_SIZES[version]
+    body = size - header
+    return body // record if body >= 0 and body % record == 0 else None
+
+
+def text_parts(log: BinaryIO) -> Iterator[list[str]]:
+    """The non-blank lines of a text log, some at a time."""
+    rest = b""
+    while data := log.read(PART_BYTES):
+        data = rest + data
+        end = data.rfind(b"\n") + 1
+        rest = data[end:]
+        yield [line for line in data[:end].decode("utf-8").splitlines() if line.strip()]
+    yield [line for line in rest.decode("utf-8").splitlines() if line.strip()]
+
+
+def count_records(path: str, length: int | None, content: bytes | None = None) -> int | None:
+    """Number of records of a log, or None if it is damaged, cut off or of an unknown version.
+
+    An unzipped binary log is judged by its length; others are read once, in parts.
+    """
+    version = _version(path)
+    if version not in KNOWN_VERSIONS:
         return None
-    if version == 325:
-        return len(data) // V325_SIZE if len(data) % V325_SIZE == 0 else None
-    if version == 326:
-        body = len(data) - V326_HEADER
-        return body // V326_SIZE if body >= 0 and body % V326_SIZE == 0 else None
+    if version != 324 and not path.endswith(".zip"):
+        return whole_records(version, len(content) if content is not None else length or 0)
     try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
+        with open_log(path, content) as (log, size):
+            if version == 324:
+                return sum(map(len, text_parts(log)))
+            count = whole_records(version, size)
+            while count is not None and log.read(PART_BYTES):  # reading to the end checks the archive's checksum
+                pass
+            return count
+    except BROKEN_ZIP:
         return None
-    return sum(1 for line in text.splitlines() if line.strip())
 
 
-def _decode_binary(version: int, data: bytes) -> dict[str, np.ndarray]:
-    if version == 325:
-        rec = np.frombuffer(data, dtype=V325_DTYPE)
-        return {f: rec[f] for f, _, _ in V325_LAYOUT}
-    week = int(np.frombuffer(data, dtype="<i4", count=1, offset=V326_WEEK_OFFSET)[0])
-    rec = np.frombuffer(data, dtype=V326_DTYPE, offset=V326_HEADER)
-    out = {f: rec[f] for f, _, _ in V326_LAYOUT}
-    out["week"] = np.full(len(rec), week, dtype=np.int32)
+def cut_log(path: str, length: int | None, content: bytes | None = None, checked: bool = False) -> Iterator[dict]:
+    """Parts of a sound log: the first record's position, the GPS week of the header, and the bytes.
+
+    Parts of an unzipped binary log outside the listing carry their number of
+    records instead of bytes. A log that is not sound has no parts; ``checked``
+    ones are known to be.
+    """
+    version = _version(path)
+    if not checked and not count_records(path, length, content):
+        return
+    with open_log(path, content) as (log, size):
+        if version == 324:
+            first = 0
+            for lines in text_parts(log):
+                if lines:
+                    yield {"first": first, "body": "\n".join(lines).encode()}
+                first += len(lines)
+            return
+        header, record = LAYOUT_SIZES[version]
+        head = log.read(header)
+        week = int(np.frombuffer(head, "<i4", 1, V326_WEEK_OFFSET)[0]) if header else None
+        n, step = whole_records(version, size), max(1, PART_BYTES // record)
+        for first in range(0, n, step):
+            part = {"first": first, "week": week, "n": min(step, n - first)}
+            if content is not None or path.endswith(".zip"):
+                part["body"] = log.read(part["n"] * record)
+            yield part
+
+
+def _decode_binary(version: int, data: bytes, week: int | None) -> dict[str, np.ndarray]:
+    layout, kind = (V325_LAYOUT, V325_DTYPE) if version == 325 else (V326_LAYOUT, V326_DTYPE)
+    rec = np.frombuffer(data, dtype=kind)
+    out = {f: rec[f] for f, _, _ in layout}
+    if version == 326:
+        out["week"] = np.full(len(rec), week, dtype=np.int32)
     return out
 
 
 def _decode_text(data: bytes) -> dict[str, np.ndarray]:
-    lines = [ln.split() for ln in data.decode("utf-8").splitlines() if ln.strip()]
-    out = {}
-    for name, pos in V324_FIELDS:
-        col = [ln[pos] if pos < len(ln) else None for ln in lines]
-        out[name] = pd.to_numeric(pd.Series(col, dtype=object), errors="coerce").to_numpy(dtype=float)
-    return out
+    fields = pd.Series(data.decode("utf-8").splitlines(), dtype=object).str.split()
+    return {name: pd.to_numeric(fields.str[pos], errors="coerce").to_numpy(dtype=float) for name, pos in V324_FIELDS}
 
 
-def decode_file(path: str, content: bytes, root: str = ARCHIVE_PREFIX) -> Iterator[pd.DataFrame]:
-    """Decoded records of one file as pandas batches (nothing for unusable files)."""
-    version = _version(path)
-    if not (path.endswith(".bin") or path.endswith(".bin.zip")) or version not in KNOWN_VERSIONS:
-        return
-    data = file_bytes(path, content)
-    n = record_count(version, data)
-    if not n:
-        return
-    cols = _decode_text(data) if version == 324 else _decode_binary(version, data)
-    base, local = local_form(root), local_form(path)
-    rec_name = re.sub(r"\.bin(\.zip)?$", "", local[len(base):] if local.startswith(base) else path)
-    for start in range(0, n, BATCH_ROWS):
-        stop = min(n, start + BATCH_ROWS)
-        frame = {"recording": np.full(stop - start, rec_name, dtype=object),
-                 "seq": np.arange(start, stop, dtype=np.int64),
-                 "version": np.full(stop - start, version, dtype=np.int32)}
-        for c in RECORD_COLUMNS:
-            if c in cols:
-                frame[c] = _as_column(c, cols[c][start:stop])
-            else:
-                frame[c] = pd.array([None] * (stop - start), dtype=_pandas_dtype(c))
-        yield pd.DataFrame(frame)
+def decode_part(recording: str, version: int, first: int, data: bytes, week: int | None = None) -> pd.DataFrame:
+    """The records of one part of a log."""
+    cols = _decode_text(data) if version == 324 else _decode_binary(version, data, week)
+    n = len(cols["towe"])
+    frame = {"recording": np.full(n, recording, dtype=object), "seq": np.arange(first, first + n, dtype=np.int64),
+             "version": np.full(n, version, dtype=np.int32)}
+    for c in RECORD_COLUMNS:
+        frame[c] = _as_column(c, cols[c]) if c in cols else pd.array([None] * n, dtype=_pandas_dtype(c))
+    return pd.DataFrame(frame)
 
 
 def _pandas_dtype(c: str) -> str:
@@ -241,60 +302,76 @@ def _float_to_int(values: np.ndarray, c: str):
     return s.where(whole).astype(_pandas_dtype(c))
 
 
-def _decoder(root: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                yield from decode_file(path, bytes(content) if content is not None else b"", root)
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int | None, bytes | None]]:
+    """Path, length and content of each file; a listed file without content is empty."""
+    for batch in batches:
+        held = "content" in batch.schema.names
+        for i in range(len(batch)):
+            content = (batch["content"][i].as_py() or b"") if held else None
+            yield batch["path"][i].as_py(), None if held else batch["length"][i].as_py(), content
+
+
+def _cutter(checked: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, length, content in _listed(batches):
+            for part in cut_log(path, length, content, checked):
+                yield pa.RecordBatch.from_pylist([{"path": path} | part], PART_SCHEMA)
     return run
 
 
-def _inspect_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = []
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+def _inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, length, content in _listed(batches):
+        n = count_records(path, length, content) if path.endswith((".bin", ".bin.zip")) else None
+        yield pa.RecordBatch.from_pydict({"path": [path], "decodable": [n is not None], "n_records": [n or 0]})
+
+
+def _decode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in parts:
+        for path, recording, first, week, n, body in frame.itertuples(index=False):
             version = _version(path)
-            is_log = path.endswith(".bin") or path.endswith(".bin.zip")
-            n = None
-            if is_log and version in KNOWN_VERSIONS:
-                n = record_count(version, file_bytes(path, bytes(content) if content is not None else b""))
-            rows.append({"path": path, "decodable": n is not None, "n_records": n if n is not None else 0})
-    if rows:
-        yield pd.DataFrame(rows)
+            if body is None:
+                header, record = LAYOUT_SIZES[version]
+                with open_file(path) as file:
+                    file.seek(header + first * record)
+                    body = file.read(int(n) * record)
+            yield decode_part(recording, version, first, body, week)
+
+
+PART_SCHEMA = pa.schema([("path", pa.string()), ("first", pa.int64()), ("week", pa.int32()), ("n", pa.int64()),
+                         ("body", pa.binary())])
 
 
 # ---------------------------------------------------------------- DataFrame API
 
 
-def read_raw(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
-    """All records of every decodable log in a binary-file listing, keyed by (recording, seq).
+def _source(listing: DataFrame) -> DataFrame:
+    return listing.select("path", "content" if "content" in listing.columns else "length")
+
+
+def read_raw(listing: DataFrame, root: str = ARCHIVE_PREFIX, checked: bool = False) -> DataFrame:
+    """All records of every decodable log of a listing, keyed by (recording, seq).
 
     ``recording`` is the path below ``root`` without ``.bin`` / ``.bin.zip``.
+    Damaged logs give no records. Set ``checked`` if ``inspect_files`` has found
+    all of them sound, so that archives are unzipped only once more.
     """
-    files = listing.select("path", "content").filter(
-        F.col("path").endswith(".bin") | F.col("path").endswith(".bin.zip"))
-    return files.mapInPandas(_decoder(root), RECORD_SCHEMA)
+    files = _source(listing).filter(F.col("path").endswith(".bin") | F.col("path").endswith(".bin.zip"))
+    if "content" not in listing.columns:
+        files = files.repartition("path")  # a listing is short, its files are not
+    parts = files.mapInArrow(_cutter(checked), "path string, first long, week int, n long, body binary").repartition("path", "first")
+    return parts.select("path", recording_of(F.col("path"), root).alias("recording"), "first", "week", "n",
+                        "body").mapInPandas(_decode, RECORD_SCHEMA)
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Per path: whether the log decodes, and its record count.
-
-    Unzips and measures each log without decoding its records, so it is cheap
-    next to the decode itself.
-    """
-    return files.select("path", "content").mapInPandas(
-        _inspect_partition, "path string, decodable boolean, n_records long")
+    """Per path: whether the log decodes, and its record count, without decoding a record."""
+    source = _source(files)
+    if "content" not in files.columns:
+        source = source.repartition("path")
+    return source.mapInArrow(_inspect, "path string, decodable boolean, n_records long")
 
 
 def scan_archive(spark, root: str, glob: str = "*.bin*") -> DataFrame:
-    """Binary-file listing of an archive folder (recursive), as ``read_raw`` expects."""
+    """Paths and lengths of the files below an archive folder; their contents are not read."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).load(root))
-
-
-def read_files(spark, paths: list[str]) -> DataFrame:
-    """Binary-file listing of the named files only, with their contents."""
-    if not paths:
-        return spark.createDataFrame([], "path string, content binary")
-    literal = [re.sub(r"([{}\[\]*?\\])", r"\\\1", path) for path in paths]  # Spark takes paths for patterns
-    return spark.read.format("binaryFile").load(literal).select("path", "content")
+            .option("pathGlobFilter", glob).load(root).select("path", "length"))

@@ -53,7 +53,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, level0_path:
         I.plan_status(batch, done, root=root, seen=seen).write.mode("overwrite").parquet(mine)
         status = spark.read.parquet(mine)
     todo = status.filter(F.col("status") == "written")
-    I.write_files(I.open_listed(batch, todo, root), level0_path, root)
+    I.write_files(I.open_files(batch, todo, root), level0_path, root)
 
 
 def start_ingest(spark: SparkSession, landing: str, level0_path: str, status_root: str, checkpoint: str,
@@ -68,7 +68,7 @@ def start_ingest(spark: SparkSession, landing: str, level0_path: str, status_roo
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if raw_files:
         source = (reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
-                  .option("pathGlobFilter", "*.bin*").load(landing))
+                  .option("pathGlobFilter", "*.bin*").load(landing).select("path", "length"))
     else:
         source = reader.schema(LISTING_SCHEMA).parquet(landing)
     writer = (source.writeStream

@@ -101,15 +101,17 @@ def test_damaged_zip_is_unreadable():
     import io
     import zipfile
 
-    from ionospark.sources.rawlogs import file_bytes
+    from ionospark.sources.rawlogs import count_records, open_log
 
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
-        z.writestr("a_v325.bin", bytes(range(256)) * 40)
+        z.writestr("a_v325.bin", bytes(range(256)) * 3 * 40)
     whole = out.getvalue()
-    assert file_bytes("x/a_v325.bin.zip", whole) == bytes(range(256)) * 40
+    with open_log("x/a_v325.bin.zip", whole) as (log, size):
+        assert log.read() == bytes(range(256)) * 3 * 40 and size == 320 * 96
+    assert count_records("x/a_v325.bin.zip", None, whole) == 320
     at = whole.index(b"a_v325.bin") + 10  # deliberately corrupted for the test: the first compressed bytes
-    assert file_bytes("x/a_v325.bin.zip", whole[:at] + b"\xff" * 30 + whole[at + 30:]) is None
+    assert count_records("x/a_v325.bin.zip", None, whole[:at] + b"\xff" * 30 + whole[at + 30:]) is None
 
 
 def test_quiet_satellite_beside_a_recording_shorter_than_a_minute(spark):

@@ -130,3 +130,29 @@ def test_ingest_overwrite_replaces_without_duplicates(spark, tmp_path):
     again = I.ingest_level0(spark, raw, target, overwrite=True).toPandas()
     assert list(again["status"]) == ["written"]
     assert spark.read.parquet(target).count() == 9  # ten records, one of them satellite 255
+
+
+def test_parts_of_long_logs_keep_their_positions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RL, "PART_BYTES", 960)  # ten records of version 325, fifteen of 326
+    good, expected = v325_bytes(95)
+    text = b"".join(b"2358 %d.5 x 0 7 30 120 44 40 1.5e8 0 1.1e8 0 2.1e7 0 2.1e7\n\n" % i for i in range(100))
+    files = {"p1_v325.bin": good, "p2_v325.bin.zip": zipped("p2_v325.bin", good), "p3_v326.bin": v326_bytes(44),
+             "p4_v326.bin.zip": zipped("p4_v326.bin", v326_bytes(44)), "p5_v324.bin": text, "p6_v325.bin": good[:-1]}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    on_disk = RL.scan_archive(spark, f"file:{tmp_path}")
+    assert on_disk.columns == ["path", "length"]
+    for source, root in ((listing(spark, files), ROOT), (on_disk, f"file:{tmp_path}/")):
+        rows = RL.read_raw(source, root).toPandas().sort_values(["recording", "seq"])
+        for name, n in (("p1_v325", 95), ("p2_v325", 95), ("p3_v326", 44), ("p4_v326", 44), ("p5_v324", 100)):
+            own = rows[rows["recording"] == name]
+            assert list(own["seq"]) == list(range(n)), name
+            if name in ("p1_v325", "p2_v325"):
+                assert np.array_equal(own["cph1"].to_numpy(), expected["cph1"].to_numpy())
+            if name.endswith("326"):
+                assert (own["week"] == 2358).all()
+        assert not rows["recording"].eq("p6_v325").any()
+        assert list(rows[rows["recording"] == "p5_v324"]["towe"]) == [i + 0.5 for i in range(100)]
+    found = {r.path.rsplit("/", 1)[-1]: (r.decodable, r.n_records) for r in RL.inspect_files(on_disk).collect()}
+    assert found == {"p1_v325.bin": (True, 95), "p2_v325.bin.zip": (True, 95), "p3_v326.bin": (True, 44),
+                     "p4_v326.bin.zip": (True, 44), "p5_v324.bin": (True, 100), "p6_v325.bin": (False, 0)}
