@@ -29,15 +29,14 @@ def s4_corrected_from_moments(std_pop: Column, mean: Column) -> Column:
 
 def array_median(values: Column) -> Column:
     """Exact median of the non-null doubles of an array; even counts average the middle pair."""
-    arr = F.sort_array(F.filter(values, lambda x: x.isNotNull()))
-    n = F.size(arr)
-    mid_hi = F.element_at(arr, (n / 2 + 1).cast("int"))
-    mid_lo = F.element_at(arr, (n / 2).cast("int"))
-    odd = F.element_at(arr, ((n + 1) / 2).cast("int"))
-    return (F.when(n == 0, F.lit(None).cast("double"))
-            .when(n % 2 == 1, odd)
-            .otherwise((mid_lo + mid_hi) / F.lit(2.0)))
-
+    def middle(arr: Column) -> Column:
+        n = F.size(arr)
+        return F.when(n > 0, (F.element_at(arr, F.floor((n + 1) / 2).cast("int"))
+                              + F.element_at(arr, F.floor(n / 2).cast("int") + 1)) / F.lit(2.0))
+
+    # as the only element of an array, the sorted values are sorted once for all their uses
+    ordered = F.array(F.sort_array(F.filter(values, lambda x: x.isNotNull())))
+    return F.element_at(F.transform(ordered, middle), 1)
 
 
 # Bits left for the record position below the time offset in ``bin_order_key``.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import array_median
@@ -37,6 +37,18 @@ def cluster_minutes(rows: DataFrame) -> DataFrame:
     return rows.repartition(*MINUTE_CLUSTER)
 
 
+def epoch_median(rows: DataFrame, values: Column, name: str) -> DataFrame:
+    """Add the median of ``values`` (an array aggregated over the epoch window) as ``name``.
+
+    Only the epoch's first row sorts the values; the others copy its result.
+    """
+    epoch = Window.partitionBy(*epoch_keys(rows))
+    first = F.row_number().over(epoch.orderBy("seq", "prn")) == 1
+    once = rows.withColumns({"_first": first, "_pooled": values}).withColumn(
+        "_median", F.when(F.col("_first"), array_median(F.col("_pooled")))).drop("_pooled", "_first")
+    return once.withColumn(name, F.max("_median").over(epoch)).drop("_median")
+
+
 def receiver_clock(rows: DataFrame, bands: Sequence[int] = (1, 2), elev_mask: float = 0.0) -> DataFrame:
     """Add ``v<i>`` = detrended_cph<i> / freq_<i> and the epoch's ``clock_term``.
 
@@ -49,7 +61,7 @@ def receiver_clock(rows: DataFrame, bands: Sequence[int] = (1, 2), elev_mask: fl
     qualifies = (F.col("elev") > elev_mask) & (F.col("elev") < 90)
     epoch = Window.partitionBy(*epoch_keys(rows))
     pooled = F.concat(*[F.collect_list(F.when(qualifies, F.col(f"v{b}"))).over(epoch) for b in bands])
-    return out.withColumn("clock_term", array_median(pooled))
+    return epoch_median(out, pooled, "clock_term")
 
 
 def remove_clock(rows: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
@@ -73,10 +85,9 @@ def median_clock(rows: DataFrame, exclude_sbas: bool = True, warmup_epochs: int
     if exclude_sbas:
         use = F.when(~F.coalesce(F.col("prn").startswith("S"), F.lit(False)), use)
     epoch = Window.partitionBy(*epoch_keys(rows))
-    clock = array_median(F.collect_list(use).over(epoch))
+    out = epoch_median(rows, F.collect_list(use).over(epoch), "clock1")
     if nominal_mhz:
-        clock = clock / F.lit(float(nominal_mhz))
-    out = rows.withColumn("clock1", clock)
+        out = out.withColumn("clock1", F.col("clock1") / F.lit(float(nominal_mhz)))
     out = out.withColumn("corrected1", F.col("detrended_cph1") - F.col("clock1"))
     if warmup_epochs > 0:
         # the (warmup + 1)-th distinct epoch of each recording; "rank <= k" lets Spark keep

@@ -56,7 +56,7 @@ def with_series_parameters(obs: DataFrame, bands: Sequence[int] = (1, 2),
     return rows.join(series_parameters(obs, bands), list(SERIES_KEYS), "left")
 
 
-def detrend_kernel(bands: Sequence[int], tec: bool, keep: Sequence[str]):
+def detrend_kernel(bands: Sequence[int], tec: Sequence[str], keep: Sequence[str]):
     """Build the per-series function for ``applyInPandas``."""
     bands = list(bands)
     keep = list(keep)
@@ -85,44 +85,43 @@ def detrend_kernel(bands: Sequence[int], tec: bool, keep: Sequence[str]):
             out[f"detrended_cph{b}"] = det
             out[f"cycleslips_cph{b}"] = slip
             out[f"edgegap_mask_cph{b}"] = mask
-        if tec:
-            x = pdf["carrier_tec"].to_numpy(dtype=float) / 1e16
+        for pair in tec:
+            x = pdf[f"carrier_tec{pair}"].to_numpy(dtype=float) / 1e16
             rep = np.full(n, np.nan)
             ok = ~np.isnan(x)
             if fs is not None and ok.any():
                 r, _ = K.repair_slips(x[ok], fs, 1.0)
                 rep[ok] = r
-            out["tec_cph12"] = rep
+            out[f"tec_cph{pair}"] = rep
         return pd.DataFrame(out)
 
     return run
 
 
-def detrend_schema(df: DataFrame, bands: Sequence[int], tec: bool, keep: Sequence[str]) -> T.StructType:
+def detrend_schema(df: DataFrame, bands: Sequence[int], tec: Sequence[str], keep: Sequence[str]) -> T.StructType:
     fields = [df.schema[c] for c in keep]
     for b in bands:
         fields += [T.StructField(f"detrended_cph{b}", T.DoubleType()),
                    T.StructField(f"cycleslips_cph{b}", T.BooleanType()),
                    T.StructField(f"edgegap_mask_cph{b}", T.BooleanType())]
-    if tec:
-        fields.append(T.StructField("tec_cph12", T.DoubleType()))
+    fields += [T.StructField(f"tec_cph{pair}", T.DoubleType()) for pair in tec]
     return T.StructType(fields)
 
 
 def detrend_series(rows: DataFrame, bands: Sequence[int] = (1, 2), keep: Sequence[str] | None = None,
-                   tec: bool = False) -> DataFrame:
+                   tec: Sequence[str] = ()) -> DataFrame:
     """Detrend every satellite series: fill gaps, repair slips, high-pass, flag slips and edges.
 
     ``rows`` carry the series key, ``seq``, ``datetime``, ``cph<i>``, ``fs`` and
     ``threshold_<i>`` (see ``with_series_parameters``); ``keep`` names extra
-    columns passed through unchanged. With ``tec`` the kernel also repairs
-    ``carrier_tec`` into ``tec_cph12`` (TEC units, threshold 1).
+    columns passed through unchanged. For each pair of bands in ``tec`` (such as
+    "12") the kernel also repairs ``carrier_tec<pair>`` into ``tec_cph<pair>``
+    (TEC units, threshold 1).
     """
     extra = [c for c in (keep or []) if c not in ("datetime", "t_us")]
     keep = list(dict.fromkeys(["recording", "prn", "seq", "t_us"] + extra))
     need = set(keep) | set(SERIES_KEYS) | {"fs"} | {f"cph{b}" for b in bands} | {f"threshold_{b}" for b in bands}
-    if tec:
-        need.add("carrier_tec")
+    need |= {f"carrier_tec{pair}" for pair in tec}
     inp = rows.withColumn("t_us", F.unix_micros("datetime"))
     inp = inp.select(*[c for c in inp.columns if c in need])
     schema = detrend_schema(inp, bands, tec, keep)

@@ -23,10 +23,6 @@ from ..functions.timefn import minute_bin
 BAND_COLUMNS = ("cph", "snr")
 
 
-def bands_present(df: DataFrame, prefix: str = "cph", bands: Sequence[int] = (1, 2, 3)) -> list[int]:
-    return [b for b in bands if f"{prefix}{b}" in df.columns]
-
-
 def zero_to_null(df: DataFrame) -> DataFrame:
     """Zero carrier phase or SNR means "not tracked": make it null. Ranges keep zeros."""
     cols = {c: F.nullif(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in df.columns

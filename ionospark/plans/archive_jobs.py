@@ -11,6 +11,7 @@ from ..session import shared_dir
 from ..sources import rawlogs as RL
 from ..tables import load
 from . import ingest as I
+from .observation_jobs import level3_columns
 
 RAW_COLUMNS = ["recording", "seq", "version", "week", "towe", "leap", "cons", "sats", "svid", "elev", "azim",
                "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "rng1", "rng2", "rng3", "lon", "lat", "hei",
@@ -83,6 +84,20 @@ def ingest_level0(spark: SparkSession, folder: str, overwrite: bool = False,
                            known_level0=load(spark, folder, "observations"), overwrite=overwrite)
 
 
+def process_archive(spark: SparkSession, folder: str, end: str = "lvl3", allowed_versions=RL.KNOWN_VERSIONS,
+                    bands=(1, 2, 3), level0_path: str | None = None, output: str | None = None) -> DataFrame:
+    """The whole archive, raw logs and recordings at level 0, as one product of all three bands.
+
+    Tables are written to the shared folder unless paths are given; give the
+    same ones again to convert only new logs.
+    """
+    run = shared_dir(spark, "archive-" + uuid.uuid4().hex)
+    logs = listing(spark, folder).unionByName(load(spark, folder, "long_logs"))
+    product = I.process_archive(spark, logs, load(spark, folder, "observations"), level0_path or run + "/level0",
+                                output or run + "/" + end, end, bands, allowed_versions)
+    return product.select(*level3_columns(bands)) if end == "lvl3" else product
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
 
 FILE_CATALOG_SQL = r"""

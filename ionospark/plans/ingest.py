@@ -15,7 +15,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from ..functions.timefn import gps_time as gps_time_expr
 from ..sources.rawlogs import (ARCHIVE_PREFIX, KNOWN_VERSIONS, inspect_files, kind_of, read_raw, recording_of,
                                scan_archive, version_of)
+from .products import check_level, process
 
 LEVEL0_COLUMNS = ["recording", "seq", "datetime", "leap", "cons", "svid", "elev", "azim",
                   "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "rng1", "rng2", "rng3", "lon", "lat", "hei"]
@@ -36,7 +37,8 @@ FILES_PER_PASS = 200_000
 Opener = Callable[[DataFrame, DataFrame, str], Iterator[DataFrame]]
 
 
-def file_catalog(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
+def file_catalog(listing: DataFrame, root: str = ARCHIVE_PREFIX,
+                 versions: Sequence[int] = KNOWN_VERSIONS) -> DataFrame:
     """Type, version and conversion eligibility of every archive file."""
     path = F.col("path")
     lvl = F.regexp_extract(path, r"_(lvl[0-3])\.pq$", 1)
@@ -45,7 +47,7 @@ def file_catalog(listing: DataFrame, root: str = ARCHIVE_PREFIX) -> DataFrame:
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 20)).otherwise(path)
     recording = F.regexp_replace(rel, r"(\.bin\.zip|\.bin|_lvl[0-3]\.pq|\.pq)$", "")
     version = version_of(path)
-    allowed = F.coalesce(version.isin(*KNOWN_VERSIONS) & file_type.isin("bin", "binzip"), F.lit(False))
+    allowed = F.coalesce(version.isin(*versions) & file_type.isin("bin", "binzip"), F.lit(False))
     return listing.select("path", recording.alias("recording"), file_type.alias("file_type"),
                           version.alias("version"), allowed.alias("allowed"), "length")
 
@@ -120,9 +122,12 @@ def open_files(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFIX
 
 
 def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False, root: str = ARCHIVE_PREFIX,
-                opener: Opener = open_files, seen: DataFrame | None = None) -> DataFrame:
+                opener: Opener = open_files, seen: DataFrame | None = None,
+                versions: Sequence[int] = KNOWN_VERSIONS) -> DataFrame:
     """One status row per path: skipped_type, skipped_done, failed or written (to be written).
 
+    Logs of a version outside ``versions`` fail.
+
     Paths in ``seen`` get no row. Only files that their names do not settle are opened.
     """
     path = F.col("path")
@@ -134,7 +139,7 @@ def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False, ro
     is_done = F.coalesce(F.col("_done"), F.lit(False)) & F.lit(not overwrite)
     named = names.join(done.withColumn("_done", F.lit(True)), "recording", "left").withColumn(
         "status", F.when(F.col("kind") == "other", "skipped_type").when(is_done, "skipped_done")
-        .when(~F.coalesce(F.col("version").isin(*KNOWN_VERSIONS), F.lit(False)), "failed"))
+        .when(~F.coalesce(F.col("version").isin(*versions), F.lit(False)), "failed"))
     opened = opener(listing, named.where(F.col("status").isNull()), root)
     checked = reduce(DataFrame.unionByName, map(inspect_files, opened))
     status = F.coalesce("status", F.when(F.col("decodable"), "written").otherwise("failed"))
@@ -151,7 +156,7 @@ def write_level0(rows: DataFrame, level0_path: str) -> None:
 def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
                   known_level0: DataFrame | None = None, overwrite: bool = False,
                   status_path: str | None = None, root: str = ARCHIVE_PREFIX,
-                  opener: Opener = open_files) -> DataFrame:
+                  opener: Opener = open_files, versions: Sequence[int] = KNOWN_VERSIONS) -> DataFrame:
     """Decode the archive listing into the level 0 table at ``level0_path``; return status rows.
 
     ``known_level0`` names recordings already converted elsewhere (skipped
@@ -160,7 +165,7 @@ def ingest_level0(spark: SparkSession, listing: DataFrame, level0_path: str,
     """
     done = _existing_recordings(spark, level0_path, known_level0)
     status_path = status_path or level0_path.rstrip("/") + "_status/" + uuid.uuid4().hex
-    plan_status(listing, done, overwrite, root, opener).write.mode("overwrite").parquet(status_path)
+    plan_status(listing, done, overwrite, root, opener, versions=versions).write.mode("overwrite").parquet(status_path)
     status = spark.read.parquet(status_path)
     write_files(opener(listing, status.filter(F.col("status") == "written"), root), level0_path, root)
     return status.select(*STATUS_COLUMNS)
@@ -177,3 +182,24 @@ def ingest_archive(spark: SparkSession, archive: str, level0_path: str, overwrit
     """Convert the raw logs below a folder; a rerun opens only files whose recording is missing."""
     return ingest_level0(spark, scan_archive(spark, archive), level0_path, overwrite=overwrite,
                          status_path=status_path, root=archive.rstrip("/") + "/")
+
+
+def process_archive(spark: SparkSession, listing: DataFrame, level0: DataFrame, level0_path: str, output: str,
+                    end: str = "lvl3", bands: Sequence[int] = (1, 2, 3), versions: Sequence[int] = KNOWN_VERSIONS,
+                    root: str = ARCHIVE_PREFIX, status_path: str | None = None) -> DataFrame:
+    """From raw logs to a stored product in one run; returns the stored rows.
+
+    Logs whose recording neither ``level0`` nor the table at ``level0_path``
+    holds are converted into the latter, with one status row per file below
+    ``status_path``. Then all recordings of both go through the product chain
+    into ``output``, partitioned by recording. Running it again on the same
+    paths converts nothing and stores the same product.
+    """
+    check_level(end)
+    ingest_level0(spark, listing, level0_path, level0, status_path=status_path, root=root, versions=versions)
+    try:
+        converted = spark.read.parquet(level0_path).withColumn("recording", F.col("recording").cast("string"))
+        level0 = level0.unionByName(converted.join(level0.select("recording").distinct(), "recording", "left_anti"))
+    except AnalysisException:  # no log had to be converted
+        pass
+    return process(level0, end, output, bands)

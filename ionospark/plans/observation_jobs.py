@@ -274,23 +274,23 @@ def code_tec(spark: SparkSession, folder: str) -> DataFrame:
     return n.select("recording", "seq", tecf.code_tec("rng1", "rng2", "freq_1", "freq_2").alias("code_tec"))
 
 
-def add_tec(spark: SparkSession, folder: str) -> DataFrame:
-    """Slip-repaired carrier TEC and code TEC in TEC units per record."""
-    rows = _phases(spark, folder)
-    return rows.select("recording", "seq", "tec_cph12", "tec_rng12")
+def add_tec(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
+    """Slip-repaired carrier TEC and code TEC in TEC units per record, for each pair with band 1."""
+    columns = [f"tec_{kind}{pair}" for pair in P.tec_pairs(bands) for kind in ("cph", "rng")]
+    return P.tec_series(observations(spark, folder), bands).select("recording", "seq", *columns)
 
 
-def detrended_tec(spark: SparkSession, folder: str) -> DataFrame:
-    """TEC fluctuation (TEC units) from the detrended phases of bands 1 and 2."""
-    rows = _phases(spark, folder)
-    return rows.select("recording", "seq", "tec12")
+def detrended_tec(spark: SparkSession, folder: str, bands=(1, 2)) -> DataFrame:
+    """TEC fluctuation (TEC units) per record from the detrended phases, for each pair with band 1."""
+    return P.phase_products(observations(spark, folder), bands, LEAN_CARRY).select(
+        "recording", "seq", *(f"tec{pair}" for pair in P.tec_pairs(bands)))
 
 
 # ---------------------------------------------------------------- clock and indices
 
 
 # Columns the per-observation phase jobs need from the detrend kernel (the rest stay in the JVM).
-LEAN_CARRY = P.INDEX_INPUTS + ("code_tec", "fs")
+LEAN_CARRY = P.INDEX_INPUTS + ("fs",)
 
 
 def _phases(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,18 +370,23 @@ def full_rate_products(spark: SparkSession, folder: str) -> DataFrame:
     return P.full_rate_products(observations(spark, folder))
 
 
-LEVEL3_COLUMNS = ["recording", "prn", "minbin", "elev", "azim", "s4_1", "s4_2", "s4_corrected_1", "s4_corrected_2",
-                  "sigma_phi_1", "sigma_phi_2", "n_1", "n_2", "n_cycleslip_1", "n_cycleslip_2",
-                  "quality_1", "quality_2", "tec12"]
+def level3_columns(bands=(1, 2)) -> list[str]:
+    """The published columns of the one-minute product."""
+    indices = ("s4", "s4_corrected", "sigma_phi", "n", "n_cycleslip", "quality")
+    return ["recording", "prn", "minbin", "elev", "azim", *(f"{name}_{b}" for name in indices for b in bands),
+            *(f"tec{pair}" for pair in P.tec_pairs(bands))]
+
+
+LEVEL3_COLUMNS = level3_columns()
 LEVEL2_COLUMNS = ["recording", "prn", "secbin", "minbin", "elev", "snr1", "detrended_noclk_cph1",
                   "edgegap_mask_cph1", "s4_1", "sigma_phi_1", "n_1", "quality_1"]
 
 
-def process_level3(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def process_level3(spark: SparkSession, folder: str, output: str | None = None, bands=(1, 2)) -> DataFrame:
     """Write the one-minute product partitioned by recording (in the shared folder unless
     ``output`` is given) and return the stored rows."""
     target = output or shared_dir(spark, "level3-" + uuid.uuid4().hex)
-    return P.process(observations(spark, folder), "lvl3", target).select(*LEVEL3_COLUMNS)
+    return P.process(observations(spark, folder), "lvl3", target, bands).select(*level3_columns(bands))
 
 
 def process_level2(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -390,23 +395,30 @@ def process_level2(spark: SparkSession, folder: str, output: str | None = None)
     return P.process(observations(spark, folder), "lvl2", target).select(*LEVEL2_COLUMNS)
 
 
-def level3_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The one-minute product computed without writing it."""
-    return P.level3(observations(spark, folder))
+def interval_sigma(spark: SparkSession, folder: str, start=None, end=None, prn_contains: str = "",
+                   nominal=(1574.0, 1227.0)) -> DataFrame:
+    """Phase scintillation of each satellite over a time range, for short and long recordings (``sigma_in_range``)."""
+    obs = observations(spark, folder).unionByName(load(spark, folder, "long_observations"))
+    return sigma_in_range(obs, start, end, prn_contains, nominal)
+
 
+def sigma_in_range(obs: DataFrame, start=None, end=None, prn_contains: str = "", nominal=(1574.0, 1227.0)) -> DataFrame:
+    """Per (recording, prn): spread of the phase minus the clock at a nominal frequency, over a time range.
 
-def interval_sigma(spark: SparkSession, folder: str, start=None, end=None, prn_contains: str = "R",
-                   nominal=(1574.0, 1227.0)) -> DataFrame:
-    """Per (recording, prn) over a time slice: std of phase minus the clock at a nominal frequency."""
-    rows = P.phase_products(observations(spark, folder), carry=P.CARRIED)
+    Without ``start`` the range begins 240 s after the recording's first
+    record, when the phase filter has settled. Only rows above the horizon with
+    both corrected phases count.
+    """
+    rows = P.phase_products(obs, carry=("datetime", "minbin", "elev", "cph1", "cph2", "freq_1", "freq_2"))
     rows = S.slice_observations(rows, start, end, 0, prn_contains, complete=True)
-    rows = rows.filter(F.col("cph2") != 0)
-    d1 = F.col("detrended_cph1") - F.col("clock_term") * F.lit(nominal[0])
-    d2 = F.col("detrended_cph2") - F.col("clock_term") * F.lit(nominal[1])
-    return rows.groupBy("recording", "prn").agg(
-        F.stddev_pop(d1).alias("sigma_phi_1"), F.stddev_pop(d2).alias("sigma_phi_2"),
-        F.median("freq_1").alias("freq1"), F.median("freq_2").alias("freq2"),
-        F.count(d1).alias("n"))
+    if start is None:
+        begins = obs.groupBy("recording").agg(F.min("datetime").alias("begins"))
+        rows = rows.join(begins, "recording").where("datetime >= begins + INTERVAL 240 SECONDS")
+    d1, d2 = (F.col(f"detrended_cph{b}") - F.col("clock_term") * F.lit(mhz) for b, mhz in zip((1, 2), nominal))
+    used = rows.withColumns({"d1": d1, "d2": d2}).where("d1 IS NOT NULL AND d2 IS NOT NULL")
+    return used.groupBy("recording", "prn").agg(
+        F.stddev_pop("d1").alias("sigma_phi_1"), F.stddev_pop("d2").alias("sigma_phi_2"),
+        F.median("freq_1").alias("freq1"), F.median("freq_2").alias("freq2"), F.count("*").alias("n"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)

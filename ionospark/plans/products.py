@@ -36,7 +36,8 @@ LEVELS = ("lvl2", "lvl3")
 # Columns carried through the detrend kernel for the products downstream.
 CARRIED = ("datetime", "minbin", "cons", "cons_name", "svid", "leap", "elev", "azim",
            "snr1", "snr2", "snr3", "cph1", "cph2", "cph3", "freq_1", "freq_2", "freq_3",
-           "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "lon", "lat", "hei", "code_tec", "fs")
+           "sig_1", "sig_2", "sig_3", "rng1", "rng2", "rng3", "lon", "lat", "hei",
+           "code_tec12", "code_tec13", "fs")
 
 # The subset the one-minute indices need: only these cross the Python boundary for level 3.
 INDEX_INPUTS = ("datetime", "minbin", "elev", "azim", "snr1", "snr2", "snr3", "freq_1", "freq_2", "freq_3")
@@ -49,27 +50,47 @@ def check_level(level: str) -> str:
     return level
 
 
-def tec_inputs(norm: DataFrame) -> DataFrame:
-    """Carrier and code TEC (electrons/m²) of bands 1 and 2 on normalized rows."""
-    return norm.withColumns({
-        "carrier_tec": tecf.carrier_tec("cph1", "cph2", "freq_1", "freq_2"),
-        "code_tec": tecf.code_tec("rng1", "rng2", "freq_1", "freq_2"),
-    })
+def tec_pairs(bands: Sequence[int]) -> tuple[str, ...]:
+    """The pairs of bands that give an electron content: band 1 with each other one."""
+    return tuple(f"1{b}" for b in sorted(bands) if b > 1 and 1 in bands)
+
+
+def tec_inputs(norm: DataFrame, pairs: Sequence[str] = ("12",)) -> DataFrame:
+    """Carrier and code TEC (electrons/m²) of each pair of bands on normalized rows."""
+    out = {}
+    for pair in pairs:
+        a, b = pair
+        freqs = f"freq_{a}", f"freq_{b}"
+        out[f"carrier_tec{pair}"] = tecf.carrier_tec(f"cph{a}", f"cph{b}", *freqs)
+        out[f"code_tec{pair}"] = tecf.code_tec(f"rng{a}", f"rng{b}", *freqs)
+    return norm.withColumns(out)
+
+
+def tec_series(obs: DataFrame, bands: Sequence[int] = (1, 2),
+               carry: Sequence[str] = ("datetime", "minbin", "elev", "azim")) -> DataFrame:
+    """Slip-repaired carrier TEC and code TEC (TEC units) of every labelled row, without the phase chain."""
+    pairs = tec_pairs(bands)
+    rows = with_series_parameters(obs, bands, prepare=lambda norm: tec_inputs(norm, pairs))
+    codes = [f"code_tec{pair}" for pair in pairs]
+    out = detrend_series(rows, (), keep=["cons", "svid", *carry, *codes], tec=pairs)
+    return out.withColumns({f"tec_rng{pair}": F.col(f"code_tec{pair}") / F.lit(tecf.TECU) for pair in pairs}).drop(*codes)
 
 
 def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
                    carry: Sequence[str] = CARRIED) -> DataFrame:
     """Detected rate, detrended phases, slip and edge flags, clock and clock-free phases,
     per deduplicated normalized row with a satellite label."""
-    with_tec = 1 in bands and 2 in bands
-    rows = with_series_parameters(obs, bands, prepare=tec_inputs if with_tec else None)
+    pairs = tec_pairs(bands)
+    rows = with_series_parameters(obs, bands, prepare=lambda norm: tec_inputs(norm, pairs))
     keep = [c for c in carry if c in rows.columns]
-    det = detrend_series(rows, bands, keep=keep, tec=with_tec)
+    det = detrend_series(rows, bands, keep=keep, tec=pairs)
     out = remove_clock(receiver_clock(cluster_minutes(det), bands), bands)
-    if with_tec and "code_tec" in out.columns:
-        out = out.withColumn("tec_rng12", F.col("code_tec") / F.lit(tecf.TECU))
-    if with_tec:
-        out = out.withColumn("tec12", tecf.detrended_tec("detrended_cph1", "detrended_cph2", "freq_1", "freq_2"))
+    for pair in pairs:
+        a, b = pair
+        if f"code_tec{pair}" in out.columns:
+            out = out.withColumn(f"tec_rng{pair}", F.col(f"code_tec{pair}") / F.lit(tecf.TECU))
+        out = out.withColumn(f"tec{pair}", tecf.detrended_tec(f"detrended_cph{a}", f"detrended_cph{b}", f"freq_{a}",
+                                                              f"freq_{b}"))
     return out
 
 
@@ -83,7 +104,7 @@ def process_phases(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
     for b in bands:
         cols += [f"edgegap_mask_cph{b}"]
     cols += ["clock_term"] + [f"detrended_noclk_cph{b}" for b in bands]
-    return phase_products(obs, bands, carry=("datetime", "minbin", "elev", "freq_1", "freq_2", "fs")).select(*cols)
+    return phase_products(obs, bands, carry=("datetime", "minbin", "elev", "fs", *(f"freq_{b}" for b in bands))).select(*cols)
 
 
 def full_rate_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
@@ -99,13 +120,13 @@ def full_rate_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
 
 
 def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = False) -> DataFrame:
-    """One row per (recording, prn, minbin): indices per band, first non-null elev, azim and tec12.
+    """One row per (recording, prn, minbin): indices per band, first non-null elev, azim and TEC fluctuation.
 
     With ``all_columns`` the first non-null value of every other full-rate
     column is carried too, as in the stored level 3 table.
     """
     rows = phase_products(obs, bands, carry=CARRIED if all_columns else INDEX_INPUTS)
-    firsts = ["elev", "azim", "tec12"]
+    firsts = ["elev", "azim", *(f"tec{pair}" for pair in tec_pairs(bands))]
     if not all_columns:
         return minute_indices(rows, bands, phase=True, firsts=firsts)
     skip = set(MINUTE_KEYS) | set(firsts) | {"cons", "svid"}

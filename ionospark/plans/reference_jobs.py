@@ -16,7 +16,7 @@ from ..sources.textlogs import read_measurements as read_measurements_op
 from ..sources.textlogs import satellite_numbers
 from ..tables import load
 from . import products as P
-from .observation_jobs import LEVEL3_COLUMNS, interval_sigma, observations
+from .observation_jobs import LEVEL3_COLUMNS, observations, sigma_in_range
 
 # ---------------------------------------------------------------- stations and geometry
 
@@ -159,7 +159,7 @@ def quiet_satellite(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_reference_mean(spark: SparkSession, folder: str, start=None, end=None, prn_contains: str = "") -> DataFrame:
     """Interval sigma-phi of each satellite against the mean of its complete ISMR minutes."""
-    sig = interval_sigma(spark, folder, start, end, prn_contains)
+    sig = sigma_in_range(observations(spark, folder), start, end, prn_contains)
     att = ST.attach_station(positions(spark, folder), stations(spark, folder)).select(
         "recording", F.col("code").alias("station"))
     ref = (ismr(spark, folder).filter(F.col("complete") & F.col("prn").isNotNull())
