@@ -6,8 +6,6 @@ lower-cased. Its 64-bit hash is a polynomial over its bytes.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -26,9 +24,28 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
+class Memo(dict):
+    """Values that a process remembers; a copy that travels to a task starts empty.
+
+    Cached functions are sent by name, which a worker without the package can't resolve.
+    """
+
+    def __reduce__(self):
+        return Memo, ()
+
+
+_POWERS = Memo()
+
+
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and its inverse modulo 2 ** 64, for i below n."""
+    if n not in _POWERS:
+        _POWERS.clear()
+        _POWERS[n] = _all_powers(n)
+    return _POWERS[n]
+
+
+def _all_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(n, BASE, np.uint64), np.full(n, pow(BASE, -1, 1 << 64), np.uint64)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)

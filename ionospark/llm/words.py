@@ -11,12 +11,13 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from .hashing import Memo
+
 CHUNK_BYTES = 2_000_000
 
 
@@ -84,10 +85,15 @@ class PieceSplitter:
         return names
 
 
-@lru_cache(maxsize=4)
+_SPLITTERS = Memo()
+
+
 def splitter(spec: str) -> PieceSplitter:
-    """One splitter per tokenizer and Python worker."""
-    return PieceSplitter(spec)
+    """The splitter of a tokenizer, made once."""
+    if spec not in _SPLITTERS:
+        _SPLITTERS.clear()
+        _SPLITTERS[spec] = PieceSplitter(spec)
+    return _SPLITTERS[spec]
 
 
 def read_spec(path: str) -> str:
