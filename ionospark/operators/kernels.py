@@ -157,8 +157,9 @@ def _build_ar2_operators(p: float, r: float, block: int):
     return toeplitz, alpha, beta
 
 
-def ar2_filter(u: np.ndarray, p: float, r: float, block: int = BLOCK) -> np.ndarray:
-    """Exact y[n] = u[n] - p y[n-1] - r y[n-2] from zero state, block-parallel.
+def ar2_filter(u: np.ndarray, p: float, r: float, block: int = BLOCK,
+               before: tuple[float, float] = (0.0, 0.0)) -> np.ndarray:
+    """Exact y[n] = u[n] - p y[n-1] - r y[n-2], block-parallel; ``before`` holds y[-1] and y[-2].
 
     Inside a block the zero-state response is a triangular Toeplitz product;
     only two carried values per block run sequentially, so a million samples
@@ -174,7 +175,7 @@ def ar2_filter(u: np.ndarray, p: float, r: float, block: int = BLOCK) -> np.ndar
     zs = padded.reshape(nb, block) @ toeplitz
     y1 = np.zeros(nb)  # y just before each block
     y2 = np.zeros(nb)
-    c1 = c2 = 0.0
+    c1, c2 = before
     last, prev = zs[:, -1], zs[:, -2] if block > 1 else zs[:, -1]
     a_l, a_p, b_l, b_p = alpha[-1], alpha[-2], beta[-1], beta[-2]
     for k in range(nb):
@@ -184,6 +185,27 @@ def ar2_filter(u: np.ndarray, p: float, r: float, block: int = BLOCK) -> np.ndar
     return y.reshape(-1)[:n]
 
 
+#: The last two inputs of the high-pass filter and the last two outputs of each of its sections.
+FILTER_STATE = 2 + 2 * len(SECTION_DAMPING)
+
+
+def highpass_from(x: np.ndarray, fs: float, state: np.ndarray, f_cut: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
+    """Filter the next stretch of a series; returns it with the state for the stretch that follows."""
+    y, after = np.asarray(x, dtype=float), []
+    for k, (g, p, r) in enumerate(section_coefficients(fs, f_cut)):
+        fed = np.concatenate((state[2 * k:2 * k + 2][::-1], y))
+        after += [fed[-1], fed[-2]]
+        y = ar2_filter(g * (fed[2:] - 2 * fed[1:-1] + fed[:-2]), p, r, before=tuple(state[2 * k + 2:2 * k + 4]))
+    fed = np.concatenate((state[-2:][::-1], y))
+    return y, np.array([*after, fed[-1], fed[-2]])
+
+
+def state_after(state: np.ndarray, n: int, fs: float, f_cut: float = 0.1) -> np.ndarray:
+    """What is left of a filter state after ``n`` inputs of zero."""
+    step = np.stack([highpass_from(np.zeros(1), fs, one, f_cut)[1] for one in np.eye(FILTER_STATE)], axis=1)
+    return np.linalg.matrix_power(step, n) @ state
+
+
 def highpass(x: np.ndarray, fs: float | None, f_cut: float = 0.1) -> np.ndarray:
     """Causal sixth-order Butterworth-type high-pass from zero state (three sections).
 
@@ -191,21 +213,12 @@ def highpass(x: np.ndarray, fs: float | None, f_cut: float = 0.1) -> np.ndarray:
     filter would.
     """
     x = np.asarray(x, dtype=float)
-    n = len(x)
+    out = np.full(len(x), np.nan)
     if fs is None or not np.isfinite(fs) or fs <= 0:
-        return np.full(n, np.nan)
+        return out
     bad = np.flatnonzero(np.isnan(x))
-    stop = bad[0] if len(bad) else n
-    y = x[:stop].copy()
-    for g, p, r in section_coefficients(fs, f_cut):
-        u = np.empty_like(y)
-        if len(y):
-            prev1 = np.concatenate(([0.0], y[:-1]))
-            prev2 = np.concatenate(([0.0, 0.0], y[:-2]))[: len(y)]
-            u = g * (y - 2 * prev1 + prev2)
-        y = ar2_filter(u, p, r)
-    out = np.full(n, np.nan)
-    out[:stop] = y
+    stop = bad[0] if len(bad) else len(x)
+    out[:stop] = highpass_from(x[:stop], fs, np.zeros(FILTER_STATE), f_cut)[0]
     return out
 
 

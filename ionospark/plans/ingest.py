@@ -122,18 +122,16 @@ def open_files(listing: DataFrame, wanted: DataFrame, root: str = ARCHIVE_PREFIX
 
 
 def plan_status(listing: DataFrame, done: DataFrame, overwrite: bool = False, root: str = ARCHIVE_PREFIX,
-                opener: Opener = open_files, seen: DataFrame | None = None,
+                opener: Opener = open_files,
                 versions: Sequence[int] = KNOWN_VERSIONS) -> DataFrame:
     """One status row per path: skipped_type, skipped_done, failed or written (to be written).
 
     Logs of a version outside ``versions`` fail.
 
-    Paths in ``seen`` get no row. Only files that their names do not settle are opened.
+    Only files that their names do not settle are opened.
     """
     path = F.col("path")
     names = listing.select("path").distinct()
-    if seen is not None:
-        names = names.join(seen.select("path"), "path", "left_anti")
     names = names.select("path", recording_of(path, root).alias("recording"), kind_of(path).alias("kind"),
                          version_of(path).alias("version"))
     is_done = F.coalesce(F.col("_done"), F.lit(False)) & F.lit(not overwrite)

@@ -29,6 +29,7 @@ from ..functions.stats import first_in_bin
 from ..functions.timefn import second_bin
 from ..operators.clock import cluster_minutes, receiver_clock, remove_clock
 from ..operators.indices import MINUTE_KEYS, index_exprs, minute_indices
+from ..operators.long_series import detrend_in_blocks
 from ..operators.phase import detrend_series, with_series_parameters
 
 LEVELS = ("lvl2", "lvl3")
@@ -77,13 +78,21 @@ def tec_series(obs: DataFrame, bands: Sequence[int] = (1, 2),
 
 
 def phase_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
-                   carry: Sequence[str] = CARRIED) -> DataFrame:
+                   carry: Sequence[str] = CARRIED, block_rows: int | None = None) -> DataFrame:
     """Detected rate, detrended phases, slip and edge flags, clock and clock-free phases,
-    per deduplicated normalized row with a satellite label."""
+    per deduplicated normalized row with a satellite label.
+
+    With ``block_rows`` a satellite's series is detrended in blocks of so many
+    rows by several tasks, for recordings too long for one; the repaired carrier
+    TEC is left out then.
+    """
     pairs = tec_pairs(bands)
     rows = with_series_parameters(obs, bands, prepare=lambda norm: tec_inputs(norm, pairs))
     keep = [c for c in carry if c in rows.columns]
-    det = detrend_series(rows, bands, keep=keep, tec=pairs)
+    if block_rows:
+        det = detrend_in_blocks(rows, bands, keep, block_rows)
+    else:
+        det = detrend_series(rows, bands, keep=keep, tec=pairs)
     out = remove_clock(receiver_clock(cluster_minutes(det), bands), bands)
     for pair in pairs:
         a, b = pair
@@ -108,24 +117,25 @@ def process_phases(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
 
 
 def full_rate_products(obs: DataFrame, bands: Sequence[int] = (1, 2),
-                       carry: Sequence[str] = CARRIED) -> DataFrame:
+                       carry: Sequence[str] = CARRIED, block_rows: int | None = None) -> DataFrame:
     """Every observation with its phase products, TEC and its satellite-minute indices.
 
     The minute indices are window aggregates over (recording, prn, minbin), so
     they are attached without a join.
     """
-    rows = phase_products(obs, bands, carry)
+    rows = phase_products(obs, bands, carry, block_rows)
     minute = Window.partitionBy(*MINUTE_KEYS)
     return rows.withColumns(index_exprs(bands, wrap=lambda agg: agg.over(minute)))
 
 
-def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = False) -> DataFrame:
+def level3(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = False,
+           block_rows: int | None = None) -> DataFrame:
     """One row per (recording, prn, minbin): indices per band, first non-null elev, azim and TEC fluctuation.
 
     With ``all_columns`` the first non-null value of every other full-rate
     column is carried too, as in the stored level 3 table.
     """
-    rows = phase_products(obs, bands, carry=CARRIED if all_columns else INDEX_INPUTS)
+    rows = phase_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS, block_rows)
     firsts = ["elev", "azim", *(f"tec{pair}" for pair in tec_pairs(bands))]
     if not all_columns:
         return minute_indices(rows, bands, phase=True, firsts=firsts)
@@ -145,14 +155,15 @@ def with_names(df: DataFrame, bands: Sequence[int]) -> DataFrame:
     return named.withColumns({f"sig_{b}": default_signal("cons_name", b) for b in bands})
 
 
-def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = True) -> DataFrame:
+def level2(obs: DataFrame, bands: Sequence[int] = (1, 2), all_columns: bool = True,
+           block_rows: int | None = None) -> DataFrame:
     """One row per (recording, prn, secbin): first non-null full-rate values and the minute indices.
 
     Built on ``full_rate_products``: its minute window leaves the rows clustered
     by (recording, prn, minbin), which already satisfies the per-second
     grouping (minbin is part of the key), so no further exchange is needed.
     """
-    rows = full_rate_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS)
+    rows = full_rate_products(obs, bands, CARRIED if all_columns else INDEX_INPUTS, block_rows)
     rows = rows.withColumn("secbin", second_bin("datetime"))
     keys = ["recording", "prn", "minbin", "secbin"] + (["cons", "svid"] if all_columns else [])
     values = [c for c in rows.columns
@@ -174,16 +185,17 @@ def write_level(df: DataFrame, path: str, compression: str = "zstd") -> None:
 
 
 def process(obs: DataFrame, level: str = "lvl3", output: str | None = None,
-            bands: Sequence[int] = (1, 2)) -> DataFrame:
+            bands: Sequence[int] = (1, 2), block_rows: int | None = None) -> DataFrame:
     """Observations to a stored product level ('lvl2' or 'lvl3').
 
     The level is validated before any plan is built. With ``output`` the table
     is written partitioned by recording (only the processed recordings are
-    replaced) and the stored table is returned.
+    replaced) and the stored table is returned. ``block_rows`` splits the series
+    of very long recordings over tasks (see ``phase_products``).
     """
     check_level(level)
     full = output is not None
-    product = level3(obs, bands, all_columns=full) if level == "lvl3" else level2(obs, bands, all_columns=full)
+    product = (level3 if level == "lvl3" else level2)(obs, bands, full, block_rows)
     if output is None:
         return product
     write_level(product, output)

@@ -9,8 +9,8 @@ Each micro-batch stores its status rows under ``batch=<id>`` before writing
 level 0, and a re-run of the same batch after a crash reuses that stored
 status, so its decisions (written or skipped) do not change; the level 0
 write replaces whole recordings, so repeating it neither loses nor duplicates
-rows. A path that arrives again in a later batch is handled once: paths with a
-status from an earlier batch are dropped.
+rows. A path that arrives again in a later batch is dropped: the stream's state
+store remembers the paths seen, so a batch does not reread earlier ones.
 """
 
 from __future__ import annotations
@@ -47,10 +47,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, epoch: int, level0_path:
     mine = f"{status_root}/batch={epoch}"
     status = _read_or_none(spark, mine)
     if status is None:
-        earlier = _read_or_none(spark, status_root)
-        seen = None if earlier is None else earlier.filter(F.col("batch") != epoch)
         done = I._existing_recordings(spark, level0_path, known_level0)
-        I.plan_status(batch, done, root=root, seen=seen).write.mode("overwrite").parquet(mine)
+        I.plan_status(batch, done, root=root).write.mode("overwrite").parquet(mine)
         status = spark.read.parquet(mine)
     todo = status.filter(F.col("status") == "written")
     I.write_files(I.open_files(batch, todo, root), level0_path, root)
@@ -71,7 +69,7 @@ def start_ingest(spark: SparkSession, landing: str, level0_path: str, status_roo
                   .option("pathGlobFilter", "*.bin*").load(landing).select("path", "length"))
     else:
         source = reader.schema(LISTING_SCHEMA).parquet(landing)
-    writer = (source.writeStream
+    writer = (source.dropDuplicates(["path"]).writeStream
               .foreachBatch(lambda df, epoch: ingest_batch(spark, df, epoch, level0_path, status_root,
                                                            known_level0, root))
               .option("checkpointLocation", checkpoint))

@@ -176,7 +176,7 @@ def test_add_tec_median_clock_and_interval_sigma(spark, sf001):
     assert np.allclose(clock["clock1"], clock["expected"], rtol=1e-12, equal_nan=True)
 
     # interval sigma-phi over the whole recording for every satellite
-    got = O.interval_sigma(spark, sf001, prn_contains="").toPandas().set_index(["recording", "prn"])
+    got = O.sigma_in_range(O.observations(spark, sf001), start="2000-01-01").toPandas().set_index(["recording", "prn"])
     phases = O.process_phases(spark, sf001).toPandas().merge(
         obs[["recording", "seq", "elev", "cph1", "cph2"]], on=["recording", "seq"])
     rows = phases[(phases["elev"] > 0) & phases["cph1"].replace(0, np.nan).notna()

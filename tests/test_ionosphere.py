@@ -126,3 +126,45 @@ def test_archive_to_product_of_three_bands(spark, sf001, tmp_path):
     assert first["n_3"].max() > 0 and first["tec13"].notna().any()
     again = A.process_archive(spark, sf001, **paths).toPandas()
     pd.testing.assert_frame_equal(first.sort_values(keys, ignore_index=True), again.sort_values(keys, ignore_index=True))
+
+
+def test_recording_report(spark, sf001):
+    got = E.recording_report(spark, sf001).toPandas().set_index("recording").sort_index()
+    obs = E.all_observations(spark, sf001).toPandas()
+    assert set(got.index) == set(obs["recording"])
+    named = obs[obs["cons"].isin([0, 1, 2, 3, 6]) & ~((obs["cons"] == 6) & (obs["svid"] == 255))]
+    for recording, rows in obs.groupby("recording"):
+        report, records = got.loc[recording], rows.drop_duplicates("seq").sort_values("seq")
+        assert report["records"] == len(records) and report["repeated"] == len(rows) - len(records)
+        assert report["late"] == (records["datetime"] < records["datetime"].cummax().shift()).sum()
+        assert report["unknown_slot"] == ((records["cons"] == 6) & (records["svid"] == 255)).sum()
+        assert (report["first_time"], report["last_time"]) == (rows["datetime"].min(), rows["datetime"].max())
+        own = named[named["recording"] == recording].drop_duplicates("seq").sort_values(["datetime", "seq"])
+        steps = own.groupby(["cons", "svid"])["datetime"].diff().dt.total_seconds()
+        assert report["satellites"] == own.groupby(["cons", "svid"]).ngroups
+        assert report["gaps"] == (steps > 2).sum() and np.isclose(report["gap_seconds"], steps[steps > 2].sum())
+        assert np.isclose(report["missing_phase"], (own["cph1"] == 0).mean())
+        assert report["good_minutes"] <= report["minutes"]
+
+
+def test_late_records_across_stretches(spark, monkeypatch):
+    from ionospark.operators import reports
+
+    monkeypatch.setattr(reports, "STRETCH", 3)
+    times = [5, 1, 6, 6, 2, 9, 8, 10, 3]  # made up for the test, in the order of the file
+    rows = spark.createDataFrame([("a", i, t, 0, 1) for i, t in enumerate(times)],
+                                 "recording string, seq long, t long, cons int, svid int")
+    assert reports.record_order(rows.withColumn("datetime", F.timestamp_seconds("t"))).first().late == 4
+
+
+def test_climatology(spark, sf001):
+    from ionospark.operators.events import climatology
+
+    got = E.scintillation_climatology(spark, sf001).toPandas()
+    assert len(got) and (got["occurrence"] == got["active"] / got["minutes"]).all()
+    # made up for the test: longitudes that shift the hour over midnight, an even and an odd number of minutes
+    rows = [(1, "A", 23 * 3600, 30.0, v, 50, 9) for v in (0.1, 0.5, 0.3, 0.2)] + [
+        (1, "A", 0, -15.0, 0.4, 50, 9), (1, "A", 0, -15.0, 0.9, 20, 9), (1, "A", 0, -15.0, None, 50, 9), (2, "B", 60, 0.0, 0.1, 50, None)]
+    df = spark.createDataFrame(rows, "ordinal int, code string, t long, ipp_lon double, s4_1 double, elev int, azim int")
+    found = climatology(df.withColumn("minbin", F.timestamp_seconds("t"))).drop("peak_s4").collect()
+    assert {tuple(r) for r in found} == {(1, 1, "A", 4, 2, 0.5, 0.25), (1, 23, "A", 1, 1, 1.0, 0.4)}
