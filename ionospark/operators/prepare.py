@@ -69,6 +69,14 @@ def clustered(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
     return normalize(known_satellites(obs).repartition(*SERIES_KEYS), bands, dedupe=False)
 
 
+def labelled(obs: DataFrame, bands: Sequence[int] = (1, 2)) -> DataFrame:
+    """Normalized rows with a satellite label where they lie, copies included.
+
+    For aggregates that copies don't change: they shrink the rows before the exchange.
+    """
+    return normalize(known_satellites(obs), bands, dedupe=False)
+
+
 def normalize(df: DataFrame, bands: Sequence[int] = (1, 2), dedupe: bool = True) -> DataFrame:
     """Level 0 rows to analysis rows.
 

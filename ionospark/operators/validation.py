@@ -8,7 +8,7 @@ they are partially aggregated and never gather pairs in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRESETS = ("10hz", "20hz")
@@ -39,9 +39,8 @@ def trim_comparison(pairs: DataFrame, min_elev: float = 30, min_samples: int = 5
     x, y = F.col("sigma_phi_1"), F.col("sigma_phi_1_ismr")
     valid = (x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & (x >= 0) & (y >= 0)
              & (F.abs(x) != F.lit(float("inf"))) & (F.abs(y) != F.lit(float("inf"))))
-    # per-recording bounds by partial aggregation (one small row per recording), joined back
-    bounds = pairs.groupBy("recording").agg(F.min("minbin").alias("_first"), F.max("minbin").alias("_last"))
-    out = pairs.join(bounds, "recording")
+    recording = Window.partitionBy("recording")  # a window, so that the pairs are computed once
+    out = pairs.withColumns({"_first": F.min("minbin").over(recording), "_last": F.max("minbin").over(recording)})
     keep = (valid & (F.col("elev") >= min_elev) & (F.col("n_1") >= min_samples)
             & (F.col("minbin") >= F.col("_first") + margin) & (F.col("minbin") <= F.col("_last") - margin))
     return out.filter(F.coalesce(keep, F.lit(False))).drop("_first", "_last")

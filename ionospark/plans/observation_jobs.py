@@ -22,7 +22,8 @@ from ..operators.clock import median_clock
 from ..operators.indices import MINUTE_KEYS, minute_indices
 from ..operators.phase import detrend_phase as detrend_op
 from ..operators.phase import with_series_parameters
-from ..operators.prepare import SERIES_KEYS, clustered, normalize as normalize_op, zero_to_null as zero_to_null_op
+from ..operators.prepare import SERIES_KEYS, clustered, labelled as labelled_rows, normalize as normalize_op
+from ..operators.prepare import zero_to_null as zero_to_null_op
 from ..operators.rate import recording_parameters, sampling_rate as sampling_rate_op
 from ..session import shared_dir
 from ..tables import load
@@ -129,7 +130,8 @@ def order_series(spark: SparkSession, folder: str, limit: int = 100) -> DataFram
 def slice_observations(spark: SparkSession, folder: str, start=None, end=None, min_elev: float = 0,
                        prn_contains: str = "R", complete: bool = True) -> DataFrame:
     """Records in a time range, above an elevation, of matching satellites, optionally complete."""
-    out = S.slice_observations(normalized(spark, folder), start, end, min_elev, prn_contains, complete)
+    rows = normalize_op(observations(spark, folder), dedupe=False)
+    out = S.slice_observations(rows, start, end, min_elev, prn_contains, complete).dropDuplicates(["recording", "seq"])
     return out.select("recording", "seq", "datetime", "prn", "elev", "cph1", "cph2")
 
 
@@ -143,7 +145,7 @@ def sample_satellites(spark: SparkSession, folder: str, start=dt.datetime(1980,
 def resample_1s(spark: SparkSession, folder: str) -> DataFrame:
     """One row per satellite and second: each column's first non-null value."""
     cols = ["elev", "azim", "snr1", "snr2", "cph1", "cph2", "rng1", "rng2"]
-    rows = clustered_rows(spark, folder)
+    rows = labelled_rows(observations(spark, folder))
     return S.resample_1s(rows, cols).select("recording", "prn", "secbin", *cols)
 
 

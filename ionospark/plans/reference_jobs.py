@@ -11,6 +11,8 @@ from ..functions.gnss import ismr_prn as ismr_prn_expr
 from ..operators import signals as G
 from ..operators import stations as ST
 from ..operators import validation as V
+from ..operators.prepare import labelled
+from ..operators.series import SERIES, resample_first
 from ..sources.textlogs import read_ismr as read_ismr_op
 from ..sources.textlogs import read_measurements as read_measurements_op
 from ..sources.textlogs import satellite_numbers
@@ -63,9 +65,7 @@ def station_footprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def pierce_point(spark: SparkSession, folder: str, height_km: float = 350.0) -> DataFrame:
     """Ionospheric pierce point of each satellite-minute's line of sight."""
-    from ..operators.prepare import clustered
-    from ..operators.series import SERIES, resample_first
-    minutes = resample_first(clustered(observations(spark, folder)), [*SERIES, "minbin"], ["elev", "azim"])
+    minutes = resample_first(labelled(observations(spark, folder)), [*SERIES, "minbin"], ["elev", "azim"])
     pos = positions(spark, folder).filter(F.col("lat").isNotNull())
     m = minutes.filter(F.col("elev").isNotNull() & F.col("azim").isNotNull()).join(
         pos.select("recording", F.col("lat").alias("lat0"), F.col("lon").alias("lon0")), "recording")

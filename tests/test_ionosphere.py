@@ -168,3 +168,12 @@ def test_climatology(spark, sf001):
     df = spark.createDataFrame(rows, "ordinal int, code string, t long, ipp_lon double, s4_1 double, elev int, azim int")
     found = climatology(df.withColumn("minbin", F.timestamp_seconds("t"))).drop("peak_s4").collect()
     assert {tuple(r) for r in found} == {(1, 1, "A", 4, 2, 0.5, 0.25), (1, 23, "A", 1, 1, 1.0, 0.4)}
+
+
+def test_slice_observations(spark, sf001):
+    obs = load(spark, sf001, "observations").toPandas().drop_duplicates(["recording", "seq"])
+    start, end = obs["datetime"].quantile([0.25, 0.75]).dt.floor("s")
+    got = O.slice_observations(spark, sf001, start.to_pydatetime(), end.to_pydatetime(), 20, "G").toPandas()
+    want = obs[(obs["cons"] == 0) & (obs["elev"] > 20) & (obs["datetime"] >= start) & (obs["datetime"] < end)
+               & (obs["cph1"] != 0) & (obs["cph2"] != 0)]
+    assert set(zip(got["recording"], got["seq"])) == set(zip(want["recording"], want["seq"])) and len(got) == len(want) > 0

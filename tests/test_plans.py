@@ -36,7 +36,7 @@ def test_level2_adds_no_exchange_after_the_minute_clustering(spark, sf001):
     assert not any("secbin" in e or "prn" in e for e in ex)
 
 
-@pytest.mark.parametrize("job", [O.s4, O.resample_1s, O.edge_gap_mask, O.dedupe_epochs, O.interpolate_nulls,
+@pytest.mark.parametrize("job", [O.s4, O.edge_gap_mask, O.dedupe_epochs, O.interpolate_nulls,
                                  O.sample_interval, O.highpass, O.cross_correlation])
 def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     plan = physical(job(spark, sf001))
@@ -44,3 +44,16 @@ def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     assert len(big) == 1
     assert "BatchEvalPython" not in plan
     assert not re.search(r"Window \[[^\]]*\], \[\],", plan)
+
+
+@pytest.mark.parametrize("job, keys", [(O.resample_1s, "recording, cons, svid, prn, secbin")])
+def test_resampling_shrinks_rows_before_its_only_exchange(spark, sf001, job, keys):
+    plan = physical(job(spark, sf001))
+    assert exchanges(plan) == [keys]
+    before = plan[plan.index("Exchange hashpartitioning"):]
+    assert "Aggregate" in before and "SortAggregate" not in plan and "BatchEvalPython" not in plan
+
+
+def test_slices_are_filtered_before_their_exchange(spark, sf001):
+    plan = physical(O.slice_observations(spark, sf001, min_elev=30))
+    assert "elev" in plan[plan.index("Exchange hashpartitioning"):].split("Filter", 1)[1].split("\n", 1)[0]
