@@ -43,9 +43,8 @@ def epoch_median(rows: DataFrame, values: Column, name: str) -> DataFrame:
     Only the epoch's first row sorts the values; the others copy its result.
     """
     epoch = Window.partitionBy(*epoch_keys(rows))
-    first = F.row_number().over(epoch.orderBy("seq")) == 1
-    once = rows.withColumns({"_first": first, "_pooled": values}).withColumn(
-        "_median", F.when(F.col("_first"), array_median(F.col("_pooled")))).drop("_pooled", "_first")
+    once = rows.withColumns({"_first": F.min("seq").over(epoch), "_pooled": values}).withColumn(
+        "_median", F.when(F.col("seq") == F.col("_first"), array_median(F.col("_pooled")))).drop("_pooled", "_first")
     return once.withColumn(name, F.max("_median").over(epoch)).drop("_median")
 
 
