@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import free_name
+
 WINDOW = 13
 #: Runs of digits, letters and non-ASCII characters, after A-Z became a-z.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -108,19 +110,21 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
+    own_id, own_hash, spans, pieces, first = (
+        free_name(docs, n) for n in ("hit_id", "hit_text", "hit_spans", "word_pieces", "first_word"))
     bad = (find_passages(docs, benchmark, id_col, text_col)
            .where(is_contaminated(F.col("n_words"), F.col("n_hit")))
-           .select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-           .dropDuplicates(["_id", "_hash"]))
-    same = docs[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
+           .select(F.col(id_col).alias(own_id), F.col("text_hash").alias(own_hash), F.col("spans").alias(spans))
+           .dropDuplicates([own_id, own_hash]))
+    same = F.col(id_col).eqNullSafe(F.col(own_id)) & (F.xxhash64(text_col) == F.col(own_hash))
     if remove == "documents":
         return docs.join(bad, same, "left_anti")
     letters = WORD[:-1].replace(r"\x3A-\x60", r"\x3A-\x40\x5B-\x60")  # upper case stays here
     other = letters.replace("[^", "[")
-    pieces = F.regexp_extract_all(text_col, F.lit(f"^{other}+|{letters}+{other}*"), F.lit(0))
-    first = F.when(F.regexp_like(text_col, F.lit(f"^{other}")), 0).otherwise(1)
-    kept = F.expr("""array_join(filter(_pieces, (p, i) ->
-        NOT exists(_spans, s -> i + _first >= s.at AND i + _first < s.at + s.length)), '')""")
-    cleaned = F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(kept)
-    return (docs.join(bad, same, "left").withColumn("_pieces", F.when(F.col("_spans").isNotNull(), pieces))
-            .withColumn("_first", first).withColumn(text_col, cleaned).select(*docs.columns))
+    split = F.regexp_extract_all(text_col, F.lit(f"^{other}+|{letters}+{other}*"), F.lit(0))
+    before = F.when(F.regexp_like(text_col, F.lit(f"^{other}")), 0).otherwise(1)
+    kept = F.expr(f"""array_join(filter({pieces}, (p, i) ->
+        NOT exists({spans}, s -> i + {first} >= s.at AND i + {first} < s.at + s.length)), '')""")
+    cleaned = F.when(F.col(spans).isNull(), F.col(text_col)).otherwise(kept)
+    return (docs.join(bad, same, "left").withColumn(pieces, F.when(F.col(spans).isNotNull(), split))
+            .withColumn(first, before).withColumn(text_col, cleaned).select(*docs.columns))

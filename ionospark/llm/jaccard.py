@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import mix, word_hashes
-from .tables import keep, partitions
+from .tables import free_name, keep, partitions
 from .words import text_chunks
 
 SHINGLE_WORDS = 5
@@ -237,5 +237,6 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Rows that share an id stay or go together; rows with a null id stay.
     """
     groups = similar_groups(docs, id_col, text_col)
-    gone = groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    name = free_name(docs, "gone")
+    gone = groups.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias(name)).distinct()
+    return docs.join(gone, F.col(id_col) == F.col(name), "left_anti")

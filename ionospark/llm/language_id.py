@@ -43,13 +43,11 @@ def _grams(word: str, n: int) -> list[str]:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-        texts_per_language: int = 4000, words_per_language: int = 30_000, grams_per_language: int = 15_000
-        ) -> LanguageModel:
+        texts_per_language: int = 4000) -> LanguageModel:
     """Learn word and n-gram frequencies from labelled texts.
 
     About ``texts_per_language`` texts of each language are used, chosen by a
-    hash of their id; the model keeps the most frequent words and, for each
-    length, n-grams of every language. Rows without a text or label are
+    hash of their id; the model keeps every word and n-gram in them. Rows without a text or label are
     ignored; without any labelled row the model has no language.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
@@ -80,15 +78,12 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_
 
     counted = (sample.mapInArrow(count, "lang string, kind long, gram string, n long")
                .groupBy("lang", "kind", "gram").agg(F.sum("n").alias("n")))
-    by_kind = Window.partitionBy("lang", "kind")
-    best = (counted.withColumn("total", F.sum("n").over(by_kind))
-            .withColumn("rank", F.row_number().over(by_kind.orderBy(F.desc("n"), "gram")))
-            .where(F.col("rank") <= F.when(F.col("kind") == 0, words_per_language).otherwise(grams_per_language))
-            .select("lang", "kind", "gram", "n", "total").toArrow())
-    grams = {g: i for i, g in enumerate(sorted(set(best["gram"].to_pylist())))}
+    known = counted.withColumn("total", F.sum("n").over(Window.partitionBy("lang", "kind"))).select(
+        "lang", "gram", "n", "total").toArrow()
+    grams = {g: i for i, g in enumerate(sorted(set(known["gram"].to_pylist())))}
     place = {lang: i for i, lang in enumerate(languages)}
     share_of = np.full((len(grams), len(languages)), 1e-7)
-    for lang, gram, n, total in zip(*(best[c].to_pylist() for c in ("lang", "gram", "n", "total")), strict=True):
+    for lang, gram, n, total in zip(*(known[c].to_pylist() for c in ("lang", "gram", "n", "total")), strict=True):
         share_of[grams[gram], place[lang]] += n / total
     scores = np.log(share_of / share_of.sum(axis=1, keepdims=True))
     return LanguageModel(languages, grams, scores.astype(np.float32))

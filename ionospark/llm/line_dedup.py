@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .hashing import BASE, mix
-from .tables import keep
+from .tables import free_name, keep
 
 MIN_WORDS = 25
 
@@ -111,13 +111,14 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     null id or text take no part and stay; rows that share an id count as one
     place, so they keep what they have in common.
     """
-    runs = repeated_runs(docs, min_words, id_col, text_col).select(F.col(id_col).alias("_id"), "runs").withColumnRenamed(
-        "runs", "_runs")
+    own_id, own_runs, lines = (free_name(docs, n) for n in ("id_with_runs", "repeated_runs", "kept_lines"))
+    runs = repeated_runs(docs, min_words, id_col, text_col).select(
+        F.col(id_col).alias(own_id), F.col("runs").alias(own_runs))
     kept = F.expr(f"""filter(split(`{text_col}`, '\\n', -1), (line, i) ->
-        NOT exists(_runs, r -> i >= r.start AND i < r.end))""")
-    out = docs.join(runs, docs[id_col] == F.col("_id"), "left").withColumn(
-        "_kept", F.when(F.col("_runs").isNotNull(), kept))
+        NOT exists({own_runs}, r -> i >= r.start AND i < r.end))""")
+    out = docs.join(runs, F.col(id_col) == F.col(own_id), "left").withColumn(
+        lines, F.when(F.col(own_runs).isNotNull(), kept))
     if drop_emptied:
-        out = out.where(F.col("_kept").isNull() | (F.size("_kept") > 0))
-    return out.withColumn(text_col, F.when(F.col("_kept").isNull(), F.col(text_col))
-                          .otherwise(F.array_join("_kept", "\n"))).select(*docs.columns)
+        out = out.where(F.col(lines).isNull() | (F.size(lines) > 0))
+    return out.withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col))
+                          .otherwise(F.array_join(lines, "\n"))).select(*docs.columns)

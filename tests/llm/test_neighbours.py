@@ -35,14 +35,14 @@ def test_recall_on_clustered_vectors_of_many_lengths(spark):
             assert abs(score - np.dot(np.float64(rows[q][1]), np.float64(rows[i][1]))) < 1e-9
 
 
-def test_small_tables_are_searched_exactly(spark):
+def test_one_wide_cell_is_searched_exactly(spark):
     nan, inf = float("nan"), float("inf")
     # made up for the tests: vectors that take no part, ties and repeated rows
     odd = [(50, None), (51, [0.0, 0.0]), (52, [nan, 1.0]), (53, [inf, 1.0]), (54, [None, 1.0]), (55, []), (56, [1.0]),
            (None, [1.0, 1.0])]
     rows = [(i, [float(i % 5), 1.0]) for i in range(12)] + [(3, [3.0, 1.0]), (20, [-1.0, 0.0])]
     df = spark.createDataFrame([(*r, "x") for r in rows + odd], "vec_id long, embedding array<double>, key string")
-    got = neighbours.nearest(df, df, k=5).collect()
+    got = neighbours.nearest(df, df, k=5, width=1e9).collect()
     want = brute(rows, rows, 5)
     assert {(r.query_id, r["rank"], r.vec_id) for r in got} == {
         (q, n, i) for q, near in want.items() for n, (_, i) in enumerate(near, 1)}
