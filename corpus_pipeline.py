@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ionospark.llm import bpe, decontaminate, jaccard, language_id, line_dedup
 from ionospark.llm.jobs import tokenizer_spec
-from ionospark.llm.tables import keep, read_table
+from ionospark.llm.tables import free_name, keep, read_table
 
 #: A document stays if its language is at least this probable.
 LEAST_SCORE = 0.5
@@ -21,9 +21,9 @@ LEAST_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that no learned language fits."""
     model = language_id.fit(docs)
-    found = docs.withColumn("_found", language_id.predict("text", model))
-    return found.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).select(
-        *docs.columns)
+    found = free_name(docs, "found_language")
+    sure = (F.col(f"{found}.lang") != language_id.UNKNOWN) & (F.col(f"{found}.score") >= LEAST_SCORE)
+    return docs.withColumn(found, language_id.predict("text", model)).where(sure).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
