@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ionospark.operators.prepare import SORT_TASKS
 from ionospark.plans import observation_jobs as O
 from ionospark.plans import products as P
 from ionospark.tables import load
@@ -46,6 +47,14 @@ def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     assert not re.search(r"Window \[[^\]]*\], \[\],", plan)
 
 
+@pytest.mark.parametrize("job, sorts", [(O.edge_gap_mask, 3)])
+def test_sorted_series_lie_in_many_small_tasks(spark, sf001, job, sorts):
+    plan = physical(job(spark, sf001))
+    spread = re.findall(r"Exchange hashpartitioning\(recording#\d+, cons#\d+, svid#\d+, (\d+)\), (\w+)", plan)
+    assert spread and set(spread) == {(str(SORT_TASKS), "REPARTITION_BY_NUM")}
+    assert plan.count("Sort [") <= sorts
+
+
 @pytest.mark.parametrize("job, keys", [(O.resample_1s, "recording, cons, svid, prn, secbin")])
 def test_resampling_shrinks_rows_before_its_only_exchange(spark, sf001, job, keys):
     plan = physical(job(spark, sf001))
