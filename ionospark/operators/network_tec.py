@@ -37,7 +37,7 @@ def slant_samples(obs: DataFrame, height_km: float = 350.0, elev_min: float = 20
     Rows without code TEC and GLONASS rows, whose true frequencies differ from
     the nominal ones, are left out; repeated records count once.
     """
-    rows = not_glonass(dedupe_records(clustered(obs.where(F.col("elev") > elev_min))))
+    rows = not_glonass(dedupe_records(clustered(obs.where(F.col("elev") > elev_min), small_tasks=True)))
     ratio = SHELL_EARTH_RADIUS_KM / (SHELL_EARTH_RADIUS_KM + height_km)
     return rows.withColumns({
         "tec": code_tec("rng1", "rng2", "freq_1", "freq_2") / TECU,

@@ -49,7 +49,7 @@ def scintillation_events(spark: SparkSession, folder: str, s4_min: float = 0.2,
 def scintillation_climatology(spark: SparkSession, folder: str, s4_min: float = 0.2, elev_min: float = 20.0) -> DataFrame:
     """When scintillation occurs at each station: rate and strength by local solar hour."""
     obs, stations = all_observations(spark, folder), load(spark, folder, "stations")
-    minutes = minute_indices(dedupe_records(clustered(obs)), (1,), phase=False, firsts=("elev", "azim"),
+    minutes = minute_indices(dedupe_records(clustered(obs, small_tasks=True)), (1,), phase=False, firsts=("elev", "azim"),
                              keys=(*SERIES, "minbin"))
     places = ST.file_position(obs)
     near = ST.nearest_station(places, stations).where("code IS NOT NULL").select("recording", "ordinal", "code")
@@ -66,7 +66,7 @@ def recording_report(spark: SparkSession, folder: str) -> DataFrame:
     good = V.quality_filter(products, "10hz").groupBy("recording").agg(F.count("*").alias("good_minutes"))
     minutes = products.groupBy("recording").agg(F.count("*").alias("minutes")).join(good, "recording", "left")
     report = record_order(obs)
-    for part in (sampling_rate(obs).select("recording", "fs"), series_health(dedupe_records(clustered(obs))), minutes):
+    for part in (sampling_rate(obs).select("recording", "fs"), series_health(dedupe_records(clustered(obs, small_tasks=True))), minutes):
         report = report.join(part, "recording", "left")
     return report.fillna(0, ["satellites", "gaps", "gap_seconds", "minutes", "good_minutes"]).select(
         "recording", "first_time", "last_time", "records", "repeated", "unknown_slot", "late", "fs", "satellites", "gaps",
