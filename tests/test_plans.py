@@ -47,7 +47,7 @@ def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     assert not re.search(r"Window \[[^\]]*\], \[\],", plan)
 
 
-@pytest.mark.parametrize("job, sorts", [(O.edge_gap_mask, 3), (O.interpolate_nulls, 3)])
+@pytest.mark.parametrize("job, sorts", [(O.edge_gap_mask, 3), (O.interpolate_nulls, 3), (O.resample_1min, 2)])
 def test_sorted_series_lie_in_many_small_tasks(spark, sf001, job, sorts):
     plan = physical(job(spark, sf001))
     spread = re.findall(r"Exchange hashpartitioning\(recording#\d+, cons#\d+, svid#\d+, (\d+)\), (\w+)", plan)
