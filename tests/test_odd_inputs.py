@@ -8,6 +8,7 @@ import pytest
 
 from ionospark.operators import kernels as K
 from ionospark.operators import legacy as L
+from ionospark.operators import series as S
 from ionospark.plans import legacy_jobs, observation_jobs, products, reference_jobs
 from ionospark.sources import rawlogs, textlogs
 
@@ -69,3 +70,17 @@ def test_files_of_a_level_do_not_grow_with_the_partitions(spark, tmp_path):
     products.write_level(df, str(tmp_path / "level"))
     assert len(list((tmp_path / "level").rglob("*.parquet"))) == 2
     assert spark.read.parquet(str(tmp_path / "level")).count() == 400
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 1200])
+def test_regrid_across_a_gap_with_repeated_and_off_grid_stamps(spark, chunk):
+    # made-up samples: (milliseconds, seq, phase)
+    samples = [(0, 1, 5.0), (50, 4, 9.0), (50, 3, 6.0), (70, 5, 99.0), (1050, 6, 26.0), (1180, 7, 99.0)]
+    start = dt.datetime(2024, 5, 10)
+    rows = spark.createDataFrame([("a", 0, 5, "G05", start + dt.timedelta(milliseconds=ms), seq, phase)
+                                  for ms, seq, phase in samples],
+                                 "recording string, cons int, svid int, prn string, datetime timestamp, seq long, cph1 double")
+    got = S.regrid(rows, chunk=chunk).orderBy("datetime").toPandas()
+    at = 50 * np.arange(24)
+    assert (got["datetime"] == [start + dt.timedelta(milliseconds=int(ms)) for ms in at]).all()
+    assert np.allclose(got["cph1"], np.interp(at, [0, 50, 1050], [5, 6, 26]))

@@ -38,7 +38,7 @@ def test_level2_adds_no_exchange_after_the_minute_clustering(spark, sf001):
 
 
 @pytest.mark.parametrize("job", [O.s4, O.edge_gap_mask, O.dedupe_epochs, O.interpolate_nulls,
-                                 O.sample_interval, O.highpass, O.cross_correlation])
+                                 O.sample_interval, O.regrid, O.highpass, O.cross_correlation])
 def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     plan = physical(job(spark, sf001))
     big = [e for e in exchanges(plan) if e == "recording, cons, svid"]
@@ -47,7 +47,8 @@ def test_series_jobs_use_one_series_exchange(spark, sf001, job):
     assert not re.search(r"Window \[[^\]]*\], \[\],", plan)
 
 
-@pytest.mark.parametrize("job, sorts", [(O.edge_gap_mask, 3), (O.interpolate_nulls, 3), (O.resample_1min, 2)])
+@pytest.mark.parametrize("job, sorts", [(O.edge_gap_mask, 3), (O.interpolate_nulls, 3), (O.resample_1min, 2),
+                                        (O.regrid, 2)])
 def test_sorted_series_lie_in_many_small_tasks(spark, sf001, job, sorts):
     plan = physical(job(spark, sf001))
     spread = re.findall(r"Exchange hashpartitioning\(recording#\d+, cons#\d+, svid#\d+, (\d+)\), (\w+)", plan)
